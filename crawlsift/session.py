@@ -28,7 +28,8 @@ def build_session(master: str | None = None, app_name: str = "crawlsift", conf:
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **(conf or {})}.items():
+    settings = {**RECOMMENDED_CONF, "spark.ui.enabled": "false", "spark.driver.memory": "8g", **(conf or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
