@@ -105,3 +105,17 @@ def running_count(df: DataFrame, part_cols: list[str], order_col: str, out_col:
     carry = per_block.select(*part_cols, blk, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__carry"))
     out = staged.join(carry, [*part_cols, blk], "left")
     return out.withColumn(out_col, (F.col("__carry") + F.col("__rn")).cast("bigint")).drop(blk, "__rn", "__carry")
+
+
+def running_sum(df: DataFrame, part_cols: list[str], order_col: str, value_col: str, out_col: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``out_col`` = sum of ``value_col`` over rows of the same partition with a smaller order
+    value (0 for the first row). Order values must be unique within a partition and non-negative."""
+    blk = "__blk"
+    staged = df.withColumn(blk, F.floor(F.col(order_col) / F.lit(block)))
+    in_block = Window.partitionBy(*part_cols, blk).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    staged = staged.withColumn("__in", F.coalesce(F.sum(value_col).over(in_block), F.lit(0)))
+    per_block = staged.groupBy(*part_cols, blk).agg(F.sum(value_col).alias("__n"))
+    earlier = Window.partitionBy(*part_cols).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select(*part_cols, blk, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__carry"))
+    out = staged.join(carry, [*part_cols, blk], "left")
+    return out.withColumn(out_col, (F.col("__carry") + F.col("__in")).cast("bigint")).drop(blk, "__in", "__carry")
