@@ -161,3 +161,26 @@ def manifest_expand(spark: SparkSession, folder: str) -> DataFrame:
     return archives.join(counts, "shard", "left").select(
         "shard", "uri", F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records")
     )
+
+
+# Pages on at least this many distinct hosts make a line a boilerplate candidate.
+MIN_HOSTS = 20
+
+
+def boilerplate_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalized lines found on pages of at least 20 distinct hosts, with host and page counts.
+
+    Lines are aggregated per (line, host) first, so a line repeated on many pages of one host
+    shuffles once per host, not once per page.
+    """
+    from crawlsift.functions.text import normalize_lower, split_lines
+
+    wet = _wet(spark, folder).where((F.col("record_type") == "conversion") & F.col("target_uri").contains("://"))
+    recs = wet.select("record_id", url_host("target_uri").alias("host"), "payload").dropDuplicates(["record_id"])
+    from crawlsift.sources.wet import decode_utf8
+
+    lines = recs.select("record_id", "host", F.explode(split_lines(decode_utf8("payload"))).alias("raw"))
+    lines = lines.select("record_id", "host", normalize_lower("raw").alias("line")).where(F.col("line") != "")
+    per_host = lines.groupBy("line", "host").agg(F.count_distinct("record_id").alias("pages"))
+    out = per_host.groupBy("line").agg(F.count(F.lit(1)).alias("n_hosts"), F.sum("pages").cast("bigint").alias("n_pages"))
+    return out.where(F.col("n_hosts") >= MIN_HOSTS)
