@@ -184,3 +184,22 @@ def boilerplate_candidates(spark: SparkSession, folder: str) -> DataFrame:
     per_host = lines.groupBy("line", "host").agg(F.count_distinct("record_id").alias("pages"))
     out = per_host.groupBy("line").agg(F.count(F.lit(1)).alias("n_hosts"), F.sum("pages").cast("bigint").alias("n_pages"))
     return out.where(F.col("n_hosts") >= MIN_HOSTS)
+
+
+# ---------------------------------------------------------------- SQL restatements (DuckDB)
+
+DELIVERY_DEDUP_SQL = "SELECT DISTINCT * FROM wet_records"
+
+URL_MATCH_FORM_SQL = """SELECT DISTINCT record_id, translate(lower(target_uri), '_-', '  ') AS match_url
+FROM wet_records WHERE target_uri IS NOT NULL"""
+
+MANIFEST_EXPAND_SQL = """WITH m AS (SELECT shard, min(uri) AS uri FROM crawl_manifest GROUP BY shard),
+c AS (SELECT shard, count(DISTINCT record_id) AS n FROM wet_records GROUP BY shard)
+SELECT m.shard, m.uri, coalesce(c.n, 0)::BIGINT AS n_records FROM m LEFT JOIN c USING (shard)"""
+
+LATE_RECORD_REPORT_SQL = """WITH r AS (SELECT DISTINCT record_id, shard, doc_pos, warc_date FROM wet_records),
+p AS (SELECT *, max(warc_date) OVER (PARTITION BY shard ORDER BY doc_pos
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max FROM r)
+SELECT record_id, shard, doc_pos, warc_date,
+       floor((epoch_us(prior_max) - epoch_us(warc_date)) / 1000000)::BIGINT AS lag_seconds
+FROM p WHERE epoch_us(prior_max) - epoch_us(warc_date) > 3600000000"""

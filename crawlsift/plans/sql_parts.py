@@ -9,6 +9,7 @@ from crawlsift.functions.text import PUNCT_PATTERN, WS_CHARS, WS_CLASS
 
 # The 29 whitespace characters as a DuckDB string expression.
 WS = "(" + " || ".join(f"chr({ord(c)})" for c in WS_CHARS) + ")"
+WS_CLASS_RE = WS_CLASS
 WORD_RE = f"[^{WS_CLASS}]+"
 PUNCT_RE = PUNCT_PATTERN
 
@@ -59,6 +60,7 @@ def low_value_case(line: str = "line") -> str:
 
 __all__ = [
     "WS",
+    "WS_CLASS_RE",
     "WORD_RE",
     "PUNCT_RE",
     "strip",
