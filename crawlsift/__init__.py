@@ -12,4 +12,19 @@ The library is a set of ``Column -> Column`` and ``DataFrame -> DataFrame`` func
 * ``crawlsift.streaming`` — continuous and incremental versions of ingest and deduplication.
 """
 
+import sys
+
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value, so Python workers run them without the package
+    being installed on the executors (on a cluster, shipping it with ``--py-files`` also works)."""
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
