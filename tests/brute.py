@@ -150,3 +150,37 @@ def documents(folder, sep=" "):
 def _is_marker_doc(key, by_file):
     f, no = key
     return any(n == no and line.strip() == "[DOC_START]" for n, line in by_file[f])
+
+
+def host_of(url):
+    if url is None or "://" not in url:
+        return None
+    rest = url.split("://", 1)[1]
+    for i, ch in enumerate(rest):
+        if ch in "/?#:":
+            return rest[:i].lower()
+    return rest.lower()
+
+
+def distinct_records(folder):
+    seen, out = set(), []
+    for r in rows(folder, "wet_records"):
+        if r["record_id"] not in seen:
+            seen.add(r["record_id"])
+            out.append(r)
+    return out
+
+
+def selection(folder):
+    inc = keywords(folder, "url_includes")
+    exc = keywords(folder, "url_excludes")
+    req = keywords(folder, "required_page_keywords")
+    bad = keywords(folder, "exclude_page_keywords")
+
+    def kept(url, text):
+        form = url.lower().replace("_", " ").replace("-", " ")
+        low = text.lower()
+        return (any(k in form for k in inc) and not any(k in form for k in exc)
+                and all(k in low for k in req) and not any(k in low for k in bad))
+
+    return kept
