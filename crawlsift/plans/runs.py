@@ -6,7 +6,6 @@ create is ever removed.
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,43 +89,55 @@ def _fs(spark, path):
 
 
 def finished_archives(spark: SparkSession, out_dir: str) -> DataFrame:
-    """(shard, attempt) of every archive whose output and counts are committed."""
+    """(shard, attempt) of every archive whose output and counts are committed.
+
+    Each call of ``resume_ingest`` commits its archives as one small JSON table under
+    ``_done/<attempt>``; only tables whose write committed (``_SUCCESS`` present) count. There is
+    one such table per call, not per archive.
+    """
     fs, p, _ = _fs(spark, f"{out_dir}/_done")
-    if not fs.exists(p) or not fs.listStatus(p):
-        return spark.createDataFrame([], "shard string, attempt string")
-    return spark.read.schema("shard string, attempt string").json(f"{out_dir}/_done")
+    schema = "shard string, attempt string"
+    if not fs.exists(p):
+        return spark.createDataFrame([], schema)
+    committed = [
+        str(st.getPath().toString())
+        for st in fs.listStatus(p)
+        if st.isDirectory() and fs.exists(st.getPath().suffix("/_SUCCESS"))
+    ]
+    if not committed:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).json(committed)
 
 
 def resume_ingest(spark: SparkSession, wet: DataFrame, manifest: DataFrame, sel: PageSelection, out_dir: str,
                   max_archives: int | None = None) -> int:
     """Process archives of the manifest that have no commit marker yet (at most ``max_archives``).
 
-    Each call writes a new attempt folder for the page table, the framed page files and the counts;
-    only after all three are written does it record each archive as finished. An archive that was
-    half-written by an interrupted call has no marker, so it is processed again in a new attempt and
-    its partial output is never read. Returns the number of archives processed.
+    The archives of this call are landed first under ``_plan/<attempt>``, so every later step sees
+    the same batch. Each call writes a new attempt folder for the page table, the framed page files
+    and the counts; only after all three are written does it commit the batch's archives as
+    finished. An archive that was half-written by an interrupted call has no marker, so it is
+    processed again in a new attempt and its partial output is never read. Returns the number of
+    archives processed.
     """
     done = finished_archives(spark, out_dir)
-    todo = manifest.select("shard").distinct().join(done, "shard", "left_anti").orderBy("shard")
+    todo = manifest.select("shard").distinct().join(done.select("shard"), "shard", "left_anti")
     if max_archives:
-        todo = todo.limit(max_archives)
-    shards = [r.shard for r in todo.collect()]
-    if not shards:
-        return 0
+        todo = todo.orderBy("shard").limit(max_archives)
     attempt = uuid.uuid4().hex[:12]
-    batch_manifest = manifest.where(F.col("shard").isin(shards))
+    todo.write.mode("errorifexists").parquet(f"{out_dir}/_plan/{attempt}")
+    batch = spark.read.parquet(f"{out_dir}/_plan/{attempt}")
+    n = batch.count()
+    if not n:
+        return 0
+    batch_manifest = manifest.join(batch, "shard", "left_semi")
     pages = selected_pages(wet, batch_manifest, sel)
     pages.write.mode("errorifexists").partitionBy("shard").parquet(f"{out_dir}/pages/attempt={attempt}")
     written = spark.read.schema("doc_pos bigint, url string, text string, shard string").parquet(f"{out_dir}/pages/attempt={attempt}")
     write_text_files(page_file_lines(written), f"{out_dir}/extracted/attempt={attempt}")
     archive_counts(wet, batch_manifest, sel).write.mode("errorifexists").parquet(f"{out_dir}/counts/attempt={attempt}")
-    fs, _, jvm = _fs(spark, f"{out_dir}/_done")
-    for shard in shards:
-        marker = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/_done/{uuid.uuid4().hex}.json")
-        stream = fs.create(marker, False)
-        stream.write(bytearray(json.dumps({"shard": shard, "attempt": attempt}).encode("utf-8")))
-        stream.close()
-    return len(shards)
+    batch.select("shard", F.lit(attempt).alias("attempt")).write.mode("errorifexists").json(f"{out_dir}/_done/{attempt}")
+    return n
 
 
 def committed_pages(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -14,9 +14,28 @@ MAX_LIST_ENTRIES = 100_000
 PAGE_LISTS = ("url_includes", "url_excludes", "required_page_keywords", "exclude_page_keywords")
 
 
+# Tables that grow with the crawl and feed CPU-heavy per-row work (decoding, cleaning, hashing,
+# model scoring). The fixed configuration tables are never spread.
+GROWING_TABLES = frozenset({"wet_records", "stage_lines", "html_pages", "labeled_lines"})
+
+
+def spread_narrow(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A table written as one large row group is read by one task, which then does all the per-row
+    work alone. Only such narrow scans are redistributed (round-robin, one shuffle of the scanned
+    columns); a scan with enough splits, as at full scale, is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read ``<folder>/<name>.parquet``; growing tables read in too few splits are spread."""
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread_narrow(df) if name in GROWING_TABLES else df
 
 
 def keyword_entries(keyword_lists: DataFrame, list_name: str) -> DataFrame:
