@@ -18,69 +18,163 @@ dependent decisions, usually one to three.
 
 **Clusters.** Connected components of the collision graph by minimum-label propagation over the
 bucket index, again without pairs.
+
+**Compact index rows.** Every row appears once per band in each round, so the index rows are kept
+small: the (file, position) order key becomes one 64-bit number (the file's rank in a small table of
+distinct files, times 2^40, plus the position), and each band's 13 values become a 128-bit hash
+(two independently seeded 64-bit hashes). An index row is then three longs instead of a string
+struct and an array; two different bands share a hash with probability about 2^-128.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlsift.operators.ordered import dense_positions
 from crawlsift.session import materialize
 
 MAX_ROUNDS = 10_000
+# Bits of the position part of a compact order key; positions must lie in [0, 2^40).
+POS_BITS = 40
+# Largest file table that is broadcast when compact keys are joined back (about 100 bytes per file);
+# a larger one is joined with a shuffle.
+MAX_BROADCAST_FILES = 200_000
+# Seed offset for the second band hash, so the two 64-bit hashes of a band are independent.
+_SECOND_SEED = 1_000_003
+
+
+def _band_hashes(band: Column, values: Column) -> list[Column]:
+    return [F.xxhash64(band, values).alias("h1"), F.xxhash64(band + F.lit(_SECOND_SEED), values).alias("h2")]
 
 
 def _explode(df: DataFrame) -> DataFrame:
-    return df.select("ord", F.posexplode("bands").alias("band", "bucket"))
+    """(ord, h1, h2): one index row per band of each row."""
+    exploded = df.select("ord", F.posexplode("bands").alias("band", "bucket"))
+    return exploded.select("ord", *_band_hashes(F.col("band"), F.col("bucket")))
+
+
+class StructKeys:
+    """Order keys kept as a struct of the key columns (any number and type of columns)."""
+
+    def __init__(self, key_cols: list[str]):
+        self.key_cols = list(key_cols)
+
+    def encode(self, items: DataFrame) -> DataFrame:
+        rest = [c for c in items.columns if c not in self.key_cols]
+        return items.select(F.struct(*self.key_cols).alias("ord"), *rest)
+
+    def decode(self, df: DataFrame, col: str = "ord", prefix: str = "") -> DataFrame:
+        rest = [c for c in df.columns if c != col]
+        return df.select(*rest, *[F.col(col)[c].alias(prefix + c) for c in self.key_cols])
+
+
+def order_keys(items: DataFrame, key_cols: list[str], compact: bool):
+    """Compact 64-bit keys for (file, position) pairs when asked, else struct keys."""
+    return OrderKeys(items, key_cols) if compact and len(key_cols) == 2 else StructKeys(key_cols)
 
 
-def first_wins_dedup(items: DataFrame, key_cols: list[str], bands_col: str = "bands", max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Key columns of the rows kept by first-wins band dedup in ``key_cols`` order."""
-    base = items.select(F.struct(*key_cols).alias("ord"), F.col(bands_col).alias("bands"))
-    reps = base.groupBy("bands").agg(F.min("ord").alias("ord"))
+class OrderKeys:
+    """Maps (file, position) keys to order-preserving 64-bit numbers and back.
+
+    Files are numbered by rank in a table of distinct files (one row per file, so bounded by the
+    number of files, not rows); that table is broadcast when it has at most ``MAX_BROADCAST_FILES``
+    rows and joined with a shuffle otherwise.
+    """
+
+    def __init__(self, items: DataFrame, key_cols: list[str]):
+        if len(key_cols) != 2:
+            raise ValueError("order keys are (file, position) pairs")
+        self.lead, self.pos = key_cols
+        leads = items.select(self.lead).distinct()
+        self.files = materialize(dense_positions(leads, [self.lead], "__file"))
+        self.small = self.files.count() <= MAX_BROADCAST_FILES
+
+    def _table(self) -> DataFrame:
+        return F.broadcast(self.files) if self.small else self.files
+
+    def encode(self, items: DataFrame) -> DataFrame:
+        """Replace the key columns with ``ord``; fails on a null file or a position out of range."""
+        pos = F.col(self.pos).cast("bigint")
+        bad = F.col(self.lead).isNull() | pos.isNull() | (pos < 0) | (pos >= F.lit(1 << POS_BITS))
+        checked = items.withColumn(
+            "__pos", F.when(bad, F.raise_error(F.lit(f"order key out of range in {self.lead}, {self.pos}"))).otherwise(pos)
+        )
+        joined = checked.join(self._table(), self.lead)
+        ord_ = F.shiftleft(F.col("__file"), POS_BITS) + F.col("__pos")
+        return joined.withColumn("ord", ord_).drop(self.lead, self.pos, "__file", "__pos")
+
+    def decode(self, df: DataFrame, col: str = "ord", prefix: str = "") -> DataFrame:
+        """Replace the order number ``col`` with the key columns (named with ``prefix``)."""
+        files = self.files.select(F.col(self.lead).alias(prefix + self.lead), F.col("__file").alias("__f"))
+        staged = df.withColumn("__f", F.shiftright(F.col(col), POS_BITS)).withColumn(
+            prefix + self.pos, F.col(col).bitwiseAND(F.lit((1 << POS_BITS) - 1))
+        )
+        joined = staged.join(F.broadcast(files) if self.small else files, "__f")
+        return joined.drop("__f", col)
+
+
+def first_wins_dedup(
+    items: DataFrame, key_cols: list[str], bands_col: str = "bands", max_rounds: int = MAX_ROUNDS, compact_keys: bool = False
+) -> DataFrame:
+    """Key columns of the rows kept by first-wins band dedup in key order.
+
+    ``compact_keys`` numbers (file, position) keys as 64-bit integers for the index rounds.
+    """
+    keys = order_keys(items, key_cols, compact_keys)
+    base = keys.encode(items.select(*key_cols, F.col(bands_col).alias("bands")))
+    # Rows with identical band sets: only the first can be kept (128-bit hash of the whole set).
+    reps = base.groupBy(
+        F.xxhash64(F.lit(-1), "bands").alias("s1"), F.xxhash64(F.lit(-2), "bands").alias("s2")
+    ).agg(F.min("ord").alias("ord"), F.first("bands").alias("bands"))
     state = materialize(_explode(reps))
     kept_parts: list[DataFrame] = []
+    bucket = ["h1", "h2"]
     for _ in range(max_rounds):
         if state.isEmpty():
             break
         shared = (
-            state.groupBy("band", "bucket")
+            state.groupBy(*bucket)
             .agg(F.min("ord").alias("bmin"), F.count(F.lit(1)).alias("n"))
             .where(F.col("n") > 1)
             .drop("n")
         )
-        in_shared = state.join(shared, ["band", "bucket"])
+        in_shared = state.join(shared, bucket)
         blocked = in_shared.where(F.col("ord") != F.col("bmin")).select("ord")
         kept_now = materialize(state.select("ord").distinct().join(blocked, "ord", "left_anti"))
         kept_parts.append(kept_now)
-        killed = shared.join(kept_now.withColumnRenamed("ord", "bmin"), "bmin", "left_semi").select("band", "bucket")
-        dropped = in_shared.join(killed, ["band", "bucket"], "left_semi").where(F.col("ord") != F.col("bmin")).select("ord")
+        killed = shared.join(kept_now.withColumnRenamed("ord", "bmin"), "bmin", "left_semi").select(*bucket)
+        dropped = in_shared.join(killed, bucket, "left_semi").where(F.col("ord") != F.col("bmin")).select("ord")
         state = materialize(state.join(kept_now, "ord", "left_anti").join(dropped, "ord", "left_anti"))
     else:
         raise RuntimeError(f"first-wins dedup did not finish within {max_rounds} rounds")
     if not kept_parts:
         return items.select(*key_cols).limit(0)
     kept = reduce(DataFrame.unionAll, kept_parts)
-    return kept.select(*[F.col("ord")[c].alias(c) for c in key_cols])
+    return keys.decode(kept).select(*key_cols)
 
 
-def band_components(items: DataFrame, key_cols: list[str], bands_col: str = "bands", max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def band_components(
+    items: DataFrame, key_cols: list[str], bands_col: str = "bands", max_rounds: int = MAX_ROUNDS, compact_keys: bool = False
+) -> DataFrame:
     """Connected components of rows linked by a shared band bucket.
 
     Returns ``key_cols``, ``cluster`` (struct of the component's first row in key order) and
     ``cluster_size``. Labels start as each row's own key; each round a bucket takes the minimum
     label of its rows and each row the minimum label of its buckets, until nothing changes.
     """
-    base = items.select(F.struct(*key_cols).alias("ord"), F.col(bands_col).alias("bands"))
+    keys = order_keys(items, key_cols, compact_keys)
+    base = keys.encode(items.select(*key_cols, F.col(bands_col).alias("bands")))
     edges = _explode(base)
-    shared = edges.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).drop("n")
-    links = materialize(edges.join(shared, ["band", "bucket"], "left_semi"))
+    bucket = ["h1", "h2"]
+    shared = edges.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).drop("n")
+    links = materialize(edges.join(shared, bucket, "left_semi"))
     labels = materialize(base.select("ord", F.col("ord").alias("label")))
     for _ in range(max_rounds):
-        bucket_label = links.join(labels, "ord").groupBy("band", "bucket").agg(F.min("label").alias("blabel"))
-        proposed = links.join(bucket_label, ["band", "bucket"]).groupBy("ord").agg(F.min("blabel").alias("cand"))
+        bucket_label = links.join(labels, "ord").groupBy(*bucket).agg(F.min("label").alias("blabel"))
+        proposed = links.join(bucket_label, bucket).groupBy("ord").agg(F.min("blabel").alias("cand"))
         updated = labels.join(proposed, "ord", "left").select(
             "ord", F.least("label", F.coalesce("cand", "label")).alias("label"), (F.col("cand") < F.col("label")).alias("changed")
         )
@@ -92,5 +186,6 @@ def band_components(items: DataFrame, key_cols: list[str], bands_col: str = "ban
     else:
         raise RuntimeError(f"cluster labelling did not converge within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    out = labels.join(sizes, "label")
-    return out.select(*[F.col("ord")[c].alias(c) for c in key_cols], F.col("label").alias("cluster"), "cluster_size")
+    out = keys.decode(keys.decode(labels.join(sizes, "label"), "label", prefix="__c_"))
+    cluster = F.struct(*[F.col("__c_" + c).alias(c) for c in key_cols])
+    return out.select(*key_cols, cluster.alias("cluster"), "cluster_size")
