@@ -18,7 +18,14 @@ from crawlsift.plans.ingest import archive_counts, extracted_name, page_file_lin
 from crawlsift.plans.models import train_language_model, train_toxicity_model
 from crawlsift.plans.stages import corpus_documents, detoxify, doc_dedup, filter_lines, line_dedup
 from crawlsift.session import materialize, new_work_dir
-from crawlsift.sources.sinks import framed_lines, read_text_files, write_metrics, write_text_files, write_token_jsonl
+from crawlsift.sources.sinks import (
+    framed_lines,
+    read_text_files,
+    write_metrics,
+    write_ordered_text,
+    write_text_files,
+    write_token_jsonl,
+)
 from crawlsift.sources.stage_files import body_lines, documents, with_documents
 from crawlsift.sources.tables import PageSelection, keyword_list, read_table
 
@@ -232,15 +239,14 @@ def corpus_build_run(spark: SparkSession, folder: str, run_id: str = "build-1")
         final_docs.select(F.lit("final/global_deduplicated.txt").alias("file_name"), "pos", "url", F.split("text", "\n").alias("body")),
         "file_name", "pos", "url", "body",
     )
-    names = write_text_files(final_lines, f"{out}/files")
+    # Corpus-wide files are written by many tasks as ordered parts and read back as one file.
+    names = write_ordered_text(final_lines, f"{out}/files", "final/global_deduplicated.txt")
     final_files = materialize(read_text_files(spark, f"{out}/files", names))
 
     normalized = with_documents(final_files).withColumn(
         "line", F.when(F.col("kind") == "body", normalize_line("s")).otherwise(F.col("line"))
     ).where((F.col("kind") != "body") | (F.col("line") != ""))
-    names = write_text_files(
-        normalized.select(F.lit("normalized/normalized.txt").alias("file_name"), "line_no", "line"), f"{out}/files"
-    )
+    names = write_ordered_text(normalized, f"{out}/files", "normalized/normalized.txt")
     norm_files = read_text_files(spark, f"{out}/files", names)
 
     vocab = Vocabulary.from_table(read_table(spark, folder, "vocab_pieces"))

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crawlsift.functions.text import strip_ws
 from crawlsift.operators.ordered import running_sum
+from crawlsift.session import materialize
 from crawlsift.sources.stage_files import MARKER, URL_PREFIX
 
 
@@ -66,23 +67,61 @@ def write_text_files(lines: DataFrame, out_dir: str, file_col: str = "file_name"
     return names
 
 
-def read_text_files(spark: SparkSession, out_dir: str, names: list[str]) -> DataFrame:
-    """Read files written by ``write_text_files`` back as (file_name, line_no from 1, line).
+# Largest per-split line-count table that is broadcast when line numbers are assigned; a larger
+# one (over 100 TB of files at the default split size) is joined with a shuffle.
+MAX_BROADCAST_SPLITS = 500_000
+
+
+def write_ordered_text(lines: DataFrame, out_dir: str, name: str, order_col: str = "line_no", text_col: str = "line",
+                       num_parts: int | None = None) -> list[str]:
+    """Write one logical text file that may be as large as the corpus: the folder ``out_dir/name``
+    of part files, range-partitioned and sorted on ``order_col``, so that reading the parts in name
+    order gives the lines in order. Many tasks write it; ``read_text_files`` reads it back as one
+    file. Returns ``[name]``."""
+    n = num_parts or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (
+        lines.select(order_col, text_col)
+        .repartitionByRange(n, order_col)
+        .sortWithinPartitions(order_col)
+        .select(F.col(text_col).alias("value"))
+        .write.mode("errorifexists")
+        .text(f"{out_dir}/{name}")
+    )
+    return [name]
+
 
-    Each file is read whole (stage files are archive-sized), so line numbers come from the file
-    itself and not from split boundaries.
+def read_text_files(spark: SparkSession, out_dir: str, names: list[str]) -> DataFrame:
+    """Read files written by ``write_text_files`` or ``write_ordered_text`` back as
+    (file_name, line_no from 1, line).
+
+    Files are read in ordinary splits, so one archive-sized file is read by many tasks. Lines
+    break at ``\n`` only (a carriage return stays part of its line). A line's number is its
+    position inside its split plus the number of lines in the earlier splits of the same logical
+    file (earlier part files, then earlier splits); those per-split counts (one row per split) are
+    computed first and joined back.
     """
     if not names:
         return spark.createDataFrame([], "file_name string, line_no bigint, line string")
     paths = [f"{out_dir}/{n}" for n in names]
-    raw = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
     scheme = "^[A-Za-z][A-Za-z0-9+.-]*:/*"
     prefix = re.sub(scheme, "", out_dir).strip("/") + "/"
-    norm = F.regexp_replace(F.regexp_replace(F.col("path"), scheme, ""), "^/+", "")
+    norm = F.regexp_replace(F.regexp_replace(F.col("_metadata.file_path"), scheme, ""), "^/+", "")
     rel = F.substring(norm, len(prefix) + 1, 1 << 30)
-    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
-    exploded = raw.select(rel.alias("file_name"), F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return exploded.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    raw = spark.read.option("lineSep", "\n").text(paths).select(
+        F.regexp_replace(rel, "/part-[^/]*$", "").alias("file_name"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("__split"),
+        F.monotonically_increasing_id().alias("__row"),
+        F.col("value").alias("line"),
+    )
+    # Rows of one split are read by one task, in file order, so their ids are consecutive.
+    splits = raw.groupBy("file_name", "path", "__split").agg(F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first"))
+    earlier = Window.partitionBy("file_name").orderBy("path", "__split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = materialize(splits.select("path", "__split", "__first", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before")))
+    table = F.broadcast(splits) if splits.count() <= MAX_BROADCAST_SPLITS else splits
+    numbered = raw.join(table, ["path", "__split"])
+    line_no = F.col("__before") + F.col("__row") - F.col("__first") + 1
+    return numbered.select("file_name", line_no.cast("bigint").alias("line_no"), "line")
 
 
 def refuse_marker_like(line: Column) -> Column:
