@@ -9,11 +9,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every curation job relies on: UTC timestamps, adaptive execution with skew-join
-# splitting, and Arrow batches for the few Python-side operators.
+# splitting, and Arrow batches for the few Python-side operators. Text work costs much CPU per byte
+# (cleaning, NFKC, hashing, scoring), so adaptive execution may merge small shuffle partitions only
+# down to 128 KB each instead of 1 MB; partitions of a large run are far above either size.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
