@@ -42,36 +42,48 @@ def move_into_place(spark: SparkSession, staged_dir: str, out_dir: str, names: l
             raise RuntimeError(f"could not move {parts[0]} to {target}")
 
 
-def write_text_files(lines: DataFrame, out_dir: str, file_col: str = "file_name", order_col: str = "line_no", text_col: str = "line") -> list[str]:
+# A logical file with more lines than this is written by several tasks as ordered parts of about
+# ``PART_LINES`` lines each (see ``write_ordered_text``); a smaller one is written whole by one task.
+MAX_LINES_PER_WRITER = 20_000_000
+PART_LINES = 5_000_000
+
+
+def write_text_files(lines: DataFrame, out_dir: str, file_col: str = "file_name", order_col: str = "line_no", text_col: str = "line",
+                     max_lines_per_writer: int = MAX_LINES_PER_WRITER, part_lines: int = PART_LINES) -> list[str]:
     """Write one text file per distinct ``file_col`` value (its relative path under ``out_dir``),
     holding ``text_col`` in ``order_col`` order. Returns the file names written.
 
-    The list of names is one entry per output file (per archive), so it is brought to the driver
-    to drive the renames.
+    The per-file line counts are one row per output file (per archive), so they are brought to
+    the driver to drive the renames. A file above ``max_lines_per_writer`` lines (an archive
+    holding a large share of the crawl) is written as ordered parts by many tasks instead, so no
+    single task writes it whole; ``read_text_files`` reads both forms back the same way.
     """
     spark = lines.sparkSession
-    staged = f"{out_dir}/_staged"
-    (
-        lines.select(file_col, order_col, text_col)
-        .repartition(F.col(file_col))
-        .sortWithinPartitions(file_col, order_col)
-        .select(F.col(file_col).alias("file_name"), F.col(text_col).alias("value"))
-        .write.mode("overwrite")
-        .partitionBy("file_name")
-        .text(staged)
-    )
-    names = sorted(r[0] for r in lines.select(file_col).distinct().collect())
-    move_into_place(spark, staged, out_dir, names)
-    fs, jpath, _ = _fs(spark, staged)
-    fs.delete(jpath, True)
+    sized = lines.groupBy(file_col).agg(F.count(F.lit(1)).alias("n")).collect()
+    names = sorted(r[0] for r in sized)
+    big = {r[0]: r["n"] for r in sized if r["n"] > max_lines_per_writer}
+    whole = [n for n in names if n not in big]
+    if whole:
+        staged = f"{out_dir}/_staged"
+        small = lines.where(~F.col(file_col).isin(sorted(big))) if big else lines
+        (
+            small.select(file_col, order_col, text_col)
+            .repartition(F.col(file_col))
+            .sortWithinPartitions(file_col, order_col)
+            .select(F.col(file_col).alias("file_name"), F.col(text_col).alias("value"))
+            .write.mode("overwrite")
+            .partitionBy("file_name")
+            .text(staged)
+        )
+        move_into_place(spark, staged, out_dir, whole)
+        fs, jpath, _ = _fs(spark, staged)
+        fs.delete(jpath, True)
+    for name, n in sorted(big.items()):
+        parts = -(-n // part_lines)
+        write_ordered_text(lines.where(F.col(file_col) == name), out_dir, name, order_col, text_col, num_parts=parts)
     return names
 
 
-# Largest per-split line-count table that is broadcast when line numbers are assigned; a larger
-# one (over 100 TB of files at the default split size) is joined with a shuffle.
-MAX_BROADCAST_SPLITS = 500_000
-
-
 def write_ordered_text(lines: DataFrame, out_dir: str, name: str, order_col: str = "line_no", text_col: str = "line",
                        num_parts: int | None = None) -> list[str]:
     """Write one logical text file that may be as large as the corpus: the folder ``out_dir/name``
@@ -90,6 +102,11 @@ def write_ordered_text(lines: DataFrame, out_dir: str, name: str, order_col: str
     return [name]
 
 
+# Largest per-split line-count table that is broadcast when line numbers are assigned; a larger
+# one (over 100 TB of files at the default split size) is joined with a shuffle.
+MAX_BROADCAST_SPLITS = 500_000
+
+
 def read_text_files(spark: SparkSession, out_dir: str, names: list[str]) -> DataFrame:
     """Read files written by ``write_text_files`` or ``write_ordered_text`` back as
     (file_name, line_no from 1, line).

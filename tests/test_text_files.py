@@ -45,3 +45,15 @@ def test_ordered_parts_read_back_as_one_file(spark):
     assert len(parts) == 5
     back = read_text_files(spark, out, names)
     assert sorted(map(tuple, back.collect())) == [("final/corpus.txt", i, line) for _, i, line in rows]
+
+
+def test_a_file_above_the_writer_bound_is_written_in_parts(spark):
+    rows = [("big.txt", i, f"big {i}") for i in range(1, 701)] + [("small.txt", i, f"small {i}") for i in range(1, 4)]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    out = os.path.join(tempfile.mkdtemp(prefix="bigfile-"), "out")
+    names = write_text_files(df, out, max_lines_per_writer=100, part_lines=150)
+    assert names == ["big.txt", "small.txt"]
+    assert os.path.isdir(f"{out}/big.txt") and os.path.isfile(f"{out}/small.txt")
+    assert len([n for n in os.listdir(f"{out}/big.txt") if n.startswith("part-")]) == 5
+    back = read_text_files(spark, out, names)
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
