@@ -162,8 +162,11 @@ def band_components(
     """Connected components of rows linked by a shared band bucket.
 
     Returns ``key_cols``, ``cluster`` (struct of the component's first row in key order) and
-    ``cluster_size``. Labels start as each row's own key; each round a bucket takes the minimum
-    label of its rows and each row the minimum label of its buckets, until nothing changes.
+    ``cluster_size``. Only rows sharing a bucket are iterated (the others are their own cluster).
+    Labels start as each row's own key; each round a bucket takes the minimum label of its rows,
+    each row the minimum label of its buckets, and then the label of the row its label names
+    (pointer jumping: that row is in the same component), until nothing changes. Jumping makes
+    the number of rounds grow with the logarithm of the longest chain, not its length.
     """
     keys = order_keys(items, key_cols, compact_keys)
     base = keys.encode(items.select(*key_cols, F.col(bands_col).alias("bands")))
@@ -171,20 +174,22 @@ def band_components(
     bucket = ["h1", "h2"]
     shared = edges.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).drop("n")
     links = materialize(edges.join(shared, bucket, "left_semi"))
-    labels = materialize(base.select("ord", F.col("ord").alias("label")))
+    labels = materialize(links.select("ord").distinct().withColumn("label", F.col("ord")))
     for _ in range(max_rounds):
         bucket_label = links.join(labels, "ord").groupBy(*bucket).agg(F.min("label").alias("blabel"))
         proposed = links.join(bucket_label, bucket).groupBy("ord").agg(F.min("blabel").alias("cand"))
-        updated = labels.join(proposed, "ord", "left").select(
-            "ord", F.least("label", F.coalesce("cand", "label")).alias("label"), (F.col("cand") < F.col("label")).alias("changed")
-        )
-        updated = materialize(updated)
+        hop = labels.join(proposed, "ord").select("ord", "label", F.least("label", "cand").alias("step"))
+        jumped = hop.join(
+            hop.select(F.col("ord").alias("step"), F.col("step").alias("jump")), "step", "left"
+        ).select("ord", "label", F.least("step", F.coalesce("jump", "step")).alias("new"))
+        updated = materialize(jumped.select("ord", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("changed")))
+        labels = updated.drop("changed")
         if updated.where(F.col("changed")).isEmpty():
-            labels = updated.drop("changed")
             break
-        labels = updated.drop("changed")
     else:
         raise RuntimeError(f"cluster labelling did not converge within {max_rounds} rounds")
+    singles = base.select("ord").join(labels, "ord", "left_anti").withColumn("label", F.col("ord"))
+    labels = labels.unionByName(singles)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     out = keys.decode(keys.decode(labels.join(sizes, "label"), "label", prefix="__c_"))
     cluster = F.struct(*[F.col("__c_" + c).alias(c) for c in key_cols])

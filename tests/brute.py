@@ -184,3 +184,35 @@ def selection(folder):
                 and all(k in low for k in req) and not any(k in low for k in bad))
 
     return kept
+
+
+def components(items):
+    """items: list of (key, text); returns {key: (first key of its component, component size)}
+    for components linked by shared bands (union-find)."""
+    parent = {k: k for k, _ in items}
+
+    def find(k):
+        while parent[k] != k:
+            parent[k] = parent[parent[k]]
+            k = parent[k]
+        return k
+
+    owner = {}
+    for key, text in items:
+        if not text.split():
+            continue
+        for b in enumerate(bands(signature(text))):
+            if b in owner:
+                ra, rb = find(owner[b]), find(key)
+                if ra != rb:
+                    parent[max(ra, rb)] = min(ra, rb)
+            else:
+                owner[b] = key
+    roots = {k: find(k) for k in parent}
+    sizes = {}
+    for r in roots.values():
+        sizes[r] = sizes.get(r, 0) + 1
+    firsts = {}
+    for k, r in roots.items():
+        firsts[r] = min(firsts.get(r, k), k)
+    return {k: (firsts[r], sizes[r]) for k, r in roots.items()}

@@ -123,3 +123,20 @@ def test_compact_keys_reject_positions_out_of_range(spark):
     df = spark.createDataFrame([("f", -1, [[1]]), ("f", 2, [[1]])], "file string, pos bigint, bands array<array<int>>")
     with pytest.raises(Exception, match="out of range"):
         first_wins_dedup(df, ["file", "pos"], compact_keys=True).collect()
+
+
+def test_clusters_equal_union_find_on_pages(spark, sf001):
+    items = [((p[0], p[1]), p[3]) for p in brute.pages(sf001)]
+    want = brute.components(items)
+    got = {
+        (r.shard, r.doc_pos): ((r.cluster_shard, r.cluster_doc_pos), r.cluster_size)
+        for r in dedup.near_dup_clusters(spark, sf001).collect()
+    }
+    assert got == want
+
+
+def test_long_chain_forms_one_cluster(spark):
+    # Sixty rows, each sharing a band only with its neighbours.
+    rows = [(i, [[i // 2 * 2], [(i + 1) // 2 * 2 + 1]]) for i in range(1, 61)]
+    comps = band_components(_bands_df(spark, rows), ["ord"]).collect()
+    assert {(r.cluster.ord, r.cluster_size) for r in comps} == {(1, 60)}
