@@ -77,3 +77,94 @@ def test_token_jsonl_write_round_trip(spark, folder):
     numbered = {r.id: list(r.tokens) for r in stages.tokenize_stage(spark, folder).collect()}
     assert {json.loads(r.line)["id"]: json.loads(r.line)["tokens"] for r in written} == numbered
     assert all(list(json.loads(r.line)) == ["id", "tokens"] for r in written)
+
+
+def test_corpus_counts(spark, folder):
+    docs = sorted(brute.documents(folder).items())
+    items = [(key, " ".join(s for _, s in body)) for key, (_, body) in docs if body]
+    unique = len(brute.greedy(items))
+    body = brute.body_lines(folder)
+    kept = sum(1 for _, _, s in body if brute.normalize_line(s))
+    want = (len(items), unique, len(items) - unique, len(body), kept, len(body) - kept, len(items))
+    r = stages.corpus_counts(spark, folder).collect()
+    assert len(r) == 1
+    got = tuple(r[0][c] for c in ["documents", "unique_docs", "duplicate_docs", "norm_lines_in", "norm_lines_kept",
+                                  "norm_lines_removed", "tokenized_docs"])
+    assert got == want
+
+
+def _normalize_lower(text):
+    text = brute.clean_unicode(text)
+    text = brute.URL_RE.sub("", text)
+    text = brute.TAG_RE.sub("", text)
+    text = brute.NON_ASCII_RE.sub("", text)
+    return " ".join(text.split()).lower()
+
+
+def test_normalize_lower(spark, folder):
+    from crawlsift.plans import scalar
+
+    want = sorted((r["sample_id"], _normalize_lower(r["line"])) for r in brute.rows(folder, "labeled_lines"))
+    got = sorted(map(tuple, scalar.normalize_lower(spark, folder).collect()))
+    assert got == want
+
+
+def test_boilerplate_candidates(spark, folder):
+    import re
+
+    from crawlsift.plans import pages
+
+    hosts, page_sets = {}, {}
+    for r in brute.distinct_records(folder):
+        host = brute.host_of(r["target_uri"]) if r["record_type"] == "conversion" else None
+        if host is None:
+            continue
+        text = r["payload"].decode("utf-8", "ignore")
+        for raw in re.split(r"\r\n|\r|\n", text):
+            line = _normalize_lower(raw)
+            if line:
+                hosts.setdefault(line, set()).add(host)
+                page_sets.setdefault(line, set()).add(r["record_id"])
+    want = sorted((line, len(h), len(page_sets[line])) for line, h in hosts.items() if len(h) >= 20)
+    got = sorted(map(tuple, pages.boilerplate_candidates(spark, folder).select("line", "n_hosts", "n_pages").collect()))
+    assert got == want
+
+
+def test_line_filter_reaches_the_language_step_with_the_right_lines(spark, folder):
+    import re
+
+    from crawlsift.plans.ingest import ingest_pages
+    from crawlsift.plans.models import train_language_model
+
+    cutoff = set(brute.keywords(folder, "section_cutoff_phrases"))
+    boilerplate = brute.keywords(folder, "boilerplate_phrases")
+    want = []
+    for p in ingest_pages(spark, folder).collect():
+        for i, raw in enumerate(re.split(r"\r\n|\r|\n", p.text)):
+            s = brute.clean_unicode(raw).strip()
+            if not s:
+                continue
+            if s.lower() in cutoff:
+                break
+            line = brute.scrub(s)
+            if len(line) >= 5 and not any(b in line.lower() for b in boilerplate):
+                want.append((p.shard, p.doc_pos, i, line))
+    pages_df, cut, bp = stages._line_filter_inputs(spark, folder)
+    scored = stages.filter_lines(pages_df, cut, bp, train_language_model(spark, folder))
+    reached = scored.where("drop_reason IS NULL OR drop_reason = 'not_english'")
+    assert sorted(map(tuple, reached.select("shard", "doc_pos", "line_no", "line").collect())) == sorted(want)
+    kept = stages.line_filter_stage(spark, folder).select("shard", "doc_pos", "line_no", "line")
+    assert kept.count() == scored.where("drop_reason IS NULL").count()
+
+
+def test_english_verdict_agrees_with_labels(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from crawlsift.operators.language import is_english
+    from crawlsift.plans.models import train_language_model
+
+    folder = os.path.join(data_dir, "sf0.1")
+    labelled = spark.read.parquet(f"{folder}/labeled_lines.parquet").where(F.col("lang").isNotNull())
+    scored = train_language_model(spark, folder).transform(labelled, "line")
+    agree = scored.select(F.avg((is_english() == (F.col("lang") == "en")).cast("double"))).first()[0]
+    assert agree >= 0.95
