@@ -168,3 +168,72 @@ def test_english_verdict_agrees_with_labels(spark, data_dir):
     scored = train_language_model(spark, folder).transform(labelled, "line")
     agree = scored.select(F.avg((is_english() == (F.col("lang") == "en")).cast("double"))).first()[0]
     assert agree >= 0.95
+
+
+def _framing_issues(folder):
+    by_file = {}
+    for r in brute.rows(folder, "stage_lines"):
+        by_file.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
+    out = set()
+    for f, rows in by_file.items():
+        rows.sort()
+        marks = [no for no, line in rows if line.strip() == "[DOC_START]"]
+        first = marks[0] if marks else None
+        nonblank = [(no, line.strip()) for no, line in rows if line.strip()]
+        after_marker_first = set()
+        for i, (no, s) in enumerate(nonblank):
+            if s != "[DOC_START]":
+                continue
+            nxt = nonblank[i + 1] if i + 1 < len(nonblank) else None
+            if nxt is None or nxt[1] == "[DOC_START]":
+                out.add((f, no, "empty_document"))
+            elif nxt[1].startswith("URL:"):
+                after_marker_first.add(nxt[0])
+                nxt2 = nonblank[i + 2] if i + 2 < len(nonblank) else None
+                if nxt2 is None or nxt2[1] == "[DOC_START]":
+                    out.add((f, no, "empty_document"))
+            if nxt is None or not nxt[1].startswith("URL:"):
+                out.add((f, no, "missing_url"))
+        for no, line in rows:
+            s = line.strip()
+            if s and (first is None or no < first):
+                out.add((f, no, "text_before_marker"))
+            if line != "[DOC_START]" and s == "[DOC_START]":
+                out.add((f, no, "marker_padded"))
+            if "\r" in line:
+                out.add((f, no, "carriage_return"))
+            if s.startswith("URL:"):
+                if not s.startswith("URL: "):
+                    out.add((f, no, "url_no_space"))
+                if no not in after_marker_first:
+                    out.add((f, no, "url_in_body"))
+    return out
+
+
+def test_framed_text_validate(spark, folder):
+    got = {tuple(r) for r in lines.framed_text_validate(spark, folder).select("file_name", "line_no", "issue").collect()}
+    assert got == _framing_issues(folder)
+
+
+def test_framing_quarantine_holds_whole_defective_documents(spark, folder):
+    issues_df = lines.framed_text_validate(spark, folder)
+    out = issues_df.inputFiles()[0].rsplit("/issues/", 1)[0]
+    issues = _framing_issues(folder)
+    by_file = {}
+    for r in brute.rows(folder, "stage_lines"):
+        by_file.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
+    doc_of = {}
+    for f, rows in by_file.items():
+        cur = 1
+        for no, line in sorted(rows):
+            if line.strip() == "[DOC_START]":
+                cur = no
+            doc_of[(f, no)] = cur
+    bad = {}
+    for f, no, issue in issues:
+        bad.setdefault((f, doc_of[(f, no)]), set()).add(issue)
+    want = sorted((f, doc_of[(f, no)], no, line, tuple(sorted(bad[(f, doc_of[(f, no)])])))
+                  for f, rows in by_file.items() for no, line in rows if (f, doc_of[(f, no)]) in bad)
+    got = sorted((r.file_name, r.doc_line, r.line_no, r.line, tuple(r.issues))
+                 for r in spark.read.parquet(f"{out}/quarantine").collect())
+    assert got == want and got
