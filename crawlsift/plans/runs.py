@@ -16,7 +16,7 @@ from crawlsift.operators.ordered import dense_positions
 from crawlsift.operators.tokenizer import Vocabulary, tokens
 from crawlsift.plans.ingest import archive_counts, extracted_name, page_file_lines, selected_pages
 from crawlsift.plans.models import train_language_model, train_toxicity_model
-from crawlsift.plans.stages import corpus_documents, detoxify, doc_dedup, filter_lines, line_dedup
+from crawlsift.plans.stages import corpus_documents, detoxify, doc_dedup, filter_lines, line_dedup, write_page_lines
 from crawlsift.session import materialize, new_work_dir
 from crawlsift.sources.sinks import (
     framed_lines,
@@ -183,20 +183,6 @@ def ingest_resume(spark: SparkSession, folder: str, archives_per_call: int = 1)
 # ---------------------------------------------------------------- full corpus build
 
 
-def _stem(prefix: str, suffix: str):
-    return F.concat(F.lit(prefix), F.regexp_replace(F.col("shard"), "\\.warc\\.wet\\.gz$", ""), F.lit(suffix))
-
-
-def _write_page_lines(lines: DataFrame, pages: DataFrame, out_dir: str, prefix: str, suffix: str) -> list[str]:
-    """Frame kept lines per page (every page keeps its marker and URL) and write one file per archive."""
-    bodies = lines.groupBy("shard", "doc_pos").agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("b"))
-    docs = pages.select("shard", "doc_pos", "url").join(bodies, ["shard", "doc_pos"], "left").select(
-        _stem(prefix, suffix).alias("file_name"), "doc_pos", "url",
-        F.coalesce(F.transform("b", lambda x: x["line"]), F.array().cast("array<string>")).alias("body"),
-    )
-    return write_text_files(framed_lines(docs, "file_name", "doc_pos", "url", "body"), out_dir)
-
-
 def corpus_build_run(spark: SparkSession, folder: str, run_id: str = "build-1") -> DataFrame:
     """Run every stage from the archive manifest to token records, keeping each stage's files and
     counts, and return the run's metrics."""
@@ -215,10 +201,10 @@ def corpus_build_run(spark: SparkSession, folder: str, run_id: str = "build-1")
 
     filtered = materialize(filter_lines(pages, cutoff, boilerplate, train_language_model(spark, folder)))
     english = filtered.where(F.col("drop_reason").isNull()).select("shard", "doc_pos", "line_no", "line")
-    _write_page_lines(english, pages, f"{out}/files", "filtered/", "_filtered.txt")
+    write_page_lines(english, pages, f"{out}/files", "filtered/", "_filtered.txt")
     toxic = materialize(detoxify(english, train_toxicity_model(spark, folder)))
     clean = toxic.where(F.col("drop_reason").isNull()).select("shard", "doc_pos", "line_no", "line")
-    names = _write_page_lines(clean, pages, f"{out}/files", "detoxified/", "_detoxified.txt")
+    names = write_page_lines(clean, pages, f"{out}/files", "detoxified/", "_detoxified.txt")
     stage_files = materialize(read_text_files(spark, f"{out}/files", names))
 
     tagged = line_dedup(stage_files, boilerplate)

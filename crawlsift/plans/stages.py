@@ -28,12 +28,53 @@ from crawlsift.plans.dedup import LINE_KEY, with_bands
 from crawlsift.plans.ingest import _inputs, selected_pages
 from crawlsift.plans.models import train_language_model, train_toxicity_model
 from crawlsift.session import new_work_dir
-from crawlsift.sources.sinks import read_token_jsonl, write_token_jsonl
-from crawlsift.sources.stage_files import body_lines, documents
+from crawlsift.sources.sinks import (
+    framed_lines,
+    read_token_jsonl,
+    write_ordered_text,
+    write_text_files,
+    write_token_jsonl,
+)
+from crawlsift.sources.stage_files import body_lines, classify_lines, documents, with_documents
 from crawlsift.sources.tables import keyword_list, read_table
 
 DOC_KEY = ["file_name", "doc_line"]
 
+# Drop reasons counted per archive or file by each stage.
+LINE_FILTER_REASONS = ("boilerplate", "too_short", "not_english")
+TOXICITY_REASONS = ("toxic", "unscored")
+LINE_DEDUP_REASONS = ("few_words", "punctuation", "boilerplate", "duplicate")
+
+
+def _land(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as parquet and read it back, so later steps reuse it instead of recomputing."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def reason_counts(tagged: DataFrame, key_col: str, reasons: tuple[str, ...]) -> DataFrame:
+    """Per ``key_col``: rows, rows kept (no ``drop_reason``) and rows dropped for each reason."""
+    r = F.col("drop_reason")
+    return tagged.groupBy(key_col).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(r.isNull()).alias("kept"),
+        *[F.count_if(r == x).alias(x) for x in reasons],
+    )
+
+
+def _stem(prefix: str, suffix: str):
+    return F.concat(F.lit(prefix), F.regexp_replace(F.col("shard"), "\\.warc\\.wet\\.gz$", ""), F.lit(suffix))
+
+
+def write_page_lines(lines: DataFrame, pages: DataFrame, out_dir: str, prefix: str, suffix: str) -> list[str]:
+    """Frame kept lines per page (every page keeps its marker and URL) and write one file per archive."""
+    bodies = lines.groupBy("shard", "doc_pos").agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("b"))
+    docs = pages.select("shard", "doc_pos", "url").join(bodies, ["shard", "doc_pos"], "left").select(
+        _stem(prefix, suffix).alias("file_name"), "doc_pos", "url",
+        F.coalesce(F.transform("b", lambda x: x["line"]), F.array().cast("array<string>")).alias("body"),
+    )
+    return write_text_files(framed_lines(docs, "file_name", "doc_pos", "url", "body"), out_dir)
+
 
 # ---------------------------------------------------------------- line filter and toxicity
 
@@ -74,13 +115,34 @@ def _line_filter_inputs(spark, folder):
     return pages, keyword_list(lists, "section_cutoff_phrases"), keyword_list(lists, "boilerplate_phrases")
 
 
-def line_filter_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """English cleaned lines of the selected pages."""
+def english_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """English cleaned lines of the selected pages (computed, nothing written)."""
     pages, cutoff, boilerplate = _line_filter_inputs(spark, folder)
     lines = filter_lines(pages, cutoff, boilerplate, train_language_model(spark, folder))
     return lines.where(F.col("drop_reason").isNull()).select("shard", "doc_pos", "url", "line_no", "line")
 
 
+def line_filter_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """English cleaned lines of the selected pages.
+
+    Writes, under a new work folder: the tagged lines, per-archive counts of lines kept and dropped
+    by reason (``counts``), and one framed file per archive holding its pages' kept lines
+    (``files/filtered/<archive>_filtered.txt``).
+    """
+    pages, cutoff, boilerplate = _line_filter_inputs(spark, folder)
+    out = new_work_dir(spark, "line-filter")
+    tagged = _land(
+        filter_lines(pages, cutoff, boilerplate, train_language_model(spark, folder)).select(
+            "shard", "doc_pos", "url", "line_no", "line", "drop_reason"
+        ),
+        f"{out}/lines",
+    )
+    reason_counts(tagged, "shard", LINE_FILTER_REASONS).write.parquet(f"{out}/counts")
+    kept = tagged.where(F.col("drop_reason").isNull()).select("shard", "doc_pos", "url", "line_no", "line")
+    write_page_lines(kept, pages, f"{out}/files", "filtered/", "_filtered.txt")
+    return kept
+
+
 def detoxify(lines: DataFrame, model: ToxicityModel) -> DataFrame:
     """Lines with a toxicity score and ``drop_reason`` 'toxic' (score >= 0.5) or 'unscored'."""
     scored = model.transform(lines, "line")
@@ -90,10 +152,19 @@ def detoxify(lines: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def toxicity_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the line filter stage that score below 0.5 for toxicity; other lines of the same
-    page are never affected."""
-    lines = line_filter_stage(spark, folder)
-    scored = detoxify(lines, train_toxicity_model(spark, folder))
-    return scored.where(F.col("drop_reason").isNull()).select("shard", "doc_pos", "url", "line_no", "line")
+    page are never affected.
+
+    Writes, under a new work folder: the scored lines, per-archive counts of lines kept and dropped
+    (``counts``), and one framed file per archive (``files/detoxified/<archive>_detoxified.txt``).
+    """
+    out = new_work_dir(spark, "toxicity")
+    scored = detoxify(english_lines(spark, folder), train_toxicity_model(spark, folder))
+    tagged = _land(scored.select("shard", "doc_pos", "url", "line_no", "line", "score", "drop_reason"), f"{out}/lines")
+    reason_counts(tagged, "shard", TOXICITY_REASONS).write.parquet(f"{out}/counts")
+    kept = tagged.where(F.col("drop_reason").isNull()).select("shard", "doc_pos", "url", "line_no", "line")
+    wet, manifest, sel = _inputs(spark, folder)
+    write_page_lines(kept, selected_pages(wet, manifest, sel), f"{out}/files", "detoxified/", "_detoxified.txt")
+    return kept
 
 
 # ---------------------------------------------------------------- line dedup
@@ -118,10 +189,29 @@ def _boilerplate(spark, folder):
     return keyword_list(read_table(spark, folder, "keyword_lists"), "boilerplate_phrases")
 
 
+def deduped_name(file_col: str = "file_name"):
+    """``deduplicated/<archive>_deduped.txt`` for a stage file ``<dir>/<archive>_<stage>.txt``."""
+    base = F.regexp_replace(F.regexp_replace(F.col(file_col), "^.*/", ""), "(_[A-Za-z]+)?\\.txt$", "")
+    return F.concat(F.lit("deduplicated/"), base, F.lit("_deduped.txt"))
+
+
 def line_dedup_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """Body lines that are not low-value and share no band with an earlier kept line."""
-    tagged = line_dedup(read_table(spark, folder, "stage_lines"), _boilerplate(spark, folder))
-    return tagged.where(F.col("drop_reason").isNull()).select("file_name", "line_no", "line")
+    """Body lines that are not low-value and share no band with an earlier kept line.
+
+    Writes, under a new work folder: the tagged body lines, per-file counts by reason (``counts``)
+    and each stage file again with only its kept body lines, markers, URL and blank lines carried
+    over (``files/deduplicated/<archive>_deduped.txt``).
+    """
+    stage = read_table(spark, folder, "stage_lines")
+    out = new_work_dir(spark, "line-dedup")
+    tagged = _land(line_dedup(stage, _boilerplate(spark, folder)).select("file_name", "line_no", "line", "drop_reason"), f"{out}/lines")
+    reason_counts(tagged, "file_name", LINE_DEDUP_REASONS).write.parquet(f"{out}/counts")
+    kept = tagged.where(F.col("drop_reason").isNull()).select("file_name", "line_no", "line")
+    keys = kept.select("file_name", "line_no", F.lit(True).alias("__k"))
+    framed = classify_lines(stage).join(keys, ["file_name", "line_no"], "left")
+    carried = framed.where((F.col("kind") != "body") | F.col("__k").isNotNull())
+    write_text_files(carried.select(deduped_name().alias("file_name"), "line_no", "line"), f"{out}/files")
+    return kept
 
 
 def line_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,9 +245,32 @@ def doc_dedup(stage_lines: DataFrame) -> DataFrame:
     return docs.join(kept, DOC_KEY, "left_semi")
 
 
+CORPUS_FILE = "final/global_deduplicated.txt"
+NORMALIZED_FILE = "normalized/normalized.txt"
+
+
 def doc_dedup_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """The first document of each group of near-duplicate documents, in corpus order."""
-    return doc_dedup(read_table(spark, folder, "stage_lines")).select("file_name", "doc_line", "url", "text")
+    """The first document of each group of near-duplicate documents, in corpus order.
+
+    Writes, under a new work folder: the kept documents, the corpus file of kept documents in
+    corpus order with their body lines (``files/final/global_deduplicated.txt``, ordered parts) and
+    one row of counts: documents, unique and duplicate (``counts``).
+    """
+    stage = read_table(spark, folder, "stage_lines")
+    out = new_work_dir(spark, "doc-dedup")
+    kept = _land(doc_dedup(stage).select("file_name", "doc_line", "url", "text"), f"{out}/documents")
+    n_docs, n_kept = corpus_documents(stage).count(), kept.count()
+    spark.createDataFrame([(n_docs, n_kept, n_docs - n_kept)], "documents bigint, unique_docs bigint, duplicate_docs bigint").write.parquet(
+        f"{out}/counts"
+    )
+    bodies = documents(stage, sep="\n").join(kept.select(*DOC_KEY), DOC_KEY, "left_semi")
+    ordered = dense_positions(bodies.select(*DOC_KEY, "url", "text"), DOC_KEY, "pos")
+    corpus = framed_lines(
+        ordered.select(F.lit(CORPUS_FILE).alias("file_name"), "pos", "url", F.split("text", "\n").alias("body")),
+        "file_name", "pos", "url", "body",
+    )
+    write_ordered_text(corpus, f"{out}/files", CORPUS_FILE)
+    return kept
 
 
 # ---------------------------------------------------------------- normalization
@@ -170,8 +283,30 @@ def normalized_lines(stage_lines: DataFrame) -> DataFrame:
 
 
 def normalize_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """Normalized body lines of the stage files."""
-    return normalized_lines(read_table(spark, folder, "stage_lines")).select("file_name", "line_no", "line")
+    """Normalized body lines of the stage files.
+
+    Writes, under a new work folder: the normalized body lines, the normalized corpus file in
+    (file_name, line_no) order with markers, URL and blank lines carried over
+    (``files/normalized/normalized.txt``, ordered parts) and one row of counts of body lines in,
+    kept and removed (``counts``).
+    """
+    stage = read_table(spark, folder, "stage_lines")
+    out = new_work_dir(spark, "normalize")
+    classified = classify_lines(stage)
+    is_body = F.col("kind") == "body"
+    lines = _land(
+        classified.select(
+            "file_name", "line_no", is_body.alias("body"), F.when(is_body, normalize_line("s")).otherwise(F.col("line")).alias("line")
+        ),
+        f"{out}/lines",
+    )
+    lines.where("body").agg(
+        F.count(F.lit(1)).alias("lines_in"), F.count_if(F.col("line") != "").alias("kept"), F.count_if(F.col("line") == "").alias("removed")
+    ).write.parquet(f"{out}/counts")
+    carried = lines.where(~F.col("body") | (F.col("line") != ""))
+    ordered = dense_positions(carried.select("file_name", "line_no", "line"), ["file_name", "line_no"], "pos")
+    write_ordered_text(ordered, f"{out}/files", NORMALIZED_FILE, order_col="pos")
+    return lines.where(F.col("body") & (F.col("line") != "")).select("file_name", "line_no", "line")
 
 
 # ---------------------------------------------------------------- tokenization
@@ -195,8 +330,15 @@ def _vocab(spark, folder):
 
 
 def tokenize_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """Token records (id, tokens) of the stage-file documents."""
-    toks = tokenized_documents(read_table(spark, folder, "stage_lines"), _vocab(spark, folder))
+    """Token records (id, tokens) of the stage-file documents.
+
+    Writes, under a new work folder: the token records, the JSON lines in id order
+    (``tokenized``) and the count of documents tokenized (``counts``).
+    """
+    out = new_work_dir(spark, "tokenize")
+    toks = _land(tokenized_documents(read_table(spark, folder, "stage_lines"), _vocab(spark, folder)), f"{out}/records")
+    write_token_jsonl(toks.select("id", "tokens"), f"{out}/tokenized")
+    spark.createDataFrame([(toks.count(),)], "documents_tokenized bigint").write.parquet(f"{out}/counts")
     return toks.select("id", "tokens")
 
 

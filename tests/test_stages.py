@@ -237,3 +237,83 @@ def test_framing_quarantine_holds_whole_defective_documents(spark, folder):
     got = sorted((r.file_name, r.doc_line, r.line_no, r.line, tuple(r.issues))
                  for r in spark.read.parquet(f"{out}/quarantine").collect())
     assert got == want and got
+
+
+def _work_dir(df, table):
+    return df.inputFiles()[0].rsplit(f"/{table}/", 1)[0]
+
+
+def _read_file(spark, out, name):
+    from crawlsift.sources.sinks import read_text_files
+
+    return [r.line for r in read_text_files(spark, f"{out}/files", [name]).orderBy("line_no").collect()]
+
+
+def test_line_dedup_stage_writes_counts_and_framed_files(spark, folder):
+    kept = stages.line_dedup_stage(spark, folder)
+    out = _work_dir(kept, "lines")
+    counts = spark.read.parquet(f"{out}/counts").select("file_name", "total", "few_words", "punctuation", "boilerplate", "duplicate", "kept")
+    want = stages.line_stage_counts(spark, folder)
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, want.select(*counts.columns).collect()))
+    # Each written file holds the input file's non-body lines and its kept body lines, in order.
+    kept_keys = {(r.file_name, r.line_no) for r in kept.collect()}
+    by_file = {}
+    for r in brute.rows(folder, "stage_lines"):
+        by_file.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
+    name, rows = sorted(by_file.items())[0]
+    expect = []
+    for no, line in sorted(rows):
+        s = line.strip()
+        is_body = bool(s) and s != "[DOC_START]" and not s.startswith("URL:")
+        if not is_body or (name, no) in kept_keys:
+            expect.append(line)
+    written = name.rsplit("/", 1)[-1].rsplit("_", 1)[0]
+    assert _read_file(spark, out, f"deduplicated/{written}_deduped.txt") == expect
+
+
+def test_doc_dedup_stage_writes_the_corpus_file(spark, folder):
+    kept = stages.doc_dedup_stage(spark, folder)
+    out = _work_dir(kept, "documents")
+    docs = brute.documents(folder)
+    keys = sorted((r.file_name, r.doc_line) for r in kept.collect())
+    expect = []
+    for key in keys:
+        url, body = docs[key]
+        expect += ["[DOC_START]", f"URL: {url or ''}", *[s for _, s in body], ""]
+    assert _read_file(spark, out, stages.CORPUS_FILE) == expect
+    c = spark.read.parquet(f"{out}/counts").first()
+    n_docs = sum(1 for _, (_, body) in docs.items() if body)
+    assert (c.documents, c.unique_docs, c.duplicate_docs) == (n_docs, len(keys), n_docs - len(keys))
+
+
+def test_normalize_and_tokenize_stages_write_outputs(spark, folder):
+    norm = stages.normalize_stage(spark, folder)
+    out = _work_dir(norm, "lines")
+    c = spark.read.parquet(f"{out}/counts").first()
+    body = brute.body_lines(folder)
+    assert (c.lines_in, c.kept, c.removed) == (len(body), norm.count(), len(body) - norm.count())
+    corpus = _read_file(spark, out, stages.NORMALIZED_FILE)
+    assert sum(1 for line in corpus if line.strip() == "[DOC_START]") == sum(
+        1 for r in brute.rows(folder, "stage_lines") if r["line"].strip() == "[DOC_START]"
+    )
+    toks = stages.tokenize_stage(spark, folder)
+    tout = _work_dir(toks, "records")
+    assert spark.read.parquet(f"{tout}/counts").first().documents_tokenized == toks.count()
+    assert spark.read.json(f"{tout}/tokenized").count() == toks.count()
+
+
+def test_line_filter_and_toxicity_stages_write_counts_and_files(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    for job, reasons, prefix in [
+        (stages.line_filter_stage, stages.LINE_FILTER_REASONS, "filtered/"),
+        (stages.toxicity_stage, stages.TOXICITY_REASONS, "detoxified/"),
+    ]:
+        kept = job(spark, folder)
+        out = _work_dir(kept, "lines")
+        counts = spark.read.parquet(f"{out}/counts").collect()
+        assert all(r.total == r.kept + sum(r[x] for x in reasons) for r in counts)
+        assert sum(r.kept for r in counts) == kept.count()
+        files = os.listdir(f"{out.removeprefix('file:')}/files/{prefix}")
+        assert {r.shard.removesuffix(".warc.wet.gz") for r in kept.select("shard").distinct().collect()} <= {
+            f.rsplit("_", 1)[0] for f in files if not f.startswith(".")
+        }
