@@ -129,8 +129,9 @@ def line_filter_stage(spark: SparkSession, folder: str) -> DataFrame:
     by reason (``counts``), and one framed file per archive holding its pages' kept lines
     (``files/filtered/<archive>_filtered.txt``).
     """
-    pages, cutoff, boilerplate = _line_filter_inputs(spark, folder)
     out = new_work_dir(spark, "line-filter")
+    pages, cutoff, boilerplate = _line_filter_inputs(spark, folder)
+    pages = _land(pages, f"{out}/pages")
     tagged = _land(
         filter_lines(pages, cutoff, boilerplate, train_language_model(spark, folder)).select(
             "shard", "doc_pos", "url", "line_no", "line", "drop_reason"
@@ -158,12 +159,14 @@ def toxicity_stage(spark: SparkSession, folder: str) -> DataFrame:
     (``counts``), and one framed file per archive (``files/detoxified/<archive>_detoxified.txt``).
     """
     out = new_work_dir(spark, "toxicity")
-    scored = detoxify(english_lines(spark, folder), train_toxicity_model(spark, folder))
+    pages, cutoff, boilerplate = _line_filter_inputs(spark, folder)
+    pages = _land(pages, f"{out}/pages")
+    english = filter_lines(pages, cutoff, boilerplate, train_language_model(spark, folder)).where(F.col("drop_reason").isNull())
+    scored = detoxify(english.select("shard", "doc_pos", "url", "line_no", "line"), train_toxicity_model(spark, folder))
     tagged = _land(scored.select("shard", "doc_pos", "url", "line_no", "line", "score", "drop_reason"), f"{out}/lines")
     reason_counts(tagged, "shard", TOXICITY_REASONS).write.parquet(f"{out}/counts")
     kept = tagged.where(F.col("drop_reason").isNull()).select("shard", "doc_pos", "url", "line_no", "line")
-    wet, manifest, sel = _inputs(spark, folder)
-    write_page_lines(kept, selected_pages(wet, manifest, sel), f"{out}/files", "detoxified/", "_detoxified.txt")
+    write_page_lines(kept, pages, f"{out}/files", "detoxified/", "_detoxified.txt")
     return kept
 
 

@@ -59,6 +59,8 @@ def write_text_files(lines: DataFrame, out_dir: str, file_col: str = "file_name"
     single task writes it whole; ``read_text_files`` reads both forms back the same way.
     """
     spark = lines.sparkSession
+    # Counted and written from one checkpoint, so the (often costly) upstream runs once.
+    lines = materialize(lines.select(file_col, order_col, text_col))
     sized = lines.groupBy(file_col).agg(F.count(F.lit(1)).alias("n")).collect()
     names = sorted(r[0] for r in sized)
     big = {r[0]: r["n"] for r in sized if r["n"] > max_lines_per_writer}
