@@ -317,3 +317,69 @@ def test_line_filter_and_toxicity_stages_write_counts_and_files(spark, data_dir)
         assert {r.shard.removesuffix(".warc.wet.gz") for r in kept.select("shard").distinct().collect()} <= {
             f.rsplit("_", 1)[0] for f in files if not f.startswith(".")
         }
+
+
+def test_token_length_stats_aggregate_the_token_records(spark, folder):
+    toks = stages.tokenize_stage(spark, folder).collect()
+    docs = {r.id: len(r.tokens) for r in toks}
+    files = {}
+    numbered = stages.numbered_documents(spark.read.parquet(f"{folder}/stage_lines.parquet")).collect()
+    for r in numbered:
+        files.setdefault(r.file_name, []).append(docs[r.id])
+    want = {f: (len(v), sum(v), min(v), max(v), sum(v) / len(v)) for f, v in files.items()}
+    got = {r.file_name: (r.n_docs, r.n_tokens, r.min_tokens, r.max_tokens, r.mean_tokens)
+           for r in stages.token_length_stats(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for f, w in want.items():
+        assert got[f][:4] == w[:4] and abs(got[f][4] - w[4]) < 1e-9
+
+
+def test_language_mix_shares_sum_to_one_per_archive(spark, folder):
+    from crawlsift.plans import models
+
+    rows = models.language_mix_report(spark, folder).collect()
+    per_shard = {}
+    for r in rows:
+        per_shard.setdefault(r.shard, []).append(r)
+    assert per_shard
+    for shard, rs in per_shard.items():
+        total = sum(r.n_lines for r in rs)
+        assert abs(sum(r.share for r in rs) - 1) < 1e-9
+        assert all(abs(r.share - r.n_lines / total) < 1e-12 and r.lang in ("en", "fr", "de", "es") for r in rs)
+
+
+def test_vocab_coverage_aggregates_tokens_per_language(spark, folder):
+    from crawlsift.operators.tokenizer import Vocabulary, tokens
+    from crawlsift.plans import models
+
+    vocab = Vocabulary.from_table(spark.read.parquet(f"{folder}/vocab_pieces.parquet"))
+    labelled = spark.read.parquet(f"{folder}/labeled_lines.parquet")
+    enc = labelled.select("lang", "line", tokens(vocab, "line").alias("t")).collect()
+    byte_ids = set(range(3, 259))
+    agg = {}
+    for r in enc:
+        a = agg.setdefault(r.lang, [0, 0, 0, 0])
+        a[0] += 1
+        a[1] += len(r.t)
+        a[2] += sum(1 for t in r.t if t in byte_ids)
+        a[3] += len(r.line)
+    got = {r.lang: r for r in models.vocab_coverage(spark, folder).collect()}
+    assert got.keys() == agg.keys()
+    for lang, (n, nt, nb, nc) in agg.items():
+        g = got[lang]
+        assert (g.n_lines, g.n_tokens) == (n, nt)
+        assert abs(g.byte_share - nb / nt) < 1e-12 and abs(g.tokens_per_char - nt / nc) < 1e-12
+
+
+def test_stage_metrics_rerun_replaces_its_rows(spark, data_dir, tmp_path):
+    from crawlsift.plans.runs import METRICS_SCHEMA
+    from crawlsift.sources.sinks import write_metrics
+
+    out = str(tmp_path / "metrics")
+    cols = "run_id string, stage string, shard string, unit string, total bigint, kept bigint, removed bigint"
+    first = [("r1", "ingest", "a", "record", 5, 3, 2), ("r1", "normalize", None, "line", 9, 8, 1)]
+    write_metrics(spark.createDataFrame(first, cols), out)
+    write_metrics(spark.createDataFrame([("r1", "ingest", "a", "record", 6, 4, 2)], cols), out)
+    got = sorted(map(tuple, spark.read.schema(METRICS_SCHEMA).parquet(out).select(*[c.split()[0] for c in cols.split(", ")]).collect()),
+                 key=str)
+    assert got == sorted([("r1", "ingest", "a", "record", 6, 4, 2), ("r1", "normalize", None, "line", 9, 8, 1)], key=str)
