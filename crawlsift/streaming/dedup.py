@@ -1,12 +1,13 @@
 """Near-duplicate removal that keeps up with arriving data.
 
 **Streaming line dedup.** Stage-file lines arrive as a file stream, possibly out of corpus order.
-Each micro-batch merges its body lines into a versioned state table holding every line seen, its
-band keys and its current keep decision. Decisions of lines earlier than the batch's first line
-cannot change; lines from there on are re-decided against the band index of the kept earlier lines,
-then by first-wins dedup among themselves. When data arrives in order, only the new lines are
-decided. The state is written as one version per batch id, so a replayed batch rewrites its own
-version and a restarted stream resumes from the last committed one.
+Each micro-batch merges its body lines into the state: every line seen, its band keys and its
+current keep decision. Decisions of lines earlier than the batch's first line (its cut) cannot
+change; lines from there on are re-decided against the band index of the kept earlier lines, then
+by first-wins dedup among themselves. Each batch writes only the lines it decided, as one segment
+per batch id with its cut, so when data arrives in order a batch writes only its new lines; the
+state is the union of the segments, each up to the cuts of later batches. A replayed batch
+rewrites its own segment and a restarted stream resumes from the last committed one.
 
 **Incremental document dedup.** Archives arrive in batches in ascending order. Each batch's pages
 are checked against the band index stored with the kept-page table, then deduplicated among
@@ -16,7 +17,9 @@ merged afterwards, so a repeated batch is a no-op.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsift.functions.minhash import band_keys, minhash
@@ -36,8 +39,12 @@ def _fs(spark, path):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+CUT_SCHEMA = "file_name string, line_no bigint"
+
+
 def _versions(spark: SparkSession, state_dir: str) -> list[int]:
-    fs, p, _ = _fs(spark, state_dir)
+    """Committed batch ids: those whose cut (written last) has committed."""
+    fs, p, _ = _fs(spark, f"{state_dir}/cut")
     if not fs.exists(p):
         return []
     out = []
@@ -52,15 +59,44 @@ def _keyed(df: DataFrame) -> DataFrame:
     return df.withColumn("bands", band_keys(minhash("line")))
 
 
-def redecide(state: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """Merge new body lines (with bands) into the state and re-decide every line from the earliest
-    new one on."""
-    first_new = new_lines.agg(F.min(F.struct("file_name", "line_no")).alias("m")).withColumn("__k", F.lit(1))
-    marked = state.withColumn("__k", F.lit(1)).join(F.broadcast(first_new), "__k")
-    before = F.struct("file_name", "line_no") < F.col("m")
-    settled = marked.where(before).drop("m", "__k")
-    reopened = marked.where(~before).drop("m", "__k").drop("kept")
-    index = settled.where("kept").select(F.posexplode("bands").alias("band", "bucket")).distinct()
+def _key():
+    return F.struct("file_name", "line_no")
+
+
+def _before(cut) -> Column:
+    return _key() < F.struct(F.lit(cut[0]).alias("file_name"), F.lit(cut[1]).cast("bigint").alias("line_no"))
+
+
+def line_state(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
+    """Every line seen so far with its bands and current decision, from the committed segments
+    (of batches before ``before``, if given).
+
+    Batch ``v`` wrote only the lines it decided, which are those from its cut (its first new line)
+    on; so a segment's rows are current up to the earliest cut of any later batch. The cuts are one
+    row per batch.
+    """
+    versions = [v for v in _versions(spark, state_dir) if before is None or v < before]
+    if not versions:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    cuts = {}
+    for v in versions:
+        row = spark.read.schema(CUT_SCHEMA).parquet(f"{state_dir}/cut/v={v}").first()
+        cuts[v] = (row.file_name, row.line_no) if row is not None and row.file_name is not None else None
+    parts = []
+    for i, v in enumerate(versions):
+        seg = spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/v={v}")
+        later = [cuts[w] for w in versions[i + 1:] if cuts[w] is not None]
+        parts.append(seg.where(_before(min(later))) if later else seg)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def redecide(state: DataFrame, new_lines: DataFrame, first_new) -> DataFrame:
+    """Decide new body lines (with bands) and re-decide every known line from ``first_new`` (the
+    earliest new key) on; returns only those decided rows. Lines before ``first_new`` keep their
+    decisions and only contribute the band index of the kept ones."""
+    before = _before(first_new)
+    index = state.where(before & F.col("kept")).select(F.posexplode("bands").alias("band", "bucket")).distinct()
+    reopened = state.where(~before).drop("kept")
     pending = reopened.unionByName(new_lines.select("file_name", "line_no", "line", "bands"))
     pending = pending.dropDuplicates(["file_name", "line_no"])
     exploded = pending.select("file_name", "line_no", F.posexplode("bands").alias("band", "bucket"))
@@ -68,20 +104,24 @@ def redecide(state: DataFrame, new_lines: DataFrame) -> DataFrame:
     open_rows = pending.join(blocked, ["file_name", "line_no"], "left_anti")
     kept = first_wins_dedup(open_rows, ["file_name", "line_no"]).withColumn("kept", F.lit(True))
     decided = pending.join(kept, ["file_name", "line_no"], "left").withColumn("kept", F.coalesce("kept", F.lit(False)))
-    return settled.unionByName(decided.select("file_name", "line_no", "line", "bands", "kept"))
+    return decided.select("file_name", "line_no", "line", "bands", "kept")
 
 
 def _merge_batch(state_dir: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
+        # A segment holds only this batch's decided lines; its cut is written last and commits it.
+        # A replayed batch rewrites its own segment and cut and reads only earlier batches.
         spark = batch.sparkSession
-        lines = _keyed(body_lines(batch))
-        earlier = [v for v in _versions(spark, state_dir) if v < batch_id]
-        if earlier:
-            state = spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/v={earlier[-1]}")
+        lines = materialize(_keyed(body_lines(batch)))
+        state = line_state(spark, state_dir, before=batch_id)
+        first = lines.agg(F.min(_key()).alias("m")).first().m
+        if first is None:
+            decided, cut = spark.createDataFrame([], STATE_SCHEMA), (None, None)
         else:
-            state = spark.createDataFrame([], STATE_SCHEMA)
-        merged = redecide(state, materialize(lines)) if not lines.isEmpty() else state
-        merged.write.mode("overwrite").parquet(f"{state_dir}/v={batch_id}")
+            cut = (first.file_name, first.line_no)
+            decided = redecide(state, lines, cut)
+        decided.write.mode("overwrite").parquet(f"{state_dir}/v={batch_id}")
+        spark.createDataFrame([cut], CUT_SCHEMA).write.mode("overwrite").parquet(f"{state_dir}/cut/v={batch_id}")
 
     return merge
 
@@ -105,11 +145,7 @@ def run_streaming_line_dedup(spark: SparkSession, source: str, state_dir: str, c
 
 
 def kept_lines(spark: SparkSession, state_dir: str) -> DataFrame:
-    versions = _versions(spark, state_dir)
-    if not versions:
-        return spark.createDataFrame([], STAGE_SCHEMA)
-    state = spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/v={versions[-1]}")
-    return state.where("kept").select("file_name", "line_no", "line")
+    return line_state(spark, state_dir).where("kept").select("file_name", "line_no", "line")
 
 
 def streaming_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
