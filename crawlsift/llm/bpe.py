@@ -81,7 +81,7 @@ class PrefixCounter:
 
     def _apart(self, pair: tuple[bytes, bytes]) -> bool:
         left, right = pair
-        return self.merged(left + right) == ([left, right] if left else [right])
+        return pair not in self.ranks and self.merged(left + right) == ([left, right] if left else [right])
 
     def byte_prefixes(self, word: bytes) -> list[int]:
         """Token counts of ``word[:0]``, ``word[:1]``, ... for a word that is merged as a whole."""
