@@ -21,7 +21,7 @@ GAPS_AND_WORDS = regex.compile(r"(\s*)(\S*)")
 
 # The last tokens of so many prefixes of up to so many bytes are kept.
 MOST_ENDS = 500_000
-SHARED = 32
+SHARED = 10
 
 
 def independent_parts(text: str) -> list[str]:
@@ -89,19 +89,20 @@ class PrefixCounter:
         last, counts = [b""], [0]
         if len(ends) > MOST_ENDS:
             ends.clear()
+        # Words share their beginnings, so the first prefixes are mostly known from earlier words.
+        known = True
         for end in range(1, len(word) + 1):
-            # Words share their beginnings, so most prefixes are known from earlier words.
-            prefix = word[:end] if end <= SHARED else None
-            token = ends.get(prefix)
+            token = ends.get(word[:end]) if known else None
             if token is None:
+                known = False
                 for start in range(end - longest if end > longest else 0, end):
                     token = word[start:end]
                     if token in tokens and apart[last[start], token]:
                         break
-                if prefix:
-                    ends[prefix] = token
+                if end <= SHARED:
+                    ends[word[:end]] = token
             last.append(token)
-            counts.append(counts[end - len(token)] + 1)
+            counts.append(counts[-len(token)] + 1)
         return counts
 
     def word_prefixes(self, word: str) -> list[int]:
@@ -116,8 +117,13 @@ class PrefixCounter:
         """Token counts of every non-empty prefix of ``part``, each as a text of its own."""
         out: list[int] = []
         total, counted = 0, self.words
-        alone = part[:1] == " " and part.split() == [part[1:]]
-        for gap, words in [(" ", part[1:])] if alone else GAPS_AND_WORDS.findall(part):
+        if part[:1] == " " and part.split() == [part[1:]]:  # the usual case: no other white space
+            for word in PRETOKENS.findall(part):
+                counts = counted[word]
+                out += [total + c for c in counts] if total else counts
+                total += counts[-1]
+            return out
+        for gap, words in GAPS_AND_WORDS.findall(part):
             lead = ""
             if gap:
                 # A text that ends within white space has all of it as one word. If words follow, the

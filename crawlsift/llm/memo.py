@@ -9,7 +9,7 @@ class Memo(dict):
     """``memo[key]`` is ``compute(key)``, computed once. A full memo starts anew, so that its memory
     doesn't grow with the input."""
 
-    def __init__(self, compute: Callable, most: int = 250_000):
+    def __init__(self, compute: Callable, most: int = 500_000):
         super().__init__()
         self.compute, self.most = compute, most
 
