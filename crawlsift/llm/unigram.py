@@ -25,6 +25,8 @@ from crawlsift.llm.memo import Memo
 MARK = "▁"
 # An uncovered character scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
+# Words whose ids a task keeps.
+KNOWN_PARTS = 200_000
 
 
 class DoubleArrayTrie:
@@ -153,18 +155,24 @@ class UnigramModel:
 
 
 def encode_column(model: Broadcast, text: Column) -> Column:
-    """Token ids of each text; null counts as empty and gives none."""
+    """(token_ids, lossless): the ids of each text, and whether they decode to it. Null counts as empty
+    and gives no ids."""
 
     def batches(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        memo = Memo(model.value.encode_part)
+        unigram = model.value
+        memo = Memo(unigram.encode_part, KNOWN_PARTS)
         for batch in texts:
-            ends, ids = [0], []
-            for t in batch.to_pylist():
-                ids.append(np.fromiter(chain.from_iterable(map(memo.__getitem__, model.value.split(t or ""))), "int32"))
-                ends.append(ends[-1] + len(ids[-1]))
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*ids, np.empty(0, "int32")])))
+            ends, ids, lossless = [0], [np.empty(0, "int32")], []
+            for value in batch:
+                text = value.as_py() or ""
+                found = [i for part in unigram.split(text) for i in memo[part]]
+                lossless.append(unigram.decode(found) == text)
+                ids.append(np.array(found, "int32"))
+                ends.append(ends[-1] + len(found))
+            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
+            yield pa.StructArray.from_arrays([tokens, pa.array(lossless, pa.bool_())], ["token_ids", "lossless"])
 
-    return F.arrow_udf(batches, "array<int>")(text)
+    return F.arrow_udf(batches, "token_ids array<int>, lossless boolean")(text)
 
 
 def decode_column(model: Broadcast, ids: Column) -> Column:
@@ -172,15 +180,15 @@ def decode_column(model: Broadcast, ids: Column) -> Column:
 
     def batches(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in lists:
-            yield pa.array([None if x is None else model.value.decode(x) for x in batch.to_pylist()], pa.string())
+            # One row at a time: the ids of a whole batch as Python numbers would need much memory.
+            yield pa.array((model.value.decode(row.as_py()) if row.is_valid else None for row in batch), pa.string())
 
     return F.arrow_udf(batches, "string")(ids)
 
 
 def encode(docs: DataFrame, pieces: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids`` and ``lossless``, which tells whether decoding gives the text back."""
-    spark = docs.sparkSession
-    model = spark.sparkContext.broadcast(UnigramModel.from_table(pieces))
+    """``docs`` with ``token_ids`` and ``lossless``, which tells whether decoding gives the text back.
+    Columns of these names are replaced."""
+    model = docs.sparkSession.sparkContext.broadcast(UnigramModel.from_table(pieces))
     encoded = docs.withColumn("token_ids", encode_column(model, F.col(text)))
-    back = decode_column(model, F.col("token_ids"))
-    return encoded.withColumn("lossless", back == F.coalesce(F.col(text), F.lit("")))
+    return encoded.withColumns({"lossless": F.col("token_ids.lossless"), "token_ids": F.col("token_ids.token_ids")})

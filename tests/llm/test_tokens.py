@@ -131,9 +131,12 @@ def test_unigram_equals_sentencepiece(pieces):
         assert model.encode(text) == library.encode(text), repr(text)
 
 
-def test_unigram_round_trip(docs, pieces):
+def test_unigram_round_trip(spark, docs, pieces):
     encoded = unigram.encode(docs, pieces)
     rows = encoded.select("text", "token_ids", "lossless").collect()
+    model = spark.sparkContext.broadcast(unigram.UnigramModel.from_table(pieces))
+    back = encoded.select("text", unigram.decode_column(model, encoded.token_ids).alias("back")).collect()
+    assert all(r.back == (r.text or "") for r in back)
     assert all(r.lossless for r in rows) and all(r.token_ids == [] for r in rows if not r.text)
 
 
