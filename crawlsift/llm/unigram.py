@@ -40,8 +40,9 @@ class DoubleArrayTrie:
             for b in key:
                 at = at.setdefault(b, {})
             at[None] = value
-        self.base, self.parent, self.value = [0], [0], [-1]
-        waiting, free = deque([(0, tree)]), 1
+        # Slots below 257 stay empty but for the root, so that every free slot suits every byte.
+        self.base, self.parent, self.value = [0] * 257, [0] + [-1] * 256, [-1] * 257
+        waiting, free = deque([(0, tree)]), 257
         while waiting:
             node, children = waiting.popleft()
             self.value[node] = children.pop(None, -1)
@@ -50,7 +51,7 @@ class DoubleArrayTrie:
             while free < len(self.parent) and self.parent[free] >= 0:
                 free += 1
             base = free - min(children) - 1
-            while any(base + b + 1 < len(self.parent) and self.parent[base + b + 1] >= 0 for b in children) or base < 0:
+            while any(base + b + 1 < len(self.parent) and self.parent[base + b + 1] >= 0 for b in children):
                 base += 1
             grown = base + 258 - len(self.parent)
             for array, empty in ((self.base, 0), (self.parent, -1), (self.value, -1)):
