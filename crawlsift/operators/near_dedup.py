@@ -33,15 +33,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlsift.operators.ordered import dense_positions
 from crawlsift.session import materialize
 
-MAX_ROUNDS = 10_000
-# Bits of the position part of a compact order key; positions must lie in [0, 2^40).
-POS_BITS = 40
-# Largest file table that is broadcast when compact keys are joined back (about 100 bytes per file);
-# a larger one is joined with a shuffle.
-MAX_BROADCAST_FILES = 200_000
 # Seed offset for the second band hash, so the two 64-bit hashes of a band are independent.
 _SECOND_SEED = 1_000_003
 
@@ -71,59 +64,15 @@ class StructKeys:
         return df.select(*rest, *[F.col(col)[c].alias(prefix + c) for c in self.key_cols])
 
 
-def order_keys(items: DataFrame, key_cols: list[str], compact: bool):
-    """Compact 64-bit keys for (file, position) pairs when asked, else struct keys."""
-    return OrderKeys(items, key_cols) if compact and len(key_cols) == 2 else StructKeys(key_cols)
-
-
-class OrderKeys:
-    """Maps (file, position) keys to order-preserving 64-bit numbers and back.
-
-    Files are numbered by rank in a table of distinct files (one row per file, so bounded by the
-    number of files, not rows); that table is broadcast when it has at most ``MAX_BROADCAST_FILES``
-    rows and joined with a shuffle otherwise.
-    """
-
-    def __init__(self, items: DataFrame, key_cols: list[str]):
-        if len(key_cols) != 2:
-            raise ValueError("order keys are (file, position) pairs")
-        self.lead, self.pos = key_cols
-        leads = items.select(self.lead).distinct()
-        self.files = materialize(dense_positions(leads, [self.lead], "__file"))
-        self.small = self.files.count() <= MAX_BROADCAST_FILES
-
-    def _table(self) -> DataFrame:
-        return F.broadcast(self.files) if self.small else self.files
-
-    def encode(self, items: DataFrame) -> DataFrame:
-        """Replace the key columns with ``ord``; fails on a null file or a position out of range."""
-        pos = F.col(self.pos).cast("bigint")
-        bad = F.col(self.lead).isNull() | pos.isNull() | (pos < 0) | (pos >= F.lit(1 << POS_BITS))
-        checked = items.withColumn(
-            "__pos", F.when(bad, F.raise_error(F.lit(f"order key out of range in {self.lead}, {self.pos}"))).otherwise(pos)
-        )
-        joined = checked.join(self._table(), self.lead)
-        ord_ = F.shiftleft(F.col("__file"), POS_BITS) + F.col("__pos")
-        return joined.withColumn("ord", ord_).drop(self.lead, self.pos, "__file", "__pos")
-
-    def decode(self, df: DataFrame, col: str = "ord", prefix: str = "") -> DataFrame:
-        """Replace the order number ``col`` with the key columns (named with ``prefix``)."""
-        files = self.files.select(F.col(self.lead).alias(prefix + self.lead), F.col("__file").alias("__f"))
-        staged = df.withColumn("__f", F.shiftright(F.col(col), POS_BITS)).withColumn(
-            prefix + self.pos, F.col(col).bitwiseAND(F.lit((1 << POS_BITS) - 1))
-        )
-        joined = staged.join(F.broadcast(files) if self.small else files, "__f")
-        return joined.drop("__f", col)
-
-
 def first_wins_dedup(
-    items: DataFrame, key_cols: list[str], bands_col: str = "bands", max_rounds: int = MAX_ROUNDS, compact_keys: bool = False
+    items: DataFrame, key_cols: list[str], bands_col: str = "bands"
 ) -> DataFrame:
     """Key columns of the rows kept by first-wins band dedup in key order.
 
-    ``compact_keys`` numbers (file, position) keys as 64-bit integers for the index rounds.
+    Every round decides at least the first remaining row, so the rounds end. Bucket minima are
+    checkpointed before they are joined, so that adaptive execution can split a hot bucket.
     """
-    keys = order_keys(items, key_cols, compact_keys)
+    keys = StructKeys(key_cols)
     base = keys.encode(items.select(*key_cols, F.col(bands_col).alias("bands")))
     # Rows with identical band sets: only the first can be kept (128-bit hash of the whole set).
     reps = base.groupBy(
@@ -132,10 +81,8 @@ def first_wins_dedup(
     state = materialize(_explode(reps))
     kept_parts: list[DataFrame] = []
     bucket = ["h1", "h2"]
-    for _ in range(max_rounds):
-        if state.isEmpty():
-            break
-        shared = (
+    while not state.isEmpty():
+        shared = materialize(
             state.groupBy(*bucket)
             .agg(F.min("ord").alias("bmin"), F.count(F.lit(1)).alias("n"))
             .where(F.col("n") > 1)
@@ -148,8 +95,6 @@ def first_wins_dedup(
         killed = shared.join(kept_now.withColumnRenamed("ord", "bmin"), "bmin", "left_semi").select(*bucket)
         dropped = in_shared.join(killed, bucket, "left_semi").where(F.col("ord") != F.col("bmin")).select("ord")
         state = materialize(state.join(kept_now, "ord", "left_anti").join(dropped, "ord", "left_anti"))
-    else:
-        raise RuntimeError(f"first-wins dedup did not finish within {max_rounds} rounds")
     if not kept_parts:
         return items.select(*key_cols).limit(0)
     kept = reduce(DataFrame.unionAll, kept_parts)
@@ -157,7 +102,7 @@ def first_wins_dedup(
 
 
 def band_components(
-    items: DataFrame, key_cols: list[str], bands_col: str = "bands", max_rounds: int = MAX_ROUNDS, compact_keys: bool = False
+    items: DataFrame, key_cols: list[str], bands_col: str = "bands"
 ) -> DataFrame:
     """Connected components of rows linked by a shared band bucket.
 
@@ -168,15 +113,15 @@ def band_components(
     (pointer jumping: that row is in the same component), until nothing changes. Jumping makes
     the number of rounds grow with the logarithm of the longest chain, not its length.
     """
-    keys = order_keys(items, key_cols, compact_keys)
+    keys = StructKeys(key_cols)
     base = keys.encode(items.select(*key_cols, F.col(bands_col).alias("bands")))
     edges = _explode(base)
     bucket = ["h1", "h2"]
-    shared = edges.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).drop("n")
+    shared = materialize(edges.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).drop("n"))
     links = materialize(edges.join(shared, bucket, "left_semi"))
     labels = materialize(links.select("ord").distinct().withColumn("label", F.col("ord")))
-    for _ in range(max_rounds):
-        bucket_label = links.join(labels, "ord").groupBy(*bucket).agg(F.min("label").alias("blabel"))
+    while True:
+        bucket_label = materialize(links.join(labels, "ord").groupBy(*bucket).agg(F.min("label").alias("blabel")))
         proposed = links.join(bucket_label, bucket).groupBy("ord").agg(F.min("blabel").alias("cand"))
         hop = labels.join(proposed, "ord").select("ord", "label", F.least("label", "cand").alias("step"))
         jumped = hop.join(
@@ -186,8 +131,6 @@ def band_components(
         labels = updated.drop("changed")
         if updated.where(F.col("changed")).isEmpty():
             break
-    else:
-        raise RuntimeError(f"cluster labelling did not converge within {max_rounds} rounds")
     singles = base.select("ord").join(labels, "ord", "left_anti").withColumn("label", F.col("ord"))
     labels = labels.unionByName(singles)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))

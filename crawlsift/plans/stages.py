@@ -35,7 +35,7 @@ from crawlsift.sources.sinks import (
     write_text_files,
     write_token_jsonl,
 )
-from crawlsift.sources.stage_files import body_lines, classify_lines, documents, with_documents
+from crawlsift.sources.stage_files import body_lines, classify_lines, documents, text_lines, with_documents
 from crawlsift.sources.tables import keyword_list, read_table
 
 DOC_KEY = ["file_name", "doc_line"]
@@ -179,7 +179,7 @@ def line_dedup(stage_lines: DataFrame, boilerplate: list[str]) -> DataFrame:
     Low-value lines never enter the band index; the others go through corpus-wide first-wins dedup
     in (file_name, line_no) order.
     """
-    lines = body_lines(stage_lines).withColumn("drop_reason", low_value_reason("line", boilerplate))
+    lines = text_lines(stage_lines).withColumn("drop_reason", low_value_reason("line", boilerplate))
     candidates = lines.where(F.col("drop_reason").isNull())
     keyed = with_bands(candidates.select(*LINE_KEY, F.col("line").alias("text")))
     kept = first_wins_dedup(keyed, LINE_KEY).withColumn("__kept", F.lit(True))
@@ -218,10 +218,14 @@ def line_dedup_stage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per stage file: body lines, lines dropped by each reason, and lines kept by the line dedup."""
-    tagged = line_dedup(read_table(spark, folder, "stage_lines"), _boilerplate(spark, folder))
+    """Per stage file: body lines, lines dropped by each reason, and lines kept by the line dedup.
+
+    A file without body lines has a row of zeros.
+    """
+    stage = read_table(spark, folder, "stage_lines")
+    tagged = line_dedup(stage, _boilerplate(spark, folder))
     r = F.col("drop_reason")
-    return tagged.groupBy("file_name").agg(
+    counts = tagged.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(r == "few_words").alias("few_words"),
         F.count_if(r == "punctuation").alias("punctuation"),
@@ -229,6 +233,7 @@ def line_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(r == "duplicate").alias("duplicate"),
         F.count_if(r.isNull()).alias("kept"),
     )
+    return stage.select("file_name").distinct().join(counts, "file_name", "left").fillna(0)
 
 
 # ---------------------------------------------------------------- document dedup
@@ -281,7 +286,7 @@ def doc_dedup_stage(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalized_lines(stage_lines: DataFrame) -> DataFrame:
     """Body lines normalized to plain single-spaced ASCII; empty results are dropped."""
-    lines = body_lines(stage_lines).withColumn("line", normalize_line("line"))
+    lines = text_lines(stage_lines).withColumn("line", normalize_line("line"))
     return lines.where(F.col("line") != "")
 
 

@@ -104,11 +104,6 @@ def write_ordered_text(lines: DataFrame, out_dir: str, name: str, order_col: str
     return [name]
 
 
-# Largest per-split line-count table that is broadcast when line numbers are assigned; a larger
-# one (over 100 TB of files at the default split size) is joined with a shuffle.
-MAX_BROADCAST_SPLITS = 500_000
-
-
 def read_text_files(spark: SparkSession, out_dir: str, names: list[str]) -> DataFrame:
     """Read files written by ``write_text_files`` or ``write_ordered_text`` back as
     (file_name, line_no from 1, line).
@@ -137,8 +132,7 @@ def read_text_files(spark: SparkSession, out_dir: str, names: list[str]) -> Data
     splits = raw.groupBy("file_name", "path", "__split").agg(F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first"))
     earlier = Window.partitionBy("file_name").orderBy("path", "__split").rowsBetween(Window.unboundedPreceding, -1)
     splits = materialize(splits.select("path", "__split", "__first", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before")))
-    table = F.broadcast(splits) if splits.count() <= MAX_BROADCAST_SPLITS else splits
-    numbered = raw.join(table, ["path", "__split"])
+    numbered = raw.join(splits, ["path", "__split"])
     line_no = F.col("__before") + F.col("__row") - F.col("__first") + 1
     return numbered.select("file_name", line_no.cast("bigint").alias("line_no"), "line")
 

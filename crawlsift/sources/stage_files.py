@@ -38,6 +38,11 @@ def body_lines(stage_lines: DataFrame) -> DataFrame:
     )
 
 
+def text_lines(stage_lines: DataFrame) -> DataFrame:
+    """Body lines without those that start with a marker but go on after it, which are damaged framing."""
+    return body_lines(stage_lines).where(~F.col("line").startswith(MARKER))
+
+
 def with_documents(stage_lines: DataFrame) -> DataFrame:
     """Classify lines and add ``doc_line``: the line number of the last marker at or before each line,
     or 1 for lines before a file's first marker."""

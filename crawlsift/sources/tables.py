@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from crawlsift.functions.text import strip_ws
 
-# Configuration lists are small and fixed; a list longer than this is a data error, not config.
-MAX_LIST_ENTRIES = 100_000
-
 # Names of the configuration lists a curation run uses.
 PAGE_LISTS = ("url_includes", "url_excludes", "required_page_keywords", "exclude_page_keywords")
 
@@ -51,12 +48,10 @@ def keyword_entries(keyword_lists: DataFrame, list_name: str) -> DataFrame:
 def keyword_list(keyword_lists: DataFrame, list_name: str) -> list[str]:
     """A configuration list as a sorted list of distinct normalized entries.
 
-    Lists are configuration (bounded and small), so they are brought to the driver and compiled into
-    the plan as literals; a list above ``MAX_LIST_ENTRIES`` is refused.
+    Lists are configuration that people write, so they are brought to the driver and compiled into the
+    plan as literals.
     """
-    rows = keyword_entries(keyword_lists, list_name).select("keyword").distinct().limit(MAX_LIST_ENTRIES + 1).collect()
-    if len(rows) > MAX_LIST_ENTRIES:
-        raise ValueError(f"configuration list {list_name!r} has more than {MAX_LIST_ENTRIES} entries")
+    rows = keyword_entries(keyword_lists, list_name).select("keyword").distinct().collect()
     return sorted(r.keyword for r in rows)
 
 
@@ -66,11 +61,8 @@ def weighted_list(keyword_lists: DataFrame, list_name: str) -> dict[str, float]:
         keyword_entries(keyword_lists, list_name)
         .groupBy("keyword")
         .agg(F.max("weight").alias("weight"))
-        .limit(MAX_LIST_ENTRIES + 1)
         .collect()
     )
-    if len(rows) > MAX_LIST_ENTRIES:
-        raise ValueError(f"configuration list {list_name!r} has more than {MAX_LIST_ENTRIES} entries")
     return {r.keyword: (r.weight if r.weight is not None else 1.0) for r in rows}
 
 

@@ -6,27 +6,27 @@ system may deliver a record more than once; copies share ``record_id`` and are i
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crawlsift.functions.text import strip_ws
 from crawlsift.functions.urls import url_host
 
-REPLACEMENT_CHAR = "\ufffd"
+
+@F.arrow_udf(T.StringType())
+def _decode_repaired(payloads: pa.Array) -> pa.Array:
+    return pa.array((p if p is None else p.decode("utf-8", "ignore") for p in payloads.to_pylist()), pa.string())
 
 
 def decode_utf8(payload) -> Column:
     """Decode UTF-8 bytes, dropping every byte that is not part of a well-formed sequence.
 
-    Valid payloads are cast directly. Invalid ones are repaired on the JVM (each maximal ill-formed
-    subsequence becomes U+FFFD, as in Python's ``errors="replace"``) and the replacement characters
-    are then removed. A payload that is invalid *and* already holds an encoded U+FFFD loses that
-    character as well.
+    Valid payloads are cast directly; only invalid ones go through Python.
     """
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.when(F.is_valid_utf8(p), p.cast("string")).otherwise(
-        F.replace(F.make_valid_utf8(p), F.lit(REPLACEMENT_CHAR), F.lit(""))
-    )
+    return F.when(F.is_valid_utf8(p), p.cast("string")).otherwise(_decode_repaired(F.when(~F.is_valid_utf8(p), p)))
 
 
 def distinct_records(wet: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import unicodedata
 import pyarrow.parquet as pq
 
 P = 2147483647
-URL_RE = re.compile(r"(https?://\S+|www\.\S+)", re.IGNORECASE)
+URL_RE = re.compile(r"(?:https?://|www\.)\S+", re.IGNORECASE)
 CODE_RE = re.compile(r"`[^`]+`|```[\s\S]+?```")
 TAG_RE = re.compile(r"<[^>]+>")
 NON_ASCII_RE = re.compile(r"[^\x20-\x7E]+")
@@ -76,18 +76,17 @@ def body_lines(folder):
     return sorted(out)
 
 
+# Line separators, curly quotes and dashes with their plain forms.
+PLAIN = str.maketrans("\u2028\u2029\u201c\u201d\u2018\u2019\u2013\u2014", "  \"\"''--")
+
+
 def clean_unicode(text):
-    text = text.replace("\u2028", " ").replace("\u2029", " ")
-    text = text.replace("\u201c", '"').replace("\u201d", '"').replace("\u2018", "'").replace("\u2019", "'")
-    text = text.replace("\u2013", "-").replace("\u2014", "-")
-    return unicodedata.normalize("NFKC", text)
+    return unicodedata.normalize("NFKC", text.translate(PLAIN))
 
 
 def scrub(text):
-    text = URL_RE.sub("", text)
-    text = CODE_RE.sub("", text)
-    text = TAG_RE.sub("", text)
-    text = NON_ASCII_RE.sub("", text)
+    for unwanted in (URL_RE, CODE_RE, TAG_RE, NON_ASCII_RE):
+        text = "".join(unwanted.split(text))
     return " ".join(text.split())
 
 
@@ -109,14 +108,9 @@ def keywords(folder, list_name):
 
 
 def low_value(line, boilerplate):
-    words = line.split()
-    if len(words) < 5:
-        return "few_words"
-    if sum(c in PUNCT for c in line) / len(words) > 0.5:
-        return "punctuation"
-    if any(p in line.lower() for p in boilerplate):
-        return "boilerplate"
-    return None
+    n_words, n_marks, lowered = len(line.split()), sum(map(PUNCT.__contains__, line)), line.lower()
+    failed = {"few_words": n_words < 5, "punctuation": 2 * n_marks > n_words, "boilerplate": any(map(lowered.__contains__, boilerplate))}
+    return next((reason for reason, bad in failed.items() if bad), None)
 
 
 def documents(folder, sep=" "):

@@ -103,28 +103,6 @@ def test_result_does_not_depend_on_partitioning(spark, sf001, partitions):
     assert got == expected
 
 
-def test_compact_keys_give_the_same_result(spark, sf001):
-    from crawlsift.plans.dedup import LINE_KEY, PAGE_KEY, _pages, with_bands
-    from crawlsift.sources.stage_files import body_lines
-    from crawlsift.sources.tables import read_table
-
-    pages = with_bands(_pages(spark, sf001).select(*PAGE_KEY, "text"))
-    lines = with_bands(body_lines(read_table(spark, sf001, "stage_lines")).select(*LINE_KEY, F.col("line").alias("text")))
-    for df, key in [(pages, PAGE_KEY), (lines, LINE_KEY)]:
-        plain = first_wins_dedup(df, key)
-        compact = first_wins_dedup(df, key, compact_keys=True)
-        assert plain.count() == compact.count() == plain.join(compact, key).count()
-    plain = band_components(pages, PAGE_KEY).collect()
-    compact = band_components(pages, PAGE_KEY, compact_keys=True).collect()
-    assert sorted(map(tuple, plain)) == sorted(map(tuple, compact))
-
-
-def test_compact_keys_reject_positions_out_of_range(spark):
-    df = spark.createDataFrame([("f", -1, [[1]]), ("f", 2, [[1]])], "file string, pos bigint, bands array<array<int>>")
-    with pytest.raises(Exception, match="out of range"):
-        first_wins_dedup(df, ["file", "pos"], compact_keys=True).collect()
-
-
 def test_clusters_equal_union_find_on_pages(spark, sf001):
     items = [((p[0], p[1]), p[3]) for p in brute.pages(sf001)]
     want = brute.components(items)

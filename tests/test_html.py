@@ -61,3 +61,11 @@ def test_main_content_gives_one_row_per_page_without_markup(spark, sf001):
     assert out.count() == pages.count()
     assert out.where(out.text.rlike("<[A-Za-z/!][^>]*>")).count() == 0
     assert out.where(out.n_paragraphs > 0).count() > 0
+
+
+def test_all_character_references_are_decoded(spark):
+    from crawlsift.operators.html import html_blocks
+
+    page = "<p>caf&eacute; it&rsquo;s&nbsp;&#8217;&#x41; <a href='x'>&amp;lt; b</a></p>"
+    row = html_blocks(spark.createDataFrame([(1, page)], "page_id int, html string")).first()
+    assert (row.text, row.link_chars) == ("café it’s ’A &lt; b", 6)

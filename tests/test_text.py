@@ -67,3 +67,12 @@ def test_min_length_counts_code_points(spark):
     df = spark.createDataFrame([("abcde",), ("abcd",), ("ééééé",)], "line string")
     kept = [r.line for r in df.where(F.char_length("line") >= 5).collect()]
     assert kept == ["abcde", "ééééé"]
+
+
+def test_decoding_keeps_real_replacement_characters(spark):
+    # Made-up payloads: valid, damaged, and damaged with a real U+FFFD in it.
+    from crawlsift.sources.wet import decode_utf8
+
+    payloads = [b"plain", "é�".encode(), b"a\xef\xbf\xbdb\xff", b"\xe2\x82", b"", None]
+    df = spark.createDataFrame([(p,) for p in payloads], "p binary").select(decode_utf8("p").alias("t"))
+    assert [r.t for r in df.collect()] == [p if p is None else p.decode("utf-8", "ignore") for p in payloads]
