@@ -20,13 +20,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlsift.llm.memo import Memo
-
 MARK = "▁"
 # An uncovered character scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 # Words whose ids a task keeps.
-KNOWN_PARTS = 200_000
+KNOWN_WORDS = 400_000
+# Characters of texts that are encoded together, and number and length of words searched side by side.
+TOGETHER = 1 << 19
+WORDS_AT_ONCE = 4000
+LONG_WORD = 50
 
 
 class DoubleArrayTrie:
@@ -71,24 +73,33 @@ class UnigramModel:
     def __init__(self, pieces: list[tuple[int, str, float]], specials: tuple[int, ...] = (0, 1, 2)):
         self.scores: dict[int, float] = {}
         self.byte_ids: dict[int, int] = {}
-        self.spelled: dict[int, bytes] = {}
+        spelled: dict[int, bytes] = {}
         entries: dict[bytes, int] = {}
         for token, piece, score in pieces:
             if token in specials:
-                self.spelled[token] = b""
+                spelled[token] = b""
             elif len(piece) == 6 and piece.startswith("<0x") and piece.endswith(">"):
                 self.byte_ids[int(piece[3:5], 16)] = token
-                self.spelled[token] = bytes([int(piece[3:5], 16)])
+                spelled[token] = bytes([int(piece[3:5], 16)])
             elif piece:
                 entries[piece.encode()] = token
                 self.scores[token] = score
-                self.spelled[token] = piece.replace(MARK, " ").encode()
+                spelled[token] = piece.replace(MARK, " ").encode()
         if len(self.byte_ids) < 256:
             raise ValueError("the vocabulary lacks byte pieces, so some texts can't be encoded")
         self.unknown = min(self.scores.values(), default=0.0) - UNKNOWN_PENALTY
         # Without a marker inside a piece, no piece reaches over a space, and words stand alone.
         self.by_word = not any(MARK.encode() in piece[1:] for piece in entries)
         self.trie = DoubleArrayTrie(entries)
+        self.longest = max(map(len, entries), default=1)
+        # The same as arrays, to search many words at once and to spell many ids at once.
+        self.nodes = [np.array(a, "int64") for a in (self.trie.base, self.trie.parent, self.trie.value)]
+        by_id = [spelled.get(token, b"") for token in range(max(spelled) + 1)]
+        self.letters = np.frombuffer(b"".join(by_id), "uint8")
+        self.widths = np.array([len(b) for b in by_id])
+        self.places = np.cumsum(self.widths) - self.widths
+        self.score_of = np.array([self.scores.get(token, 0.0) for token in range(len(by_id))])
+        self.id_of_byte = np.array([self.byte_ids[b] for b in range(256)])
 
     @classmethod
     def from_table(cls, pieces: DataFrame) -> "UnigramModel":
@@ -129,6 +140,58 @@ class UnigramModel:
             at = came[at]
         return tuple(chain.from_iterable(reversed(path)))
 
+    def best_paths(self, words: list[str]) -> list[bytes]:
+        """``best_path`` of each word, as the bytes of 32-bit integers, searched side by side.
+
+        The words stand one after another with a byte between them that no piece holds. All pieces
+        that match anywhere are found first; then all words move on by one byte at a time.
+        """
+        spelled = [word.replace(" ", MARK).encode() for word in words]
+        text = np.frombuffer(b"\xff" + b"\xff".join(spelled) + b"\xff", "uint8")
+        sizes = np.array([len(b) for b in spelled], "int64")
+        starts = np.cumsum(sizes + 1) - sizes
+        # For every place and length, the score and id of the piece that ends before the place.
+        score = np.full((self.longest + 4, len(text)), -np.inf)
+        token = np.full((self.longest + 4, len(text)), -1, "int32")
+        base, parent, value = self.nodes
+        lead = np.flatnonzero((text < 0x80) | ((text >= 0xC0) & (text < 0xFF)))
+        width = 1 + (text[lead] >= 0xC0).astype("int64") + (text[lead] >= 0xE0) + (text[lead] >= 0xF0)
+        score[width, lead + width] = self.unknown
+        at, node = lead, np.zeros(len(lead), "int64")
+        for length in range(1, self.longest + 1):
+            child = base[node] + text[at + length - 1] + 1
+            there = parent[child] == node
+            at, node = at[there], child[there]
+            found = value[node]
+            ends = at[found >= 0] + length
+            found = found[found >= 0]
+            score[length, ends], token[length, ends] = self.score_of[found], found
+        best, came = np.full(len(text), -np.inf), np.zeros(len(text), "int64")
+        best[starts] = 0.0
+        order = np.argsort(-sizes, kind="stable")
+        from_longest = np.arange(len(score) - 1, 0, -1)[:, None]
+        for step in range(1, int(sizes.max(initial=0)) + 1):
+            ends = starts[order[: np.searchsorted(-sizes[order], -step, side="right")]] + step
+            lengths = from_longest[-step:]
+            totals = best[ends - lengths] + score[lengths, ends]
+            pick = totals.argmax(axis=0)
+            best[ends], came[ends] = totals[pick, np.arange(len(ends))], lengths[pick, 0]
+        ids = np.full(len(text) + 1, -1, "int32")
+        ends, first = starts + sizes, starts
+        while len(ends):
+            on_way = ends > first
+            ends, first = ends[on_way], first[on_way]
+            length = came[ends]
+            ids[ends] = token[length, ends]
+            unknown = ids[ends] < 0
+            for back in range(4):
+                letters = ends[unknown & (length > back)] - back
+                ids[letters] = self.id_of_byte[text[letters - 1]]
+            ends = ends - length
+        chosen = np.concatenate([[0], np.cumsum(ids >= 0)])
+        kept = ids[ids >= 0]
+        return [kept[a:b].tobytes() for a, b in zip(chosen[starts].tolist(), chosen[starts + sizes + 1].tolist())]
+
     def split(self, text: str) -> list[str]:
         """Parts that can be encoded one by one: words with the space before them."""
         if not text:
@@ -151,8 +214,55 @@ class UnigramModel:
     def encode(self, text: str) -> list[int]:
         return list(chain.from_iterable(map(self.encode_part, self.split(text))))
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.spelled.__getitem__, ids))[1:].decode("utf-8", "replace")
+    def spell(self, ids: np.ndarray) -> bytes:
+        """The bytes that ``ids`` stand for, with spaces for markers."""
+        widths = self.widths[ids]
+        ends = np.cumsum(widths)
+        return self.letters[np.repeat(self.places[ids] - ends + widths, widths) + np.arange(widths.sum())].tobytes()
+
+    def decode(self, ids: list[int] | np.ndarray) -> str:
+        return self.spell(np.asarray(ids, "int64"))[1:].decode("utf-8", "replace")
+
+
+class TextEncoder:
+    """Encodes whole texts; words that recur are searched once.
+
+    Ids are kept as the bytes of 32-bit integers, so that long texts never become lists of numbers.
+    """
+
+    def __init__(self, model: UnigramModel):
+        self.model = model
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        cut = [self.model.split(text) for text in texts]
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        new = set().union(*cut).difference(self.known)
+        # Long words, and a marker that a text itself holds, are encoded one by one and not kept.
+        alone = {part: self._ids(part) for part in new if len(part) > LONG_WORD or part == MARK}
+        words = sorted(new.difference(alone), key=len)
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            some = words[at : at + WORDS_AT_ONCE]
+            self.known.update(zip(some, self.model.best_paths(some)))
+        if not alone:
+            return [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
+        return [b"".join(alone[part] if part in alone else self.known[part] for part in parts) for parts in cut]
+
+    def _ids(self, part: str) -> bytes:
+        return np.array(self.model.encode_part(part), "int32").tobytes()
+
+
+def _groups(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in lists of bounded length, null as empty."""
+    group, held = [], 0
+    for value in texts:
+        group.append(value.as_py() or "")
+        held += len(group[-1])
+        if held >= TOGETHER:
+            yield group
+            group, held = [], 0
+    yield group
 
 
 def encode_column(model: Broadcast, text: Column) -> Column:
@@ -161,17 +271,16 @@ def encode_column(model: Broadcast, text: Column) -> Column:
 
     def batches(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         unigram = model.value
-        memo = Memo(unigram.encode_part, KNOWN_PARTS)
+        encoder = TextEncoder(unigram)
         for batch in texts:
-            ends, ids, lossless = [0], [np.empty(0, "int32")], []
-            for value in batch:
-                text = value.as_py() or ""
-                found = [i for part in unigram.split(text) for i in memo[part]]
-                lossless.append(unigram.decode(found) == text)
-                ids.append(np.array(found, "int32"))
-                ends.append(ends[-1] + len(found))
-            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
-            yield pa.StructArray.from_arrays([tokens, pa.array(lossless, pa.bool_())], ["token_ids", "lossless"])
+            ids, same = [], []
+            for group in _groups(batch):
+                for text, found in zip(group, encoder.encode(group)):
+                    ids.append(found)
+                    same.append(unigram.spell(np.frombuffer(found, "int32"))[1:] == text.encode())
+            ends = pa.array(np.cumsum([0, *(len(i) // 4 for i in ids)]), pa.int32())
+            tokens = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), "int32")))
+            yield pa.StructArray.from_arrays([tokens, pa.array(same, pa.bool_())], ["token_ids", "lossless"])
 
     return F.arrow_udf(batches, "token_ids array<int>, lossless boolean")(text)
 
@@ -181,8 +290,7 @@ def decode_column(model: Broadcast, ids: Column) -> Column:
 
     def batches(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in lists:
-            # One row at a time: the ids of a whole batch as Python numbers would need much memory.
-            yield pa.array((model.value.decode(row.as_py()) if row.is_valid else None for row in batch), pa.string())
+            yield pa.array((model.value.decode(row.values.to_numpy()) if row.is_valid else None for row in batch), pa.string())
 
     return F.arrow_udf(batches, "string")(ids)
 

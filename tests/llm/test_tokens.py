@@ -140,6 +140,17 @@ def test_unigram_round_trip(spark, docs, pieces):
     assert all(r.lossless for r in rows) and all(r.token_ids == [] for r in rows if not r.text)
 
 
+def test_words_searched_side_by_side_equal_single_searches(pieces):
+    model = unigram.UnigramModel.from_table(pieces)
+    words = ["", " ", " a", " word", "word", " é漢😀x", " \x00\x01", " ÿþ", " " + "xyz" * 40, *(f" t{i}he{i * 7919}" for i in range(300))]
+    found = [np.frombuffer(ids, "int32").tolist() for ids in model.best_paths(words)]
+    assert found == [list(model.best_path(word)) for word in words]
+    texts = ["", " ", "a ▁ b  c", "long" * 100 + " word word", " ".join(words)]
+    encoder = unigram.TextEncoder(model)
+    for _ in range(2):
+        assert [np.frombuffer(ids, "int32").tolist() for ids in encoder.encode(texts)] == [model.encode(t) for t in texts]
+
+
 def test_unigram_with_markers_inside_pieces():
     rows = [(i, f"<0x{i:02X}>", 0.0) for i in range(256)] + [(256, "a▁b", -1.0), (257, "a", -2.0), (258, "▁", -2.0), (259, "▁▁", -2.5)]
     model = unigram.UnigramModel(rows, specials=())
