@@ -18,8 +18,9 @@ from crawlsift.operators.pages import (
     url_excluded,
     url_included,
 )
+from crawlsift.session import new_work_dir
 from crawlsift.sources.tables import PageSelection, keyword_list, read_table
-from crawlsift.sources.wet import decoded_records, distinct_records, hosted_conversions, quarantine_reasons, valid_pages
+from crawlsift.sources.wet import decoded_records, distinct_records, hosted_conversions, page_copies, quarantine_reasons, valid_pages
 
 
 def _wet(spark, folder):
@@ -53,9 +54,9 @@ def url_match_form(spark: SparkSession, folder: str) -> DataFrame:
 
 def _url_filter(spark, folder, list_name, include: bool) -> DataFrame:
     keywords = keyword_list(_lists(spark, folder), list_name)
-    pages = valid_pages(_wet(spark, folder))
+    pages = page_copies(_wet(spark, folder))
     test = url_included("url", keywords) if include else ~url_excluded("url", keywords)
-    return pages.where(test).select("record_id", "shard", "doc_pos", "url")
+    return pages.where(test).select("record_id", "shard", "doc_pos", "url").dropDuplicates(["record_id"])
 
 
 def url_include(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,14 +71,14 @@ def url_exclude(spark: SparkSession, folder: str) -> DataFrame:
 
 def _text_filter(spark, folder, list_name, mode) -> DataFrame:
     keywords = keyword_list(_lists(spark, folder), list_name)
-    pages = valid_pages(_wet(spark, folder))
+    pages = page_copies(_wet(spark, folder))
     if mode == "all":
         test = has_all_keywords("text", keywords)
     elif mode == "any":
         test = has_any_keyword("text", keywords)
     else:
         test = ~has_any_keyword("text", keywords)
-    return pages.where(test).select("record_id", "shard", "doc_pos", "url")
+    return pages.where(test).select("record_id", "shard", "doc_pos", "url").dropDuplicates(["record_id"])
 
 
 def require_all_keywords(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,19 +99,19 @@ def exclude_keywords(spark: SparkSession, folder: str) -> DataFrame:
 def domain_allowlist(spark: SparkSession, folder: str) -> DataFrame:
     """Pages whose host is an allowed domain or a subdomain of one."""
     domains = keyword_list(_lists(spark, folder), "domain_allowlist")
-    pages = valid_pages(_wet(spark, folder)).withColumn("host", url_host("url"))
+    pages = page_copies(_wet(spark, folder)).withColumn("host", url_host("url"))
     return pages.where(F.col("host").isNotNull() & host_in_domains("host", domains)).select(
         "record_id", "shard", "doc_pos", "url", "host"
-    )
+    ).dropDuplicates(["record_id"])
 
 
 def host_page_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Candidate and kept pages per host, and each host's share of all candidates with a host."""
     sel = PageSelection.from_table(_lists(spark, folder))
-    pages = valid_pages(_wet(spark, folder)).withColumn("host", url_host("url")).where(F.col("host").isNotNull())
-    kept = selection_verdict(sel).isNull()
+    pages = page_copies(_wet(spark, folder)).withColumn("host", url_host("url")).where(F.col("host").isNotNull())
+    pages = pages.select("record_id", "host", selection_verdict(sel).isNull().alias("kept")).dropDuplicates(["record_id"])
     per_host = pages.groupBy("host").agg(
-        F.count(F.lit(1)).alias("pages"), F.count_if(kept).alias("kept")
+        F.count(F.lit(1)).alias("pages"), F.count_if("kept").alias("kept")
     )
     return with_share(per_host, "pages", "share").select("host", "pages", "kept", "share")
 
@@ -128,8 +129,11 @@ def approx_distinct_hosts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Conversion records that cannot become pages, with every reason they meet."""
-    return quarantine_reasons(_wet(spark, folder))
+    """Write the conversion records that cannot become pages, with every reason they meet, to a
+    quarantine table of their own, and return it."""
+    path = f"{new_work_dir(spark, 'records')}/quarantine"
+    quarantine_reasons(_wet(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def late_record_report(spark: SparkSession, folder: str) -> DataFrame:

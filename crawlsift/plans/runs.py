@@ -7,57 +7,61 @@ create is ever removed.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsift.functions.text import normalize_line
-from crawlsift.operators.ordered import dense_positions
-from crawlsift.operators.tokenizer import Vocabulary, tokens
-from crawlsift.plans.ingest import archive_counts, extracted_name, page_file_lines, selected_pages
+from crawlsift.operators.tokenizer import Vocabulary
+from crawlsift.plans.ingest import archive_counts, run_ingest
 from crawlsift.plans.models import train_language_model, train_toxicity_model
-from crawlsift.plans.stages import corpus_documents, detoxify, doc_dedup, filter_lines, line_dedup, write_page_lines
-from crawlsift.session import materialize, new_work_dir
-from crawlsift.sources.sinks import (
-    framed_lines,
-    read_text_files,
-    write_metrics,
-    write_ordered_text,
-    write_text_files,
-    write_token_jsonl,
+from crawlsift.plans.stages import (
+    NORMALIZED_FILE,
+    corpus_documents,
+    corpus_file_lines,
+    deduped_name,
+    detoxify,
+    doc_dedup,
+    file_counts,
+    filter_lines,
+    first_documents,
+    line_dedup,
+    page_stage_documents,
+    surviving_lines,
+    tokenized_documents,
 )
-from crawlsift.sources.stage_files import body_lines, documents, with_documents
+from crawlsift.session import materialize, new_work_dir
+from crawlsift.sources.sinks import read_text_files, write_framed_files, write_metrics, write_text_files, write_token_jsonl
+from crawlsift.sources.stage_files import MARKER, body_lines, classify_lines, documents
 from crawlsift.sources.tables import PageSelection, keyword_list, read_table
 
 METRICS_SCHEMA = "run_id string, stage string, shard string, unit string, total bigint, kept bigint, removed bigint"
 
 
 def _metric_rows(df: DataFrame, run_id: str, stage: str, unit: str, shard_col: str | None = None) -> DataFrame:
+    """Metrics from rows of ``total`` and ``kept``."""
     shard = F.col(shard_col) if shard_col else F.lit(None).cast("string")
+    total, kept = F.col("total").cast("bigint"), F.col("kept").cast("bigint")
+    removed = F.col("removed").cast("bigint") if "removed" in df.columns else total - kept
     return df.select(
         F.lit(run_id).alias("run_id"), F.lit(stage).alias("stage"), shard.alias("shard"), F.lit(unit).alias("unit"),
-        F.col("total").cast("bigint"), F.col("kept").cast("bigint"), F.col("removed").cast("bigint"),
+        total.alias("total"), kept.alias("kept"), removed.alias("removed"),
     )
 
 
+def _totals(rows: DataFrame, kept: Column, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("total"), F.count_if(kept).alias("kept"))
+
+
 def corpus_stage_metrics(stage_lines: DataFrame, boilerplate: list[str], run_id: str) -> DataFrame:
     """Metrics of the deterministic corpus stages over framed stage files."""
-    tagged = line_dedup(stage_lines, boilerplate)
-    line_rows = tagged.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("total"), F.count_if(F.col("drop_reason").isNull()).alias("kept")
-    ).withColumn("removed", F.col("total") - F.col("kept"))
-    docs = corpus_documents(stage_lines)
-    doc_rows = docs.agg(F.count(F.lit(1)).alias("total")).withColumn("__k", F.lit(1)).join(
-        F.broadcast(doc_dedup(stage_lines).agg(F.count(F.lit(1)).alias("kept")).withColumn("__k", F.lit(1))), "__k"
-    ).withColumn("removed", F.col("total") - F.col("kept"))
-    norm = body_lines(stage_lines).select(normalize_line("line").alias("n"))
-    norm_rows = norm.agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("n") != "").alias("kept")).withColumn(
-        "removed", F.col("total") - F.col("kept")
-    )
-    framed = documents(stage_lines)
-    tok_rows = framed.agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("n_lines") > 0).alias("kept")).withColumn(
-        "removed", F.col("total") - F.col("kept")
-    )
+    line_rows = file_counts(line_dedup(stage_lines, boilerplate), stage_lines)
+    docs = corpus_documents(stage_lines).select("file_name", "doc_line")
+    unique = doc_dedup(stage_lines).select("file_name", "doc_line", F.lit(True).alias("unique"))
+    doc_rows = _totals(docs.join(unique, ["file_name", "doc_line"], "left"), F.col("unique"))
+    norm_rows = _totals(body_lines(stage_lines).select(normalize_line("line").alias("n")), F.col("n") != "")
+    tok_rows = _totals(documents(stage_lines), F.col("n_lines") > 0)
     return (
         _metric_rows(line_rows, run_id, "line_dedup", "line", "file_name")
         .unionByName(_metric_rows(doc_rows, run_id, "doc_dedup", "document"))
@@ -121,10 +125,11 @@ def resume_ingest(spark: SparkSession, wet: DataFrame, manifest: DataFrame, sel:
     """Process archives of the manifest that have no commit marker yet (at most ``max_archives``).
 
     The archives of this call are landed first under ``_plan/<attempt>``, so every later step sees
-    the same batch. Each call writes a new attempt folder for the page table, the framed page files
-    and the counts; only after all three are written does it commit the batch's archives as
+    the same batch. Each call writes its page table, framed page files and counts to
+    a new folder ``attempt=<attempt>``; only after all are written does it commit the batch's archives as
     finished. An archive that was half-written by an interrupted call has no marker, so it is
-    processed again in a new attempt and its partial output is never read. Returns the number of
+    processed again in a new attempt and its partial output is never read. The records are read once
+    for each call, so a call should take as many archives as may be lost at once. Returns the number of
     archives processed.
     """
     done = finished_archives(spark, out_dir)
@@ -138,39 +143,33 @@ def resume_ingest(spark: SparkSession, wet: DataFrame, manifest: DataFrame, sel:
     if not n:
         return 0
     batch_manifest = manifest.join(batch, "shard", "left_semi")
-    pages = selected_pages(wet, batch_manifest, sel)
-    pages.write.mode("errorifexists").partitionBy("shard").parquet(f"{out_dir}/pages/attempt={attempt}")
-    written = spark.read.schema("doc_pos bigint, url string, text string, shard string").parquet(f"{out_dir}/pages/attempt={attempt}")
-    write_text_files(page_file_lines(written), f"{out_dir}/extracted/attempt={attempt}")
-    archive_counts(wet, batch_manifest, sel).write.mode("errorifexists").parquet(f"{out_dir}/counts/attempt={attempt}")
+    run_ingest(wet, batch_manifest, sel, f"{out_dir}/attempt={attempt}")
     batch.select("shard", F.lit(attempt).alias("attempt")).write.mode("errorifexists").json(f"{out_dir}/_done/{attempt}")
     return n
 
 
+def _committed(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
+    """``table`` of all attempts that committed; each holds just the archives that it finished."""
+    attempts = [r.attempt for r in finished_archives(spark, out_dir).select("attempt").distinct().collect()]
+    if not attempts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{out_dir}/attempt={a}/{table}" for a in attempts])
+
+
 def committed_pages(spark: SparkSession, out_dir: str) -> DataFrame:
     """Pages of finished archives only, each from its committing attempt."""
-    done = finished_archives(spark, out_dir)
-    schema = "shard string, doc_pos bigint, url string, text string, attempt string"
-    fs, p, _ = _fs(spark, f"{out_dir}/pages")
-    if not fs.exists(p):
-        return spark.createDataFrame([], schema).drop("attempt")
-    pages = spark.read.schema("doc_pos bigint, url string, text string, attempt string, shard string").option(
-        "basePath", f"{out_dir}/pages"
-    ).parquet(f"{out_dir}/pages")
-    return pages.join(done, ["shard", "attempt"], "left_semi").select("shard", "doc_pos", "url", "text")
+    return _committed(spark, out_dir, "pages", "shard string, doc_pos bigint, url string, text string")
 
 
 def committed_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    done = finished_archives(spark, out_dir)
-    counts = spark.read.schema(
-        "shard string, total bigint, kept bigint, skipped bigint, filtered bigint, attempt string"
-    ).option("basePath", f"{out_dir}/counts").parquet(f"{out_dir}/counts")
-    return counts.join(done, ["shard", "attempt"], "left_semi").drop("attempt")
+    return _committed(spark, out_dir, "ingest_counts", "shard string, total bigint, kept bigint, skipped bigint, filtered bigint")
 
 
-def ingest_resume(spark: SparkSession, folder: str, archives_per_call: int = 1) -> DataFrame:
-    """Run the ingest as a sequence of resumable calls (a few archives each) until every listed
-    archive is finished, and return the committed pages."""
+def ingest_resume(spark: SparkSession, folder: str, archives_per_call: int | None = None) -> DataFrame:
+    """Run the resumable ingest until every listed archive is finished, and return the committed pages.
+
+    By default one call takes all archives that aren't finished, so the records are read once.
+    """
     wet = read_table(spark, folder, "wet_records")
     manifest = read_table(spark, folder, "crawl_manifest")
     sel = PageSelection.from_table(read_table(spark, folder, "keyword_lists"))
@@ -194,57 +193,50 @@ def corpus_build_run(spark: SparkSession, folder: str, run_id: str = "build-1")
     boilerplate = keyword_list(lists, "boilerplate_phrases")
     cutoff = keyword_list(lists, "section_cutoff_phrases")
 
-    selected_pages(wet, manifest, sel).write.parquet(f"{out}/pages")
-    pages = spark.read.parquet(f"{out}/pages")
-    counts = archive_counts(wet, manifest, sel)
-    write_text_files(page_file_lines(pages), f"{out}/files")
+    pages = run_ingest(wet, manifest, sel, f"{out}/ingest")
+    metrics = [ingest_metrics(spark.read.parquet(f"{out}/ingest/ingest_counts"), run_id)]
+    is_kept = F.col("drop_reason").isNull()
 
     filtered = materialize(filter_lines(pages, cutoff, boilerplate, train_language_model(spark, folder)))
-    english = filtered.where(F.col("drop_reason").isNull()).select("shard", "doc_pos", "line_no", "line")
-    write_page_lines(english, pages, f"{out}/files", "filtered/", "_filtered.txt")
-    toxic = materialize(detoxify(english, train_toxicity_model(spark, folder)))
-    clean = toxic.where(F.col("drop_reason").isNull()).select("shard", "doc_pos", "line_no", "line")
-    names = write_page_lines(clean, pages, f"{out}/files", "detoxified/", "_detoxified.txt")
-    stage_files = materialize(read_text_files(spark, f"{out}/files", names))
-
-    tagged = line_dedup(stage_files, boilerplate)
-    kept_lines = tagged.where(F.col("drop_reason").isNull()).select("file_name", "line_no", "line")
-    framed = with_documents(stage_files)
-    keep = framed.join(kept_lines.select("file_name", "line_no").withColumn("__k", F.lit(True)), ["file_name", "line_no"], "left")
-    deduped = keep.where((F.col("kind") != "body") | F.col("__k").isNotNull()).select(
-        F.regexp_replace(F.regexp_replace("file_name", "^detoxified/", "deduplicated/"), "_detoxified\\.txt$", "_deduped.txt").alias("file_name"),
-        "line_no", "line",
+    metrics.append(_metric_rows(_totals(filtered, is_kept, "shard"), run_id, "line_filter", "line", "shard"))
+    english = filtered.where(is_kept).select("shard", "doc_pos", "line_no", "line")
+    write_framed_files(page_stage_documents(english, pages, "_filtered.txt"), f"{out}/filtered")
+
+    scored = materialize(detoxify(english, train_toxicity_model(spark, folder)))
+    metrics.append(_metric_rows(_totals(scored, is_kept, "shard"), run_id, "toxicity", "line", "shard"))
+    clean = scored.where(is_kept).select("shard", "doc_pos", "line_no", "line")
+    write_framed_files(page_stage_documents(clean, pages, "_detoxified.txt"), f"{out}/detoxified")
+    stage_files = materialize(read_text_files(spark, f"{out}/detoxified/files"))
+
+    tagged = materialize(line_dedup(stage_files, boilerplate))
+    metrics.append(_metric_rows(file_counts(tagged, stage_files), run_id, "line_dedup", "line", "file_name"))
+    deduped = surviving_lines(stage_files, tagged.where(is_kept))
+    write_text_files(deduped.withColumn("file_name", deduped_name()), f"{out}/deduplicated/files")
+
+    docs = materialize(documents(read_text_files(spark, f"{out}/deduplicated/files")).where(F.col("n_lines") > 0))
+    key = ["file_name", "doc_line"]
+    unique = first_documents(docs.select(*key, "url", F.replace("text", F.lit("\n"), F.lit(" ")).alias("text")))
+    unique = materialize(unique.select(*key, F.lit(True).alias("unique")))
+    judged = docs.join(unique, key, "left")
+    metrics.append(_metric_rows(_totals(judged, F.col("unique")), run_id, "doc_dedup", "document"))
+    write_text_files(corpus_file_lines(judged.where("unique")), f"{out}/final/files")
+
+    is_body = (F.col("kind") == "body") & ~F.col("s").startswith(MARKER)
+    normalized = materialize(
+        classify_lines(read_text_files(spark, f"{out}/final/files"))
+        .withColumn("body", is_body)
+        .select("line_no", "body", F.when(F.col("body"), normalize_line("s")).otherwise(F.col("line")).alias("line"))
     )
-    names = write_text_files(deduped, f"{out}/files")
-    corpus_lines = materialize(read_text_files(spark, f"{out}/files", names))
-
-    unique_docs = doc_dedup(corpus_lines).select("file_name", "doc_line")
-    kept_docs = documents(corpus_lines, sep="\n").join(unique_docs, ["file_name", "doc_line"], "left_semi")
-    final_docs = dense_positions(kept_docs.select("file_name", "doc_line", "url", "text"), ["file_name", "doc_line"], "pos")
-    final_lines = framed_lines(
-        final_docs.select(F.lit("final/global_deduplicated.txt").alias("file_name"), "pos", "url", F.split("text", "\n").alias("body")),
-        "file_name", "pos", "url", "body",
-    )
-    # Corpus-wide files are written by many tasks as ordered parts and read back as one file.
-    names = write_ordered_text(final_lines, f"{out}/files", "final/global_deduplicated.txt")
-    final_files = materialize(read_text_files(spark, f"{out}/files", names))
-
-    normalized = with_documents(final_files).withColumn(
-        "line", F.when(F.col("kind") == "body", normalize_line("s")).otherwise(F.col("line"))
-    ).where((F.col("kind") != "body") | (F.col("line") != ""))
-    names = write_ordered_text(normalized, f"{out}/files", "normalized/normalized.txt")
-    norm_files = read_text_files(spark, f"{out}/files", names)
+    metrics.append(_metric_rows(_totals(normalized.where("body"), F.col("line") != ""), run_id, "normalize", "line"))
+    carried = normalized.where(~F.col("body") | (F.col("line") != ""))
+    write_text_files(carried.withColumn("file_name", F.lit(NORMALIZED_FILE)), f"{out}/normalized/files")
 
+    corpus = materialize(read_text_files(spark, f"{out}/normalized/files"))
+    metrics.append(_metric_rows(_totals(documents(corpus), F.col("n_lines") > 0), run_id, "tokenize", "document"))
     vocab = Vocabulary.from_table(read_table(spark, folder, "vocab_pieces"))
-    docs = corpus_documents(norm_files).select("file_name", "doc_line", "text")
-    numbered = dense_positions(docs, ["file_name", "doc_line"], "id")
-    write_token_jsonl(numbered.select("id", tokens(vocab, "text").alias("tokens")), f"{out}/tokenized")
+    write_token_jsonl(tokenized_documents(corpus, vocab).select("id", "tokens"), f"{out}/tokenized")
 
-    metrics = ingest_metrics(counts, run_id).unionByName(corpus_stage_metrics(stage_files, boilerplate, run_id))
-    write_metrics(metrics, f"{out}/metrics")
+    write_metrics(reduce(DataFrame.unionByName, metrics), f"{out}/metrics")
     return spark.read.schema(METRICS_SCHEMA).parquet(f"{out}/metrics").select(
         "run_id", "stage", "shard", "unit", "total", "kept", "removed"
     )
-
-
-__all__ = ["stage_metrics_write", "ingest_resume", "corpus_build_run", "extracted_name"]

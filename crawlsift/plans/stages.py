@@ -31,17 +31,17 @@ from crawlsift.session import new_work_dir
 from crawlsift.sources.sinks import (
     framed_lines,
     read_token_jsonl,
-    write_ordered_text,
+    write_framed_files,
     write_text_files,
     write_token_jsonl,
 )
-from crawlsift.sources.stage_files import body_lines, classify_lines, documents, text_lines, with_documents
+from crawlsift.sources.stage_files import MARKER, body_lines, classify_lines, documents, text_lines
 from crawlsift.sources.tables import keyword_list, read_table
 
 DOC_KEY = ["file_name", "doc_line"]
 
 # Drop reasons counted per archive or file by each stage.
-LINE_FILTER_REASONS = ("boilerplate", "too_short", "not_english")
+LINE_FILTER_REASONS = ("section_cutoff", "boilerplate", "too_short", "not_english")
 TOXICITY_REASONS = ("toxic", "unscored")
 LINE_DEDUP_REASONS = ("few_words", "punctuation", "boilerplate", "duplicate")
 
@@ -62,18 +62,14 @@ def reason_counts(tagged: DataFrame, key_col: str, reasons: tuple[str, ...]) ->
     )
 
 
-def _stem(prefix: str, suffix: str):
-    return F.concat(F.lit(prefix), F.regexp_replace(F.col("shard"), "\\.warc\\.wet\\.gz$", ""), F.lit(suffix))
-
-
-def write_page_lines(lines: DataFrame, pages: DataFrame, out_dir: str, prefix: str, suffix: str) -> list[str]:
-    """Frame kept lines per page (every page keeps its marker and URL) and write one file per archive."""
+def page_stage_documents(lines: DataFrame, pages: DataFrame, suffix: str) -> DataFrame:
+    """Kept lines as documents of one file per archive; a page without any keeps its marker and URL."""
     bodies = lines.groupBy("shard", "doc_pos").agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("b"))
-    docs = pages.select("shard", "doc_pos", "url").join(bodies, ["shard", "doc_pos"], "left").select(
-        _stem(prefix, suffix).alias("file_name"), "doc_pos", "url",
+    name = F.concat(F.regexp_replace("shard", "\\.warc\\.wet\\.gz$", ""), F.lit(suffix))
+    return pages.select("shard", "doc_pos", "url").join(bodies, ["shard", "doc_pos"], "left").select(
+        name.alias("file_name"), "doc_pos", "url",
         F.coalesce(F.transform("b", lambda x: x["line"]), F.array().cast("array<string>")).alias("body"),
     )
-    return write_text_files(framed_lines(docs, "file_name", "doc_pos", "url", "body"), out_dir)
 
 
 # ---------------------------------------------------------------- line filter and toxicity
@@ -84,17 +80,18 @@ def page_lines(pages: DataFrame, cutoff_phrases: list[str], boilerplate: list[st
 
     Per page: plain typography and NFKC (once per page, which equals doing it per line since no
     line break is created or removed), split at line breaks (``line_no`` is the 0-based index),
-    strip, cut at the first cutoff heading, drop blank lines, scrub, then tag boilerplate and short
-    lines. The cutoff works on the page's array of lines, so no shuffle is needed.
+    strip, drop blank lines, scrub, then tag the lines from the first cutoff heading on, boilerplate
+    and short lines. The cutoff works on the page's array of lines, so no shuffle is needed.
     """
     phrases = [p.lower() for p in cutoff_phrases]
     stripped = F.transform(F.split(clean_unicode("text"), NEWLINE_PATTERN, -1), strip_ws)
     cut = pages.select("shard", "doc_pos", "url", stripped.alias("__all"))
-    cut = cut.select("shard", "doc_pos", "url", F.size("__all").alias("__n"), cut_sections_in_array(F.col("__all"), phrases).alias("__kept"))
-    lines = cut.select("shard", "doc_pos", "url", F.posexplode("__kept").alias("line_no", "raw")).where(F.col("raw") != "")
+    cut = cut.withColumn("__end", F.size(cut_sections_in_array(F.col("__all"), phrases)))
+    lines = cut.select("shard", "doc_pos", "url", "__end", F.posexplode("__all").alias("line_no", "raw")).where(F.col("raw") != "")
     cleaned = scrub_line("raw")
     reason = (
-        F.when(contains_any(F.lower(cleaned), boilerplate), F.lit("boilerplate"))
+        F.when(F.col("line_no") >= F.col("__end"), F.lit("section_cutoff"))
+        .when(contains_any(F.lower(cleaned), boilerplate), F.lit("boilerplate"))
         .when(F.char_length(cleaned) < MIN_CHARS, F.lit("too_short"))
     )
     return lines.select("shard", "doc_pos", "url", F.col("line_no").cast("int"), cleaned.alias("line"), reason.alias("drop_reason"))
@@ -115,19 +112,12 @@ def _line_filter_inputs(spark, folder):
     return pages, keyword_list(lists, "section_cutoff_phrases"), keyword_list(lists, "boilerplate_phrases")
 
 
-def english_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """English cleaned lines of the selected pages (computed, nothing written)."""
-    pages, cutoff, boilerplate = _line_filter_inputs(spark, folder)
-    lines = filter_lines(pages, cutoff, boilerplate, train_language_model(spark, folder))
-    return lines.where(F.col("drop_reason").isNull()).select("shard", "doc_pos", "url", "line_no", "line")
-
-
 def line_filter_stage(spark: SparkSession, folder: str) -> DataFrame:
     """English cleaned lines of the selected pages.
 
     Writes, under a new work folder: the tagged lines, per-archive counts of lines kept and dropped
     by reason (``counts``), and one framed file per archive holding its pages' kept lines
-    (``files/filtered/<archive>_filtered.txt``).
+    (``files``, named ``<archive>_filtered.txt``).
     """
     out = new_work_dir(spark, "line-filter")
     pages, cutoff, boilerplate = _line_filter_inputs(spark, folder)
@@ -140,7 +130,7 @@ def line_filter_stage(spark: SparkSession, folder: str) -> DataFrame:
     )
     reason_counts(tagged, "shard", LINE_FILTER_REASONS).write.parquet(f"{out}/counts")
     kept = tagged.where(F.col("drop_reason").isNull()).select("shard", "doc_pos", "url", "line_no", "line")
-    write_page_lines(kept, pages, f"{out}/files", "filtered/", "_filtered.txt")
+    write_framed_files(page_stage_documents(kept, pages, "_filtered.txt"), out)
     return kept
 
 
@@ -156,7 +146,7 @@ def toxicity_stage(spark: SparkSession, folder: str) -> DataFrame:
     page are never affected.
 
     Writes, under a new work folder: the scored lines, per-archive counts of lines kept and dropped
-    (``counts``), and one framed file per archive (``files/detoxified/<archive>_detoxified.txt``).
+    (``counts``), and one framed file per archive (``files``, named ``<archive>_detoxified.txt``).
     """
     out = new_work_dir(spark, "toxicity")
     pages, cutoff, boilerplate = _line_filter_inputs(spark, folder)
@@ -166,7 +156,7 @@ def toxicity_stage(spark: SparkSession, folder: str) -> DataFrame:
     tagged = _land(scored.select("shard", "doc_pos", "url", "line_no", "line", "score", "drop_reason"), f"{out}/lines")
     reason_counts(tagged, "shard", TOXICITY_REASONS).write.parquet(f"{out}/counts")
     kept = tagged.where(F.col("drop_reason").isNull()).select("shard", "doc_pos", "url", "line_no", "line")
-    write_page_lines(kept, pages, f"{out}/files", "detoxified/", "_detoxified.txt")
+    write_framed_files(page_stage_documents(kept, pages, "_detoxified.txt"), out)
     return kept
 
 
@@ -193,9 +183,21 @@ def _boilerplate(spark, folder):
 
 
 def deduped_name(file_col: str = "file_name"):
-    """``deduplicated/<archive>_deduped.txt`` for a stage file ``<dir>/<archive>_<stage>.txt``."""
-    base = F.regexp_replace(F.regexp_replace(F.col(file_col), "^.*/", ""), "(_[A-Za-z]+)?\\.txt$", "")
-    return F.concat(F.lit("deduplicated/"), base, F.lit("_deduped.txt"))
+    """The file's own name with ``_deduped`` before its ending, so that different files stay apart."""
+    return F.regexp_replace(file_col, "^(.*?)(\\.txt)?$", "$1_deduped$2")
+
+
+def file_counts(tagged: DataFrame, stage_lines: DataFrame) -> DataFrame:
+    """Per stage file, body lines kept and dropped by reason; zeros for a file without body lines."""
+    counts = reason_counts(tagged, "file_name", LINE_DEDUP_REASONS)
+    return stage_lines.select("file_name").distinct().join(counts, "file_name", "left").fillna(0)
+
+
+def surviving_lines(stage_lines: DataFrame, kept: DataFrame) -> DataFrame:
+    """Stage files without the body lines that aren't in ``kept``; framing and blank lines stay."""
+    keys = kept.select("file_name", "line_no", F.lit(True).alias("__k"))
+    framing = (F.col("kind") != "body") | F.col("s").startswith(MARKER)
+    return classify_lines(stage_lines).join(keys, ["file_name", "line_no"], "left").where(framing | F.col("__k").isNotNull())
 
 
 def line_dedup_stage(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,16 +205,14 @@ def line_dedup_stage(spark: SparkSession, folder: str) -> DataFrame:
 
     Writes, under a new work folder: the tagged body lines, per-file counts by reason (``counts``)
     and each stage file again with only its kept body lines, markers, URL and blank lines carried
-    over (``files/deduplicated/<archive>_deduped.txt``).
+    over (``files``, with ``_deduped`` in the name).
     """
     stage = read_table(spark, folder, "stage_lines")
     out = new_work_dir(spark, "line-dedup")
     tagged = _land(line_dedup(stage, _boilerplate(spark, folder)).select("file_name", "line_no", "line", "drop_reason"), f"{out}/lines")
-    reason_counts(tagged, "file_name", LINE_DEDUP_REASONS).write.parquet(f"{out}/counts")
+    file_counts(tagged, stage).write.parquet(f"{out}/counts")
     kept = tagged.where(F.col("drop_reason").isNull()).select("file_name", "line_no", "line")
-    keys = kept.select("file_name", "line_no", F.lit(True).alias("__k"))
-    framed = classify_lines(stage).join(keys, ["file_name", "line_no"], "left")
-    carried = framed.where((F.col("kind") != "body") | F.col("__k").isNotNull())
+    carried = surviving_lines(stage, kept)
     write_text_files(carried.select(deduped_name().alias("file_name"), "line_no", "line"), f"{out}/files")
     return kept
 
@@ -223,17 +223,7 @@ def line_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     A file without body lines has a row of zeros.
     """
     stage = read_table(spark, folder, "stage_lines")
-    tagged = line_dedup(stage, _boilerplate(spark, folder))
-    r = F.col("drop_reason")
-    counts = tagged.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(r == "few_words").alias("few_words"),
-        F.count_if(r == "punctuation").alias("punctuation"),
-        F.count_if(r == "boilerplate").alias("boilerplate"),
-        F.count_if(r == "duplicate").alias("duplicate"),
-        F.count_if(r.isNull()).alias("kept"),
-    )
-    return stage.select("file_name").distinct().join(counts, "file_name", "left").fillna(0)
+    return file_counts(line_dedup(stage, _boilerplate(spark, folder)), stage)
 
 
 # ---------------------------------------------------------------- document dedup
@@ -247,61 +237,61 @@ def corpus_documents(stage_lines: DataFrame) -> DataFrame:
 
 def doc_dedup(stage_lines: DataFrame) -> DataFrame:
     """Documents kept by first-wins band dedup in (file_name, doc_line) order."""
-    docs = corpus_documents(stage_lines)
+    return first_documents(corpus_documents(stage_lines))
+
+
+def first_documents(docs: DataFrame) -> DataFrame:
+    """Documents (``file_name, doc_line, url, text``) without those that share a band with an earlier kept one."""
     keyed = with_bands(docs.select(*DOC_KEY, "text"))
     kept = first_wins_dedup(keyed, DOC_KEY)
-    return docs.join(kept, DOC_KEY, "left_semi")
+    return docs.join(kept, DOC_KEY, "left_semi").select(*DOC_KEY, "url", "text")
 
 
-CORPUS_FILE = "final/global_deduplicated.txt"
-NORMALIZED_FILE = "normalized/normalized.txt"
+def corpus_file_lines(docs: DataFrame) -> DataFrame:
+    """The corpus file: documents in corpus order, framed; ``text`` holds their lines."""
+    ordered = dense_positions(docs.select(*DOC_KEY, "url", "text"), DOC_KEY, "pos")
+    body = F.split("text", "\n").alias("body")
+    return framed_lines(ordered.select(F.lit(CORPUS_FILE).alias("file_name"), "pos", "url", body), order_col="pos")
+
+
+CORPUS_FILE = "global_deduplicated.txt"
+NORMALIZED_FILE = "normalized.txt"
 
 
 def doc_dedup_stage(spark: SparkSession, folder: str) -> DataFrame:
     """The first document of each group of near-duplicate documents, in corpus order.
 
     Writes, under a new work folder: the kept documents, the corpus file of kept documents in
-    corpus order with their body lines (``files/final/global_deduplicated.txt``, ordered parts) and
+    corpus order with their body lines (``global_deduplicated.txt`` in ``files``) and
     one row of counts: documents, unique and duplicate (``counts``).
     """
     stage = read_table(spark, folder, "stage_lines")
     out = new_work_dir(spark, "doc-dedup")
-    kept = _land(doc_dedup(stage).select("file_name", "doc_line", "url", "text"), f"{out}/documents")
-    n_docs, n_kept = corpus_documents(stage).count(), kept.count()
+    docs = _land(documents(stage, sep="\n").where(F.col("n_lines") > 0), f"{out}/all_documents")
+    kept = _land(first_documents(docs.withColumn("text", F.replace("text", F.lit("\n"), F.lit(" ")))), f"{out}/documents")
+    n_docs, n_kept = docs.count(), kept.count()
     spark.createDataFrame([(n_docs, n_kept, n_docs - n_kept)], "documents bigint, unique_docs bigint, duplicate_docs bigint").write.parquet(
         f"{out}/counts"
     )
-    bodies = documents(stage, sep="\n").join(kept.select(*DOC_KEY), DOC_KEY, "left_semi")
-    ordered = dense_positions(bodies.select(*DOC_KEY, "url", "text"), DOC_KEY, "pos")
-    corpus = framed_lines(
-        ordered.select(F.lit(CORPUS_FILE).alias("file_name"), "pos", "url", F.split("text", "\n").alias("body")),
-        "file_name", "pos", "url", "body",
-    )
-    write_ordered_text(corpus, f"{out}/files", CORPUS_FILE)
+    write_text_files(corpus_file_lines(docs.join(kept.select(*DOC_KEY), DOC_KEY, "left_semi")), f"{out}/files")
     return kept
 
 
 # ---------------------------------------------------------------- normalization
 
 
-def normalized_lines(stage_lines: DataFrame) -> DataFrame:
-    """Body lines normalized to plain single-spaced ASCII; empty results are dropped."""
-    lines = text_lines(stage_lines).withColumn("line", normalize_line("line"))
-    return lines.where(F.col("line") != "")
-
-
 def normalize_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Normalized body lines of the stage files.
 
     Writes, under a new work folder: the normalized body lines, the normalized corpus file in
     (file_name, line_no) order with markers, URL and blank lines carried over
-    (``files/normalized/normalized.txt``, ordered parts) and one row of counts of body lines in,
+    (``normalized.txt`` in ``files``) and one row of counts of body lines in,
     kept and removed (``counts``).
     """
     stage = read_table(spark, folder, "stage_lines")
     out = new_work_dir(spark, "normalize")
     classified = classify_lines(stage)
-    is_body = F.col("kind") == "body"
+    is_body = (F.col("kind") == "body") & ~F.col("s").startswith(MARKER)
     lines = _land(
         classified.select(
             "file_name", "line_no", is_body.alias("body"), F.when(is_body, normalize_line("s")).otherwise(F.col("line")).alias("line")
@@ -313,7 +303,7 @@ def normalize_stage(spark: SparkSession, folder: str) -> DataFrame:
     ).write.parquet(f"{out}/counts")
     carried = lines.where(~F.col("body") | (F.col("line") != ""))
     ordered = dense_positions(carried.select("file_name", "line_no", "line"), ["file_name", "line_no"], "pos")
-    write_ordered_text(ordered, f"{out}/files", NORMALIZED_FILE, order_col="pos")
+    write_text_files(ordered.withColumn("file_name", F.lit(NORMALIZED_FILE)), f"{out}/files", order_col="pos")
     return lines.where(F.col("body") & (F.col("line") != "")).select("file_name", "line_no", "line")
 
 

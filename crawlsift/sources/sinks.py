@@ -1,14 +1,11 @@
 """Writers for framed text files, token JSON lines and run metrics, and the matching text reader.
 
-Text files are written with Spark's text writer: rows are hash-partitioned by file name and sorted by
-line number inside each task, so every output file is produced by exactly one task, in order. The
-task's part file is then moved to its final name with file-system metadata operations only.
+A text file of any size is a folder ``file_name=<name>`` of ordered parts: lines are range-partitioned
+by file and line number, so many tasks write a large file and one task writes many small ones.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,111 +15,33 @@ from crawlsift.session import materialize
 from crawlsift.sources.stage_files import MARKER, URL_PREFIX
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
-
-
-def move_into_place(spark: SparkSession, staged_dir: str, out_dir: str, names: list[str]) -> None:
-    """Move the single part file of each ``file_name=<name>`` folder of ``staged_dir`` to
-    ``out_dir/<name>``. Only folders this module wrote are touched."""
-    fs, _, jvm = _fs(spark, staged_dir)
-    escape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-    for name in names:
-        folder = jvm.org.apache.hadoop.fs.Path(f"{staged_dir}/file_name={escape(name)}")
-        parts = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one part file for {name!r}, found {len(parts)}")
-        target = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{name}")
-        fs.mkdirs(target.getParent())
-        if fs.exists(target):
-            raise FileExistsError(f"{target} already exists; write each run into a new folder")
-        if not fs.rename(parts[0], target):
-            raise RuntimeError(f"could not move {parts[0]} to {target}")
-
-
-# A logical file with more lines than this is written by several tasks as ordered parts of about
-# ``PART_LINES`` lines each (see ``write_ordered_text``); a smaller one is written whole by one task.
-MAX_LINES_PER_WRITER = 20_000_000
-PART_LINES = 5_000_000
-
-
-def write_text_files(lines: DataFrame, out_dir: str, file_col: str = "file_name", order_col: str = "line_no", text_col: str = "line",
-                     max_lines_per_writer: int = MAX_LINES_PER_WRITER, part_lines: int = PART_LINES) -> list[str]:
-    """Write one text file per distinct ``file_col`` value (its relative path under ``out_dir``),
-    holding ``text_col`` in ``order_col`` order. Returns the file names written.
-
-    The per-file line counts are one row per output file (per archive), so they are brought to
-    the driver to drive the renames. A file above ``max_lines_per_writer`` lines (an archive
-    holding a large share of the crawl) is written as ordered parts by many tasks instead, so no
-    single task writes it whole; ``read_text_files`` reads both forms back the same way.
-    """
-    spark = lines.sparkSession
-    # Counted and written from one checkpoint, so the (often costly) upstream runs once.
-    lines = materialize(lines.select(file_col, order_col, text_col))
-    sized = lines.groupBy(file_col).agg(F.count(F.lit(1)).alias("n")).collect()
-    names = sorted(r[0] for r in sized)
-    big = {r[0]: r["n"] for r in sized if r["n"] > max_lines_per_writer}
-    whole = [n for n in names if n not in big]
-    if whole:
-        staged = f"{out_dir}/_staged"
-        small = lines.where(~F.col(file_col).isin(sorted(big))) if big else lines
-        (
-            small.select(file_col, order_col, text_col)
-            .repartition(F.col(file_col))
-            .sortWithinPartitions(file_col, order_col)
-            .select(F.col(file_col).alias("file_name"), F.col(text_col).alias("value"))
-            .write.mode("overwrite")
-            .partitionBy("file_name")
-            .text(staged)
-        )
-        move_into_place(spark, staged, out_dir, whole)
-        fs, jpath, _ = _fs(spark, staged)
-        fs.delete(jpath, True)
-    for name, n in sorted(big.items()):
-        parts = -(-n // part_lines)
-        write_ordered_text(lines.where(F.col(file_col) == name), out_dir, name, order_col, text_col, num_parts=parts)
-    return names
-
-
-def write_ordered_text(lines: DataFrame, out_dir: str, name: str, order_col: str = "line_no", text_col: str = "line",
-                       num_parts: int | None = None) -> list[str]:
-    """Write one logical text file that may be as large as the corpus: the folder ``out_dir/name``
-    of part files, range-partitioned and sorted on ``order_col``, so that reading the parts in name
-    order gives the lines in order. Many tasks write it; ``read_text_files`` reads it back as one
-    file. Returns ``[name]``."""
-    n = num_parts or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def write_text_files(lines: DataFrame, out_dir: str, file_col: str = "file_name", order_col: str = "line_no", text_col: str = "line") -> None:
+    """Write ``text_col`` in ``order_col`` order to one text file for each value of ``file_col`` under
+    the new folder ``out_dir``. Reading a file's parts in name order gives its lines in order."""
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        lines.select(order_col, text_col)
-        .repartitionByRange(n, order_col)
-        .sortWithinPartitions(order_col)
-        .select(F.col(text_col).alias("value"))
-        .write.mode("errorifexists")
-        .text(f"{out_dir}/{name}")
+        lines.select(F.col(file_col).alias("file_name"), F.col(order_col).alias("__order"), F.col(text_col).alias("value"))
+        .repartitionByRange(parts, "file_name", "__order")
+        .sortWithinPartitions("file_name", "__order")
+        .select("file_name", "value")
+        .write.partitionBy("file_name")
+        .text(out_dir)
     )
-    return [name]
 
 
-def read_text_files(spark: SparkSession, out_dir: str, names: list[str]) -> DataFrame:
-    """Read files written by ``write_text_files`` or ``write_ordered_text`` back as
-    (file_name, line_no from 1, line).
+def read_text_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Read the files written by ``write_text_files`` back as (file_name, line_no from 1, line).
 
     Files are read in ordinary splits, so one archive-sized file is read by many tasks. Lines
     break at ``\n`` only (a carriage return stays part of its line). A line's number is its
-    position inside its split plus the number of lines in the earlier splits of the same logical
-    file (earlier part files, then earlier splits); those per-split counts (one row per split) are
-    computed first and joined back.
+    position inside its split plus the number of lines in the earlier splits of the same file; these
+    per-split counts (one row per split) are computed first and joined back.
     """
-    if not names:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/file_name=*")
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder):
         return spark.createDataFrame([], "file_name string, line_no bigint, line string")
-    paths = [f"{out_dir}/{n}" for n in names]
-    scheme = "^[A-Za-z][A-Za-z0-9+.-]*:/*"
-    prefix = re.sub(scheme, "", out_dir).strip("/") + "/"
-    norm = F.regexp_replace(F.regexp_replace(F.col("_metadata.file_path"), scheme, ""), "^/+", "")
-    rel = F.substring(norm, len(prefix) + 1, 1 << 30)
-    raw = spark.read.option("lineSep", "\n").text(paths).select(
-        F.regexp_replace(rel, "/part-[^/]*$", "").alias("file_name"),
+    raw = spark.read.schema("value string, file_name string").option("lineSep", "\n").text(out_dir).select(
+        "file_name",
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("__split"),
         F.monotonically_increasing_id().alias("__row"),
@@ -130,18 +49,28 @@ def read_text_files(spark: SparkSession, out_dir: str, names: list[str]) -> Data
     )
     # Rows of one split are read by one task, in file order, so their ids are consecutive.
     splits = raw.groupBy("file_name", "path", "__split").agg(F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first"))
-    earlier = Window.partitionBy("file_name").orderBy("path", "__split").rowsBetween(Window.unboundedPreceding, -1)
+    part = F.regexp_extract("path", "/part-([0-9]+)[^/]*$", 1).cast("int")
+    earlier = Window.partitionBy("file_name").orderBy(part, "path", "__split").rowsBetween(Window.unboundedPreceding, -1)
     splits = materialize(splits.select("path", "__split", "__first", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before")))
     numbered = raw.join(splits, ["path", "__split"])
     line_no = F.col("__before") + F.col("__row") - F.col("__first") + 1
     return numbered.select("file_name", line_no.cast("bigint").alias("line_no"), "line")
 
 
-def refuse_marker_like(line: Column) -> Column:
-    """Fail the job if a body line would be read back as framing (a marker or a URL line)."""
-    s = strip_ws(line)
-    bad = (s == MARKER) | s.startswith(URL_PREFIX)
-    return F.when(bad, F.raise_error(F.concat(F.lit("body line looks like framing: "), s))).otherwise(line)
+def breaks_framing(body: str = "body") -> Column:
+    """True for a document with a body line that would be read back as a marker or a URL line."""
+    framing = lambda line: (strip_ws(line) == MARKER) | strip_ws(line).startswith(URL_PREFIX)
+    return F.coalesce(F.exists(body, framing), F.lit(False))
+
+
+def write_framed_files(docs: DataFrame, out_dir: str) -> None:
+    """Write documents (``file_name, doc_pos, url, body``) as framed text under ``out_dir/files``.
+
+    Documents that framed text can't hold (see ``breaks_framing``) are listed in ``out_dir/refused``
+    instead, so that one of them doesn't stop a run.
+    """
+    docs.where(breaks_framing()).select("file_name", "doc_pos", "url", "body").write.parquet(f"{out_dir}/refused")
+    write_text_files(framed_lines(docs), f"{out_dir}/files")
 
 
 def framed_lines(pages: DataFrame, file_col: str = "file_name", order_col: str = "doc_pos", url_col: str = "url",
@@ -150,11 +79,11 @@ def framed_lines(pages: DataFrame, file_col: str = "file_name", order_col: str =
 
     ``body_col`` is an array of body lines. Line numbers (from 1) are a running sum of document
     lengths per file, computed in blocks so that one huge file still spreads over many tasks.
+    Documents that framed text can't hold are left out.
     """
-    checked = F.transform(F.col(body_col), refuse_marker_like)
     tail = [F.lit("")] if trailing_blank else []
-    doc_lines = F.concat(F.array(F.lit(MARKER), F.concat(F.lit(URL_PREFIX + " "), F.coalesce(F.col(url_col), F.lit("")))), checked, F.array(*tail) if tail else F.array().cast("array<string>"))
-    docs = pages.select(file_col, order_col, doc_lines.alias("__lines")).withColumn("__n", F.size("__lines"))
+    doc_lines = F.concat(F.array(F.lit(MARKER), F.concat(F.lit(URL_PREFIX + " "), F.coalesce(F.col(url_col), F.lit("")))), F.col(body_col), F.array(*tail) if tail else F.array().cast("array<string>"))
+    docs = pages.where(~breaks_framing(body_col)).select(file_col, order_col, doc_lines.alias("__lines")).withColumn("__n", F.size("__lines"))
     docs = running_sum(docs, [file_col], order_col, "__n", "__start")
     out = docs.select(file_col, "__start", F.posexplode("__lines").alias("__pos", "line"))
     return out.select(F.col(file_col).alias("file_name"), (F.col("__start") + F.col("__pos") + 1).cast("bigint").alias("line_no"), "line")

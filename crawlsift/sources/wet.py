@@ -57,25 +57,22 @@ def is_conversion_with_url() -> Column:
     )
 
 
-def valid_pages(wet: DataFrame, extra_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Pages: conversion records with a URL and non-blank text, one row per record.
+def page_copies(wet: DataFrame) -> DataFrame:
+    """Pages: conversion records with a URL and non-blank text, redelivered copies included.
 
-    ``text`` is the decoded payload stripped of surrounding whitespace. Record filters run before
-    the delivery dedup, so the dedup shuffle carries only pages.
+    ``text`` is the decoded payload stripped of surrounding whitespace. Jobs that test pages do so
+    here and drop copies afterwards, from the few columns that they return.
     """
-    pages = (
+    return (
         wet.where(is_conversion_with_url())
-        .select(
-            "record_id",
-            "shard",
-            "doc_pos",
-            F.col("target_uri").alias("url"),
-            strip_ws(decode_utf8("payload")).alias("text"),
-            *extra_cols,
-        )
+        .select("record_id", "shard", "doc_pos", F.col("target_uri").alias("url"), strip_ws(decode_utf8("payload")).alias("text"))
         .where(F.col("text") != "")
     )
-    return pages.dropDuplicates(["record_id"])
+
+
+def valid_pages(wet: DataFrame) -> DataFrame:
+    """Pages with their text, one row per record."""
+    return page_copies(wet).dropDuplicates(["record_id"])
 
 
 def hosted_conversions(wet: DataFrame) -> DataFrame:

@@ -246,7 +246,7 @@ def _work_dir(df, table):
 def _read_file(spark, out, name):
     from crawlsift.sources.sinks import read_text_files
 
-    return [r.line for r in read_text_files(spark, f"{out}/files", [name]).orderBy("line_no").collect()]
+    return [r.line for r in read_text_files(spark, f"{out}/files").where(F.col("file_name") == name).orderBy("line_no").collect()]
 
 
 def test_line_dedup_stage_writes_counts_and_framed_files(spark, folder):
@@ -267,8 +267,7 @@ def test_line_dedup_stage_writes_counts_and_framed_files(spark, folder):
         is_body = bool(s) and s != "[DOC_START]" and not s.startswith("URL:")
         if not is_body or (name, no) in kept_keys:
             expect.append(line)
-    written = name.rsplit("/", 1)[-1].rsplit("_", 1)[0]
-    assert _read_file(spark, out, f"deduplicated/{written}_deduped.txt") == expect
+    assert _read_file(spark, out, name.removesuffix(".txt") + "_deduped.txt") == expect
 
 
 def test_doc_dedup_stage_writes_the_corpus_file(spark, folder):
@@ -304,18 +303,18 @@ def test_normalize_and_tokenize_stages_write_outputs(spark, folder):
 
 def test_line_filter_and_toxicity_stages_write_counts_and_files(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
-    for job, reasons, prefix in [
-        (stages.line_filter_stage, stages.LINE_FILTER_REASONS, "filtered/"),
-        (stages.toxicity_stage, stages.TOXICITY_REASONS, "detoxified/"),
+    for job, reasons in [
+        (stages.line_filter_stage, stages.LINE_FILTER_REASONS),
+        (stages.toxicity_stage, stages.TOXICITY_REASONS),
     ]:
         kept = job(spark, folder)
         out = _work_dir(kept, "lines")
         counts = spark.read.parquet(f"{out}/counts").collect()
         assert all(r.total == r.kept + sum(r[x] for x in reasons) for r in counts)
         assert sum(r.kept for r in counts) == kept.count()
-        files = os.listdir(f"{out.removeprefix('file:')}/files/{prefix}")
+        files = os.listdir(f"{out.removeprefix('file:')}/files")
         assert {r.shard.removesuffix(".warc.wet.gz") for r in kept.select("shard").distinct().collect()} <= {
-            f.rsplit("_", 1)[0] for f in files if not f.startswith(".")
+            f.removeprefix("file_name=").rsplit("_", 1)[0] for f in files
         }
 
 

@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from crawlsift.sources.sinks import read_text_files, write_text_files
+from crawlsift.sources.sinks import read_text_files, write_framed_files, write_text_files
 
 
 def test_round_trip_across_many_splits(spark):
@@ -20,12 +20,11 @@ def test_round_trip_across_many_splits(spark):
             rows.append((f, i, line))
     df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
     out = os.path.join(tempfile.mkdtemp(prefix="textfiles-"), "out")
-    names = write_text_files(df, out)
-    assert names == ["a/one.txt", "b.txt", "c.txt"]
+    write_text_files(df, out)
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
     try:
-        back = read_text_files(spark, out, names)
+        back = read_text_files(spark, out)
         got = sorted(map(tuple, back.collect()))
         n_parts = back.rdd.getNumPartitions()
     finally:
@@ -34,26 +33,27 @@ def test_round_trip_across_many_splits(spark):
     assert n_parts > 3
 
 
-def test_ordered_parts_read_back_as_one_file(spark):
-    from crawlsift.sources.sinks import write_ordered_text
-
-    rows = [("corpus.txt", i, f"line {i}" if i % 9 else "") for i in range(1, 2001)]
+def test_large_and_small_files_are_written_in_ordered_parts(spark):
+    rows = [("big.txt", i, f"big {i}") for i in range(1, 2001)] + [("007", i, "") for i in range(1, 4)]
     df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string").repartition(7)
-    out = os.path.join(tempfile.mkdtemp(prefix="ordered-"), "out")
-    names = write_ordered_text(df, out, "final/corpus.txt", num_parts=5)
-    parts = [n for n in os.listdir(f"{out}/final/corpus.txt") if n.startswith("part-")]
-    assert len(parts) == 5
-    back = read_text_files(spark, out, names)
-    assert sorted(map(tuple, back.collect())) == [("final/corpus.txt", i, line) for _, i, line in rows]
-
-
-def test_a_file_above_the_writer_bound_is_written_in_parts(spark):
-    rows = [("big.txt", i, f"big {i}") for i in range(1, 701)] + [("small.txt", i, f"small {i}") for i in range(1, 4)]
-    df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
     out = os.path.join(tempfile.mkdtemp(prefix="bigfile-"), "out")
-    names = write_text_files(df, out, max_lines_per_writer=100, part_lines=150)
-    assert names == ["big.txt", "small.txt"]
-    assert os.path.isdir(f"{out}/big.txt") and os.path.isfile(f"{out}/small.txt")
-    assert len([n for n in os.listdir(f"{out}/big.txt") if n.startswith("part-")]) == 5
-    back = read_text_files(spark, out, names)
-    assert sorted(map(tuple, back.collect())) == sorted(rows)
+    write_text_files(df, out)
+    assert len([n for n in os.listdir(f"{out}/file_name=big.txt") if n.startswith("part-")]) > 3
+    assert sorted(map(tuple, read_text_files(spark, out).collect())) == sorted(rows)
+
+
+def test_no_lines_give_no_files(spark):
+    df = spark.createDataFrame([], "file_name string, line_no bigint, line string")
+    out = os.path.join(tempfile.mkdtemp(prefix="nofile-"), "out")
+    write_text_files(df, out)
+    assert read_text_files(spark, out).count() == 0
+
+
+def test_a_page_that_looks_like_framing_is_refused_and_the_others_written(spark):
+    docs = [("a.txt", 0, "u0", ["x"]), ("a.txt", 1, "u1", ["y", " URL: z"]), ("a.txt", 2, None, ["[DOC_START]"]), ("a.txt", 3, "u3", [])]
+    df = spark.createDataFrame(docs, "file_name string, doc_pos bigint, url string, body array<string>")
+    out = os.path.join(tempfile.mkdtemp(prefix="refused-"), "out")
+    write_framed_files(df, out)
+    assert sorted(r.doc_pos for r in spark.read.parquet(f"{out}/refused").collect()) == [1, 2]
+    lines = [r.line for r in read_text_files(spark, f"{out}/files").orderBy("line_no").collect()]
+    assert lines == ["[DOC_START]", "URL: u0", "x", "", "[DOC_START]", "URL: u3", ""]
