@@ -197,3 +197,21 @@ def test_distinct_hosts_within_five_percent(spark, folder):
     for s in hosts:
         assert got[s][0] == recs[s]
         assert abs(got[s][1] - len(hosts[s])) <= 0.05 * len(hosts[s])
+
+
+def test_strict_lists_fail_a_run_on_an_empty_keyword(spark, tmp_path):
+    from crawlsift.plans.ingest import crawl_ingest_run
+
+    lists = spark.createDataFrame([("url_includes", "news", None), ("url_excludes", " ", None)], "list_name string, keyword string, weight double")
+    lists.write.parquet(f"{tmp_path}/keyword_lists.parquet")
+    with pytest.raises(ValueError, match="url_excludes"):
+        crawl_ingest_run(spark, str(tmp_path), strict_lists=True)
+
+
+def test_keywords_and_counts_shuffle_no_text(spark, sf001):
+    from crawlsift.plans.ingest import ingest_counts
+
+    for job in (pages.require_all_keywords, ingest_counts):
+        plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        deduplicated = [line for line in plan.splitlines() if "Aggregate [record_id" in line]
+        assert deduplicated and not any("payload" in line or "text" in line for line in deduplicated)

@@ -5,6 +5,7 @@ import os
 
 import brute
 import pytest
+from pyspark.sql import functions as F
 
 from crawlsift.plans import lines, stages
 
@@ -158,7 +159,6 @@ def test_line_filter_reaches_the_language_step_with_the_right_lines(spark, folde
 
 
 def test_english_verdict_agrees_with_labels(spark, data_dir):
-    from pyspark.sql import functions as F
 
     from crawlsift.operators.language import is_english
     from crawlsift.plans.models import train_language_model
@@ -382,3 +382,24 @@ def test_stage_metrics_rerun_replaces_its_rows(spark, data_dir, tmp_path):
     got = sorted(map(tuple, spark.read.schema(METRICS_SCHEMA).parquet(out).select(*[c.split()[0] for c in cols.split(", ")]).collect()),
                  key=str)
     assert got == sorted([("r1", "ingest", "a", "record", 6, 4, 2), ("r1", "normalize", None, "line", 9, 8, 1)], key=str)
+
+
+def test_lines_that_only_start_like_a_marker_stay_framing_and_files_stay_apart(spark, tmp_path):
+    rows = [(f"{d}/a_{d}.txt", i, line) for d in ("filtered", "detoxified")
+            for i, line in enumerate(["[DOC_START]", "[DOC_START] torn marker of this test file", f"{d} keeps one line of its own here"], 1)]
+    spark.createDataFrame(rows, "file_name string, line_no bigint, line string").write.parquet(f"{tmp_path}/stage_lines.parquet")
+    lists = spark.createDataFrame([("boilerplate_phrases", "cookie", None)], "list_name string, keyword string, weight double")
+    lists.write.parquet(f"{tmp_path}/keyword_lists.parquet")
+    kept = stages.line_dedup_stage(spark, str(tmp_path))
+    assert sorted((r.file_name, r.line_no) for r in kept.collect()) == [("detoxified/a_detoxified.txt", 3), ("filtered/a_filtered.txt", 3)]
+    out = _work_dir(kept, "lines")
+    for d in ("filtered", "detoxified"):
+        assert _read_file(spark, out, f"{d}/a_{d}_deduped.txt") == [line for name, _, line in rows if name.startswith(d)]
+    assert {r.line_no for r in stages.normalize_stage(spark, str(tmp_path)).collect()} == {3}
+
+
+def test_lines_after_a_cutoff_heading_are_tagged(spark):
+    text = "A first line of text\nReferences\nA line below the heading\n\ncookie notice"
+    pages = spark.createDataFrame([("s", 0, "u", text)], "shard string, doc_pos bigint, url string, text string")
+    got = sorted((r.line_no, r.drop_reason) for r in stages.page_lines(pages, ["references"], ["cookie"]).collect())
+    assert got == [(0, None), (1, "section_cutoff"), (2, "section_cutoff"), (4, "section_cutoff")]

@@ -122,6 +122,6 @@ def test_archive_ingest_selects_pages_and_counts(spark, archives):
         "b.warc.wet.gz": (3, 1, 1, 0),
         "empty.warc.wet.gz": (0, 0, 0, 0),
     }
-    files = sorted(n for n in os.listdir(f"{out_dir}/extracted") if not n.startswith("."))
-    assert files == ["a_extracted.txt", "b_extracted.txt"]
+    files = sorted(n for n in os.listdir(f"{out_dir}/files") if n.startswith("file_name="))
+    assert files == ["file_name=a_extracted.txt", "file_name=b_extracted.txt"]
     assert spark.read.parquet(f"{out_dir}/records").where(F.col("outcome") != "kept").where(F.col("text").isNotNull()).count() == 0
