@@ -13,6 +13,7 @@ interpreted lambdas per row.
 from __future__ import annotations
 
 import hashlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -84,23 +85,34 @@ def signatures_from_hashes(lengths: np.ndarray, flat: np.ndarray, a: np.ndarray
     return out
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def minhash_from_hashes(hashes: pa.Array) -> pa.Array:
-    """Arrow-batched MinHash: ``array<bigint>`` of word hashes -> 128-value signature."""
-    if isinstance(hashes, pa.ChunkedArray):
-        hashes = hashes.combine_chunks()
-    lengths = hashes.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-    flat = hashes.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-    sig = signatures_from_hashes(lengths, flat)
-    n = len(lengths)
-    offsets = pa.array(np.arange(0, (n + 1) * NUM_PERM, NUM_PERM, dtype=np.int32))
-    mask = pa.array(hashes.is_null().to_numpy(zero_copy_only=False) | (lengths == 0))
-    return pa.ListArray.from_arrays(offsets, pa.array(sig.reshape(-1)), mask=mask)
+@lru_cache
+def signature_function(num_perm: int):
+    """Arrow-batched MinHash: ``array<bigint>`` of word hashes -> signature of ``num_perm`` values."""
+    a, b = permutation_params(num_perm)
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def sign(hashes: pa.Array) -> pa.Array:
+        if isinstance(hashes, pa.ChunkedArray):
+            hashes = hashes.combine_chunks()
+        lengths = hashes.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        flat = hashes.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        sig = signatures_from_hashes(lengths, flat, a, b)
+        n = len(lengths)
+        offsets = pa.array(np.arange(0, (n + 1) * num_perm, num_perm, dtype=np.int32))
+        mask = pa.array(hashes.is_null().to_numpy(zero_copy_only=False) | (lengths == 0))
+        return pa.ListArray.from_arrays(offsets, pa.array(sig.reshape(-1)), mask=mask)
+
+    return sign
+
+
+def minhash_from_hashes(hashes, num_perm: int = NUM_PERM) -> Column:
+    """The MinHash signature of an array of word hashes."""
+    return signature_function(num_perm)(hashes)
 
 
-def minhash(text) -> Column:
-    """The 128-value MinHash signature of a text's set of distinct words (null if it has none)."""
-    return minhash_from_hashes(word_hashes(text))
+def minhash(text, num_perm: int = NUM_PERM) -> Column:
+    """The MinHash signature of a text's set of distinct words (null if it has none)."""
+    return minhash_from_hashes(word_hashes(text), num_perm)
 
 
 def band_keys(sig, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> Column:

@@ -101,6 +101,23 @@ def first_wins_dedup(
     return keys.decode(kept).select(*key_cols)
 
 
+def first_blockers(items: DataFrame, kept: DataFrame, key_cols: list[str], bands_col: str = "bands") -> DataFrame:
+    """For every row that first-wins dedup dropped, the first kept row that it shares a band with.
+
+    ``kept`` holds the keys that ``first_wins_dedup`` returned for ``items``. A bucket has at most one
+    kept row, so each index row meets one partner at most. Returns ``key_cols``, ``blocker`` (struct
+    of the kept row's keys) and ``shared_bands``.
+    """
+    keys = StructKeys(key_cols)
+    index = _explode(keys.encode(items.select(*key_cols, F.col(bands_col).alias("bands"))))
+    winners = kept.select(F.struct(*key_cols).alias("ord"))
+    owners = materialize(index.join(winners, "ord", "left_semi").withColumnRenamed("ord", "blocker"))
+    dropped = materialize(index.join(winners, "ord", "left_anti"))
+    shared = dropped.join(owners, ["h1", "h2"]).groupBy("ord", "blocker").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    first = shared.groupBy("ord").agg(F.min(F.struct("blocker", "n")).alias("f"))
+    return keys.decode(first.select("ord", "f.blocker", F.col("f.n").alias("shared_bands")))
+
+
 def band_components(
     items: DataFrame, key_cols: list[str], bands_col: str = "bands"
 ) -> DataFrame:

@@ -18,7 +18,9 @@ from crawlsift.functions.minhash import (
     minhash_from_hashes,
     word_hashes,
 )
-from crawlsift.operators.near_dedup import band_components, first_wins_dedup
+from crawlsift.functions.text import distinct_words
+from crawlsift.operators.near_dedup import band_components, first_blockers, first_wins_dedup
+from crawlsift.session import materialize
 from crawlsift.sources.stage_files import body_lines
 from crawlsift.sources.tables import read_table
 from crawlsift.sources.wet import valid_pages
@@ -31,9 +33,11 @@ def _pages(spark, folder) -> DataFrame:
     return valid_pages(read_table(spark, folder, "wet_records"))
 
 
-def with_bands(df: DataFrame, text: str = "text") -> DataFrame:
-    """Add the MinHash signature ``sig`` and its band keys ``bands``."""
-    return df.withColumn("sig", minhash(text)).withColumn("bands", band_keys("sig"))
+def with_bands(df: DataFrame, text: str = "text", banding: tuple[int, int] = (BANDS, ROWS_PER_BAND)) -> DataFrame:
+    """Add the band keys ``bands`` of a text's MinHash signature; ``banding`` is the number of bands and
+    of values in each, which set the similarity at which texts start to meet."""
+    bands, rows = banding
+    return df.withColumn("sig", minhash(text, bands * rows)).withColumn("bands", band_keys("sig", bands, rows)).drop("sig")
 
 
 def content_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,6 +92,25 @@ def doc_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup_pages(_pages(spark, folder)).select("shard", "doc_pos", "url", "text")
 
 
+def near_dup_removals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page dropped as a near duplicate, with the first kept page that shares a band with it.
+
+    ``shared_bands`` and ``jaccard`` (common words over all words of the two pages) tell how alike they
+    really are, so that wrong removals stand out.
+    """
+    pages = _pages(spark, folder)
+    keyed = materialize(with_bands(pages.select(*PAGE_KEY, "text")).drop("text"))
+    removed = materialize(first_blockers(keyed, first_wins_dedup(keyed, PAGE_KEY), PAGE_KEY))
+    words = pages.select(*PAGE_KEY, "url", distinct_words("text").alias("words"))
+    blockers = words.select(F.struct(*PAGE_KEY).alias("blocker"), F.col("url").alias("kept_url"), F.col("words").alias("kept_words"))
+    both = removed.join(words, PAGE_KEY).join(blockers, "blocker")
+    common = F.size(F.array_intersect("words", "kept_words"))
+    return both.select(
+        *PAGE_KEY, "url", F.col("blocker.shard").alias("kept_shard"), F.col("blocker.doc_pos").alias("kept_doc_pos"), "kept_url",
+        "shared_bands", (common / (F.size("words") + F.size("kept_words") - common)).alias("jaccard"),
+    )
+
+
 def near_dedup_lines(lines: DataFrame, key_cols: list[str] = LINE_KEY, text: str = "line") -> DataFrame:
     """Lines kept by first-wins band dedup in key order (corpus-wide, own document included)."""
     keyed = with_bands(lines.select(*key_cols, F.col(text).alias("text")))
@@ -166,5 +189,6 @@ __all__ = [
     "doc_near_dedup",
     "line_near_dedup",
     "near_dup_clusters",
+    "near_dup_removals",
     "approx_near_dup_rate",
 ]

@@ -5,9 +5,13 @@ Every job takes a Spark session and the folder holding the input tables.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlsift.functions.text import normalize_lower, split_lines
 from crawlsift.functions.text import url_match_form as match_form
 from crawlsift.functions.urls import host_in_domains, url_host
 from crawlsift.operators.ordered import running_max, with_share
@@ -19,8 +23,8 @@ from crawlsift.operators.pages import (
     url_included,
 )
 from crawlsift.session import new_work_dir
-from crawlsift.sources.tables import PageSelection, keyword_list, read_table
-from crawlsift.sources.wet import decoded_records, distinct_records, hosted_conversions, page_copies, quarantine_reasons, valid_pages
+from crawlsift.sources.tables import PAGE_LISTS, PageSelection, keyword_list, read_table
+from crawlsift.sources.wet import decode_utf8, decoded_records, distinct_records, hosted_conversions, page_copies, quarantine_reasons, valid_pages
 
 
 def _wet(spark, folder):
@@ -116,6 +120,49 @@ def host_page_counts(spark: SparkSession, folder: str) -> DataFrame:
     return with_share(per_host, "pages", "share").select("host", "pages", "kept", "share")
 
 
+def keyword_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page selection keyword, the pages that hold it and those that it alone decides.
+
+    A page is decided by a keyword if it would be selected without it and isn't, or the other way round.
+    Pages are tested once for all keywords; only keyword hits are shuffled.
+    """
+    lists = {name: keyword_list(_lists(spark, folder), name) for name in PAGE_LISTS}
+    texts = {name: "match_url" if name.startswith("url_") else "lowered" for name in PAGE_LISTS}
+
+    def listed(name, test):
+        words = F.array(*map(F.lit, lists[name])).cast("array<string>")
+        return F.filter(words, lambda word: test(F.contains(F.col(texts[name]), word)))
+
+    pages = page_copies(_wet(spark, folder)).select("record_id", match_form("url").alias("match_url"), F.lower("text").alias("lowered"))
+    found = pages.select(
+        "record_id", *[listed(name, lambda hit: hit).alias(name) for name in PAGE_LISTS],
+        listed("required_page_keywords", lambda hit: ~hit).alias("missing"),
+    ).dropDuplicates(["record_id"])
+    passes = {
+        "url_includes": F.size("url_includes") > 0,
+        "url_excludes": F.size("url_excludes") == 0,
+        "required_page_keywords": F.size("missing") == 0,
+        "exclude_page_keywords": F.size("exclude_page_keywords") == 0,
+    }
+
+    def hits(name):
+        others = reduce(and_, (test for other, test in passes.items() if other != name))
+        entry = lambda word, matched, decisive: F.struct(
+            F.lit(name).alias("list_name"), word.alias("keyword"), F.lit(matched).alias("matched"), decisive.alias("decisive")
+        )
+        if name == "required_page_keywords":
+            # Only a missing keyword can decide here: taking a present one off the list changes nothing.
+            absent = F.transform("missing", lambda word: entry(word, False, others & (F.size("missing") == 1)))
+            return F.concat(F.transform(name, lambda word: entry(word, True, F.lit(False))), absent)
+        return F.transform(name, lambda word: entry(word, True, others & (F.size(name) == 1)))
+
+    counts = found.select(F.inline(F.concat(*map(hits, PAGE_LISTS)))).groupBy("list_name", "keyword").agg(
+        F.count_if("matched").alias("n_matches"), F.count_if("decisive").alias("n_decisive")
+    )
+    keywords = spark.createDataFrame([(name, word) for name in PAGE_LISTS for word in lists[name]], "list_name string, keyword string")
+    return keywords.join(counts, ["list_name", "keyword"], "left").fillna(0, ["n_matches", "n_decisive"])
+
+
 def approx_distinct_hosts(spark: SparkSession, folder: str) -> DataFrame:
     """Per archive: exact conversion-record count and a HyperLogLog++ estimate of distinct hosts.
 
@@ -175,14 +222,11 @@ def boilerplate_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Normalized lines found on pages of at least 20 distinct hosts, with host and page counts.
 
     Lines are aggregated per (line, host) first, so a line repeated on many pages of one host
-    shuffles once per host, not once per page.
+    shuffles once per host, not once per page. Redelivered copies count once, as pages are told apart
+    by their record.
     """
-    from crawlsift.functions.text import normalize_lower, split_lines
-
     wet = _wet(spark, folder).where((F.col("record_type") == "conversion") & F.col("target_uri").contains("://"))
-    recs = wet.select("record_id", url_host("target_uri").alias("host"), "payload").dropDuplicates(["record_id"])
-    from crawlsift.sources.wet import decode_utf8
-
+    recs = wet.select("record_id", url_host("target_uri").alias("host"), "payload")
     lines = recs.select("record_id", "host", F.explode(split_lines(decode_utf8("payload"))).alias("raw"))
     lines = lines.select("record_id", "host", normalize_lower("raw").alias("line")).where(F.col("line") != "")
     per_host = lines.groupBy("line", "host").agg(F.count_distinct("record_id").alias("pages"))

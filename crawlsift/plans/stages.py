@@ -7,9 +7,12 @@ line. Each stage is a DataFrame function; the ``*_stage`` jobs take a session an
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlsift.functions.minhash import BANDS, ROWS_PER_BAND
 from crawlsift.functions.text import (
     NEWLINE_PATTERN,
     clean_unicode,
@@ -19,7 +22,7 @@ from crawlsift.functions.text import (
     strip_ws,
 )
 from crawlsift.operators.language import LanguageModel, is_english
-from crawlsift.operators.lines import MIN_CHARS, cut_sections_in_array, low_value_reason
+from crawlsift.operators.lines import MAX_PUNCT_PER_WORD, MIN_CHARS, MIN_WORDS, cut_sections_in_array, low_value_reason
 from crawlsift.operators.near_dedup import first_wins_dedup
 from crawlsift.operators.ordered import dense_positions
 from crawlsift.operators.tokenizer import Vocabulary, tokens
@@ -46,6 +49,23 @@ TOXICITY_REASONS = ("toxic", "unscored")
 LINE_DEDUP_REASONS = ("few_words", "punctuation", "boilerplate", "duplicate")
 
 
+@dataclass(frozen=True)
+class CurationSettings:
+    """Thresholds of the line and document stages.
+
+    ``line_bands`` and ``doc_bands`` give the number of MinHash bands and of values in each; their
+    product is the number of permutations. More and shorter bands make less similar texts collide.
+    """
+
+    min_words: int = MIN_WORDS
+    max_punct: float = MAX_PUNCT_PER_WORD
+    line_bands: tuple[int, int] = (BANDS, ROWS_PER_BAND)
+    doc_bands: tuple[int, int] = (BANDS, ROWS_PER_BAND)
+
+
+USUAL = CurationSettings()
+
+
 def _land(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as parquet and read it back, so later steps reuse it instead of recomputing."""
     df.write.mode("errorifexists").parquet(path)
@@ -163,17 +183,22 @@ def toxicity_stage(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- line dedup
 
 
-def line_dedup(stage_lines: DataFrame, boilerplate: list[str]) -> DataFrame:
-    """Every body line with ``drop_reason``: few_words, punctuation, boilerplate, duplicate or null.
+def line_dedup(stage_lines: DataFrame, boilerplate: list[str], settings: CurationSettings = USUAL) -> DataFrame:
+    """Every body line of the stage files, tagged as by ``tag_lines`` in (file_name, line_no) order."""
+    return tag_lines(text_lines(stage_lines), LINE_KEY, boilerplate, settings)
+
+
+def tag_lines(lines: DataFrame, key: list[str], boilerplate: list[str], settings: CurationSettings = USUAL) -> DataFrame:
+    """Add ``drop_reason`` to every ``line``: few_words, punctuation, boilerplate, duplicate or null.
 
     Low-value lines never enter the band index; the others go through corpus-wide first-wins dedup
-    in (file_name, line_no) order.
+    in the order of ``key``.
     """
-    lines = text_lines(stage_lines).withColumn("drop_reason", low_value_reason("line", boilerplate))
+    lines = lines.withColumn("drop_reason", low_value_reason("line", boilerplate, settings.min_words, settings.max_punct))
     candidates = lines.where(F.col("drop_reason").isNull())
-    keyed = with_bands(candidates.select(*LINE_KEY, F.col("line").alias("text")))
-    kept = first_wins_dedup(keyed, LINE_KEY).withColumn("__kept", F.lit(True))
-    out = lines.join(kept, LINE_KEY, "left")
+    keyed = with_bands(candidates.select(*key, F.col("line").alias("text")), banding=settings.line_bands)
+    kept = first_wins_dedup(keyed, key).withColumn("__kept", F.lit(True))
+    out = lines.join(kept, key, "left")
     reason = F.coalesce(F.col("drop_reason"), F.when(F.col("__kept").isNull(), F.lit("duplicate")))
     return out.withColumn("drop_reason", reason).drop("__kept")
 
@@ -200,7 +225,7 @@ def surviving_lines(stage_lines: DataFrame, kept: DataFrame) -> DataFrame:
     return classify_lines(stage_lines).join(keys, ["file_name", "line_no"], "left").where(framing | F.col("__k").isNotNull())
 
 
-def line_dedup_stage(spark: SparkSession, folder: str) -> DataFrame:
+def line_dedup_stage(spark: SparkSession, folder: str, settings: CurationSettings = USUAL) -> DataFrame:
     """Body lines that are not low-value and share no band with an earlier kept line.
 
     Writes, under a new work folder: the tagged body lines, per-file counts by reason (``counts``)
@@ -209,7 +234,7 @@ def line_dedup_stage(spark: SparkSession, folder: str) -> DataFrame:
     """
     stage = read_table(spark, folder, "stage_lines")
     out = new_work_dir(spark, "line-dedup")
-    tagged = _land(line_dedup(stage, _boilerplate(spark, folder)).select("file_name", "line_no", "line", "drop_reason"), f"{out}/lines")
+    tagged = _land(line_dedup(stage, _boilerplate(spark, folder), settings).select("file_name", "line_no", "line", "drop_reason"), f"{out}/lines")
     file_counts(tagged, stage).write.parquet(f"{out}/counts")
     kept = tagged.where(F.col("drop_reason").isNull()).select("file_name", "line_no", "line")
     carried = surviving_lines(stage, kept)
@@ -237,14 +262,13 @@ def corpus_documents(stage_lines: DataFrame) -> DataFrame:
 
 def doc_dedup(stage_lines: DataFrame) -> DataFrame:
     """Documents kept by first-wins band dedup in (file_name, doc_line) order."""
-    return first_documents(corpus_documents(stage_lines))
+    return first_documents(corpus_documents(stage_lines)).select(*DOC_KEY, "url", "text")
 
 
-def first_documents(docs: DataFrame) -> DataFrame:
-    """Documents (``file_name, doc_line, url, text``) without those that share a band with an earlier kept one."""
-    keyed = with_bands(docs.select(*DOC_KEY, "text"))
-    kept = first_wins_dedup(keyed, DOC_KEY)
-    return docs.join(kept, DOC_KEY, "left_semi").select(*DOC_KEY, "url", "text")
+def first_documents(docs: DataFrame, settings: CurationSettings = USUAL, key: list[str] = DOC_KEY) -> DataFrame:
+    """Documents (``key`` and ``text``) without those that share a band with an earlier kept one."""
+    keyed = with_bands(docs.select(*key, "text"), banding=settings.doc_bands)
+    return docs.join(first_wins_dedup(keyed, key), key, "left_semi")
 
 
 def corpus_file_lines(docs: DataFrame) -> DataFrame:
@@ -258,7 +282,7 @@ CORPUS_FILE = "global_deduplicated.txt"
 NORMALIZED_FILE = "normalized.txt"
 
 
-def doc_dedup_stage(spark: SparkSession, folder: str) -> DataFrame:
+def doc_dedup_stage(spark: SparkSession, folder: str, settings: CurationSettings = USUAL) -> DataFrame:
     """The first document of each group of near-duplicate documents, in corpus order.
 
     Writes, under a new work folder: the kept documents, the corpus file of kept documents in
@@ -268,7 +292,8 @@ def doc_dedup_stage(spark: SparkSession, folder: str) -> DataFrame:
     stage = read_table(spark, folder, "stage_lines")
     out = new_work_dir(spark, "doc-dedup")
     docs = _land(documents(stage, sep="\n").where(F.col("n_lines") > 0), f"{out}/all_documents")
-    kept = _land(first_documents(docs.withColumn("text", F.replace("text", F.lit("\n"), F.lit(" ")))), f"{out}/documents")
+    joined = docs.withColumn("text", F.replace("text", F.lit("\n"), F.lit(" ")))
+    kept = _land(first_documents(joined, settings).select(*DOC_KEY, "url", "text"), f"{out}/documents")
     n_docs, n_kept = docs.count(), kept.count()
     spark.createDataFrame([(n_docs, n_kept, n_docs - n_kept)], "documents bigint, unique_docs bigint, duplicate_docs bigint").write.parquet(
         f"{out}/counts"

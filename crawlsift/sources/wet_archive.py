@@ -17,6 +17,7 @@ import gzip
 import io
 import os
 import urllib.request
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -119,12 +120,25 @@ def iter_records(stream) -> Iterator[tuple[int, dict[str, str], bytes]]:
         payload = stream.read(length)
         if len(payload) != length:
             raise ArchiveError(f"record {pos} is truncated: {len(payload)} of {length} bytes")
+        end = (b"\r\n" if line.endswith(b"\r\n") else b"\n") * 2
+        if stream.read(len(end)) != end:
+            raise ArchiveError(f"record {pos} does not end after the {length} bytes of its Content-Length")
         yield pos, headers, payload
         pos += 1
 
 
 def read_archive(shard: str, uri: str, batch_rows: int = BATCH_ROWS, batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Stream one archive as Arrow batches of ``RAW_SCHEMA`` rows."""
+    """Stream the archive at ``uri`` as Arrow batches of ``RAW_SCHEMA`` rows."""
+    try:
+        with open_archive(uri) as raw:
+            yield from parse_archive(shard, raw, batch_rows, batch_bytes)
+    except (OSError, ArchiveError) as exc:
+        raise ArchiveError(f"cannot read archive {shard} at {uri}: {exc}") from exc
+
+
+def parse_archive(shard: str, raw, batch_rows: int = BATCH_ROWS, batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Records of a gzipped archive as Arrow batches of ``RAW_SCHEMA`` rows; raises ``ArchiveError`` if it is
+    cut off or damaged."""
     cols: dict[str, list] = {f.name: [] for f in _ARROW_SCHEMA}
     size = 0
 
@@ -135,7 +149,7 @@ def read_archive(shard: str, uri: str, batch_rows: int = BATCH_ROWS, batch_bytes
         return batch
 
     try:
-        with open_archive(uri) as raw, gzip.GzipFile(fileobj=raw) as unzipped:
+        with gzip.GzipFile(fileobj=raw) as unzipped:
             stream = io.BufferedReader(unzipped, buffer_size=1 << 20)
             for pos, headers, payload in iter_records(stream):
                 cols["shard"].append(shard)
@@ -150,8 +164,8 @@ def read_archive(shard: str, uri: str, batch_rows: int = BATCH_ROWS, batch_bytes
                 if len(cols["doc_pos"]) >= batch_rows or size >= batch_bytes:
                     yield flush()
                     size = 0
-    except (OSError, EOFError, gzip.BadGzipFile, ArchiveError) as exc:
-        raise ArchiveError(f"cannot read archive {shard} at {uri}: {exc}") from exc
+    except (OSError, EOFError, zlib.error) as exc:
+        raise ArchiveError(f"not complete gzip data: {exc}") from exc
     if cols["doc_pos"]:
         yield flush()
 
