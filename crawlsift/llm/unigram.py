@@ -24,7 +24,7 @@ MARK = "▁"
 # An uncovered character scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 # Words whose ids a task keeps.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 130_000
 # Characters of texts that are encoded together, and number and length of words searched side by side.
 TOGETHER = 1 << 19
 WORDS_AT_ONCE = 4000
