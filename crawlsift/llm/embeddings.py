@@ -3,12 +3,15 @@
 Each pass gives every vector the signs of its products with 63 random directions and sorts the
 vectors of a label by these signs, so that similar vectors tend to be neighbours. The sorted rows are
 cut into windows of bounded size, all pairs within a window are compared exactly, and the pairs that
-pass are united over the passes. The number of passes grows with the logarithm of the largest label,
-so that a pair at the threshold shares a window in one of them with probability ``1 - miss``.
+pass are united over the passes.
 
-A group of mutually similar vectors that is larger than a window can't be settled that way, as no
-order tells its members apart. Windows of the first pass in which some vector links with a large part
-of the others are therefore also compared with each other, one pair of windows to a task group.
+How well that works depends on the vectors: where unrelated ones already resemble each other, many
+signs are needed to tell them apart, and close pairs are split on the way. So every vector's chance to
+miss a partner at the threshold is measured, from how many signs its windows are apart from the rest
+of the label and how near to zero its products are. Passes are added while that is cheaper than
+comparing the vectors whose chance is still above ``MISS`` with their whole label, which then settles
+these exactly. Members of a group of similar vectors that is larger than a window always end there, as
+no order tells them apart.
 
 A pair is counted in the first window that it shares, so links are never listed or sorted out; each
 window returns a count for each vector and one edge for each linked vector. Equal vectors are
@@ -18,6 +21,7 @@ compared once and count as often as they occur.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,35 +35,99 @@ WINDOW = 1024
 MISS = 1e-3
 SEED = 11
 SIGNS = 63
-# A window is dense if a vector links with at least this part of it.
-DENSE = 1 / 16
+# Products that one step holds in memory.
+PRODUCTS = 1 << 22
+# Total passes to choose from, as multiples of the first ones.
+MORE = (1, 1.5, 2, 3, 4, 6, 8, 12, 16, 24, 32)
 
 
 def pass_count(largest: int, threshold: float, window: int = WINDOW, miss: float = MISS) -> int:
-    """Passes after which a pair at the threshold has shared a window with probability ``1 - miss``."""
+    """Passes after which a pair at the threshold has shared a window with probability ``1 - miss``, if
+    the vectors are spread evenly around zero; the least that any label needs."""
     same_sign = 1 - math.acos(min(1.0, threshold)) / math.pi
     shared = same_sign ** (1 + max(0.0, math.log2(max(1, largest) / window)))
     return max(2, math.ceil(math.log(miss) / math.log(1 - min(shared, 1 - 1e-9))))
 
 
+def _products(vectors: pd.Series, passes: int, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers and their products with the directions of each pass, for unit vectors."""
+    sizes = vectors.map(len).to_numpy()
+    for size in np.unique(sizes):
+        directions = np.random.default_rng([seed, int(size)]).standard_normal((int(size), passes * SIGNS))
+        rows = np.flatnonzero(sizes == size)
+        for at in np.array_split(rows, -(-len(rows) * passes * SIGNS // PRODUCTS)):
+            if len(at):
+                found = np.stack([np.asarray(vectors.iloc[i], "float64") for i in at])
+                found /= np.linalg.norm(found, axis=1, keepdims=True)
+                yield at, (found @ directions).reshape(len(at), passes, SIGNS)
+
+
 def projection_keys(vector: Column, passes: int, seed: int) -> Column:
     """The sort key of each pass: the signs of random projections as one integer."""
 
     def keys(vectors: pd.Series) -> pd.Series:
-        rows = [np.asarray(v, "float64") for v in vectors]
-        out: list = [None] * len(rows)
-        sizes = np.array([len(v) for v in rows])
-        for size in np.unique(sizes):
-            at = np.flatnonzero(sizes == size)
-            directions = np.random.default_rng([seed, int(size)]).standard_normal((int(size), passes * SIGNS))
-            signs = (np.stack([rows[i] for i in at]) @ directions > 0).reshape(len(at), passes, SIGNS)
-            for i, found in zip(at, signs @ (1 << np.arange(SIGNS, dtype="int64"))[::-1]):
+        out: list = [None] * len(vectors)
+        for at, products in _products(vectors, passes, seed):
+            for i, found in zip(at, (products > 0) @ (1 << np.arange(SIGNS, dtype="int64"))[::-1]):
                 out[i] = found.tolist()
         return pd.Series(out)
 
     return F.pandas_udf(keys, "array<long>")(vector)
 
 
+def log_missed(vector: Column, depths: Column, passes: int, threshold: float, seed: int) -> Column:
+    """Logarithm of the chance that a partner at the threshold shares no window with the vector.
+
+    ``depths`` has for each pass how many leading signs a partner must share to be in the same window
+    for certain. A partner's product is normally distributed around ``threshold`` times the vector's
+    own, so a sign is the less certain to be shared the nearer the product is to zero.
+    """
+    scale = threshold / math.sqrt(max(1e-12, 1 - threshold * threshold))
+
+    def missed(vectors: pd.Series, depths: pd.Series) -> pd.Series:
+        grid = np.linspace(0, 8, 2049)
+        same = np.log([(1 + math.erf(x / math.sqrt(2))) / 2 for x in grid])
+        out = np.zeros(len(vectors))
+        for at, products in _products(vectors, passes, seed):
+            depth = np.stack(depths.iloc[at].to_list())
+            needed = np.arange(SIGNS) < depth[:, :, None]
+            shared = np.exp(np.where(needed, np.interp(np.abs(products) * scale, grid, same), 0).sum(axis=2))
+            out[at] = np.log1p(-np.minimum(np.where(depth > SIGNS, 0, shared), 1 - 1e-9)).sum(axis=1)
+        return pd.Series(out)
+
+    return F.pandas_udf(missed, "double")(vector, depths)
+
+
+def place(alike: DataFrame, passes: int, threshold: float, seed: int) -> DataFrame:
+    """For each node its window in every pass, and ``missed`` as ``log_missed`` gives it."""
+    order = alike.select("node", "label", F.posexplode(projection_keys(F.col("vector"), passes, seed)).alias("pass", "key"))
+    placed = dense_positions(order, ["pass", "label", "key", "node"], "position")
+    placed = land(placed.withColumn("window", F.floor(F.col("position") / WINDOW)), "positions")
+    cut = ["pass", "label", "window"]
+    ends = placed.groupBy(*cut).agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    along = Window.partitionBy("pass", "label").orderBy("window")
+    ends = ends.select(*cut, F.lag("last").over(along).alias("before"), F.lead("first").over(along).alias("after"))
+
+    def depth(outside: str) -> Column:
+        differs = F.col("key").bitwiseXOR(F.col(outside))
+        return F.when(differs == 0, SIGNS + 1).when(differs > 0, SIGNS + 1 - F.length(F.bin(differs))).otherwise(0)
+
+    seen = placed.join(ends, cut).select("node", F.struct("pass", "window", F.greatest(depth("before"), depth("after")).alias("depth")).alias("at"))
+    seen = seen.groupBy("node").agg(F.array_sort(F.collect_list("at")).alias("at"))
+    found = alike.select("node", "vector").join(seen, "node")
+    missed = log_missed(F.col("vector"), F.col("at.depth"), passes, threshold, seed)
+    return land(found.select("node", F.col("at.window").alias("windows"), missed.alias("missed")), "windows")
+
+
+def added_passes(ready: DataFrame, passes: int) -> int:
+    """How many more passes make the whole comparison cheapest, by what the first ones missed."""
+    whole = ready.groupBy("label").agg((F.count("*") / WINDOW).alias("whole"))
+    # A vector left open meets every window of its label, in a comparison of two windows at once.
+    costs = [F.sum(m * passes + F.when(F.col("missed") * m > math.log(MISS), 4 * F.col("whole")).otherwise(0)) for m in MORE]
+    costs = ready.join(whole, "label").agg(*costs).first()
+    return math.ceil(passes * (min(zip(costs, MORE))[1] - 1)) if costs[0] else 0
+
+
 def _local_groups(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric link matrix, the first row that it reaches."""
     group = np.arange(len(linked))
@@ -72,8 +140,12 @@ def _local_groups(linked: np.ndarray) -> np.ndarray:
 
 def compare_window(key: tuple, rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Links of one window: for each linked vector the number of partners, their copies included, and
-    a vector of the same group to join it to. ``key`` is (pass, window, other window)."""
-    turn, one, other = key
+    a vector of the same group to join it to.
+
+    ``key`` is (pass, window, window), or (-1, block, window) where a block of open vectors, marked by
+    ``asks``, meets a window. There the open vectors of the window count nothing, as they ask for
+    themselves elsewhere."""
+    turn = key[0]
     sizes = rows["vector"].map(len).to_numpy()
     vectors = np.zeros((len(rows), int(sizes.max())))
     for i, v in enumerate(rows["vector"]):
@@ -82,24 +154,22 @@ def compare_window(key: tuple, rows: pd.DataFrame, threshold: float) -> pd.DataF
     seen, label = np.stack(rows["windows"]), rows["label"].to_numpy()
     linked = (vectors @ vectors.T >= threshold) & (label[:, None] == label) & (sizes[:, None] == sizes)
     np.fill_diagonal(linked, False)
-    reach = linked.sum(axis=1).max(initial=0)
-    if one != other:
+    still_open = rows["open"].to_numpy(bool)
+    if turn < 0:
+        asks = rows["asks"].to_numpy(bool)
         linked &= seen[:, None, 0] != seen[None, :, 0]
-    else:
+        linked &= (asks[:, None] & ~asks) | (~still_open[:, None] & asks)
+    elif turn:
+        linked &= ~(still_open[:, None] | still_open)
+        i, j = np.nonzero(linked)
         for earlier in range(turn):
-            linked &= seen[:, None, earlier] != seen[None, :, earlier]
-        if turn:
-            dense = rows["dense"].to_numpy(bool)
-            linked &= ~(dense[:, None] & dense)
-    at = np.flatnonzero(linked.any(axis=1))
+            again = seen[i, earlier] == seen[j, earlier]
+            linked[i[again], j[again]] = False
+            i, j = i[~again], j[~again]
+    tied = linked | linked.T
+    at = np.flatnonzero(tied.any(axis=1))
     node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-    return pd.DataFrame({
-        "node": node[at],
-        "links": linked[at] @ copies,
-        "joined": node[_local_groups(linked)[at]],
-        "window": one,
-        "dense": bool(reach >= DENSE * WINDOW),
-    })
+    return pd.DataFrame({"node": node[at], "links": linked[at] @ copies, "joined": node[_local_groups(tied)[at]]})
 
 
 def near_vectors(
@@ -120,30 +190,26 @@ def near_vectors(
     alike = rows.where("content IS NOT NULL").groupBy("content").agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("vector").alias("vector"))
     largest = rows.where("content IS NOT NULL").groupBy("label").count().agg(F.max("count")).first()[0] or 0
     passes = pass_count(largest, threshold)
-    alike = land(alike.withColumn("keys", projection_keys(F.col("vector"), passes, seed)), "distinct-vectors")
-
-    order = alike.select("node", "label", F.posexplode("keys").alias("pass", "key"))
-    placed = dense_positions(order, ["pass", "label", "key", "node"], "position")
-    windows = placed.groupBy("node").agg(F.array_sort(F.collect_list(F.struct("pass", F.floor(F.col("position") / WINDOW).alias("window")))).window.alias("windows"))
-    ready = land(alike.drop("keys", "content").join(windows, "node"), "windows")
-
-    schema = "node long, links long, joined long, window long, dense boolean"
+    alike = land(alike, "distinct-vectors")
+
+    ready = land(alike.drop("content").join(place(alike, passes, threshold, seed), "node"), "placed-vectors")
+    more = added_passes(ready, passes)
+    if more:
+        added = place(alike, more, threshold, seed + 1).select("node", F.col("windows").alias("more"), F.col("missed").alias("less"))
+        ready = ready.join(added, "node").withColumn("windows", F.concat("windows", "more")).withColumn("missed", F.col("missed") + F.col("less")).drop("more", "less")
+    ready = land(ready.withColumn("open", F.col("missed") > math.log(MISS)).withColumn("asks", F.lit(False)).drop("missed"), "ready-vectors")
+
+    shared = ready.select("*", F.posexplode("windows").alias("pass", "one")).withColumn("other", F.col("one"))
+    # Blocks of open vectors meet every window of the first pass that holds one of their labels.
+    blocks = dense_positions(ready.where("open"), ["label", "node"], "position")
+    blocks = land(blocks.withColumn("one", F.floor(F.col("position") / WINDOW)).withColumn("asks", F.lit(True)).drop("position"), "open-vectors")
+    own = ready.withColumn("other", F.element_at("windows", 1))
+    tiles = blocks.select("label", "one").distinct().join(own.select("label", "other").distinct(), "label").select("one", "other").distinct()
+    tiles = land(tiles.withColumn("pass", F.lit(-1)), "open-tiles")
+    meeting = blocks.join(tiles, "one").unionByName(own.join(tiles, "other"))
     compare = lambda key, group: compare_window(key, group, threshold)
-    own = F.element_at("windows", 1)
-    first = ready.withColumn("dense", F.lit(False)).groupBy(F.lit(0).alias("pass"), own.alias("one"), own.alias("other"))
-    first = land(first.applyInPandas(compare, schema), "first-pass")
-
-    dense = land(first.where("dense").select(F.col("window").alias("one"), F.lit(True).alias("dense")).distinct(), "dense-windows")
-    ready = ready.withColumn("one", own).join(dense, "one", "left").withColumn("dense", F.coalesce("dense", F.lit(False)))
-    later = ready.select("*", F.explode(F.sequence(F.lit(1), F.lit(passes - 1))).alias("pass"))
-    later = later.withColumn("one", F.element_at("windows", F.col("pass") + 1)).withColumn("other", F.col("one"))
-    # Pairs of dense windows that hold a label in common, each pair with the rows of both.
-    held = ready.where("dense").select("label", "one").distinct()
-    pairs = held.join(held.withColumnRenamed("one", "other"), "label").where("one < other").select("one", "other").distinct()
-    sides = land(pairs.select("one", "other", F.explode(F.array("one", "other")).alias("side")), "dense-pairs")
-    crossing = ready.where("dense").withColumnRenamed("one", "side").join(sides, "side").drop("side").withColumn("pass", F.lit(0))
-    rest = later.unionByName(crossing).groupBy("pass", "one", "other").applyInPandas(compare, schema)
-    found = first.union(land(rest, "later-passes"))
+    found = shared.unionByName(meeting).groupBy("pass", "one", "other").applyInPandas(compare, "node long, links long, joined long")
+    found = land(found, "links")
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_groups(found.select(F.col("node").alias("a"), F.col("joined").alias("b")), "near-vectors")

@@ -56,6 +56,25 @@ def test_near_vectors(spark, monkeypatch, window):
             assert got[r[0]].component_id == (min(rows[j][0] for j in seen) if r[0] is not None else None)
 
 
+def links_found(spark, vectors, threshold=0.98):
+    """Links found and all links, for vectors of one label."""
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in embeddings.near_vectors(table, threshold).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (unit @ unit.T >= threshold).sum(axis=1) - 1
+    assert all(got[i] <= n for i, n in enumerate(want))
+    return sum(got.values()), want.sum()
+
+
+def test_near_vectors_among_similar_ones(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "WINDOW", 32)
+    rng = np.random.default_rng(2)
+    vectors = 3 * np.ones(64) + rng.standard_normal((2000, 64))  # unrelated ones have a cosine of 0.9
+    near = vectors[:1000] + 0.6 * rng.standard_normal((1000, 64))
+    found, every = links_found(spark, np.concatenate([vectors, near]))
+    assert every > 1000 and found >= 0.998 * every
+
+
 def test_near_vectors_of_nothing(spark):
     assert embeddings.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int"), 0.98).count() == 0
 
