@@ -75,6 +75,14 @@ def test_near_vectors_among_similar_ones(spark, monkeypatch):
     assert every > 1000 and found >= 0.998 * every
 
 
+def test_near_vectors_of_a_group_larger_than_windows(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "WINDOW", 256)
+    rng = np.random.default_rng(3)
+    group = rng.standard_normal(64) + 0.08 * rng.standard_normal((600, 64))
+    found, every = links_found(spark, np.concatenate([group, rng.standard_normal((5400, 64))]))
+    assert every == 600 * 599 and found == every
+
+
 def test_near_vectors_of_nothing(spark):
     assert embeddings.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int"), 0.98).count() == 0
 
