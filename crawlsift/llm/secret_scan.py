@@ -2,13 +2,13 @@
 
 Clear findings are key assignments, access keys and long hexadecimal strings. A client name, a random
 looking string or an address alone means little, so these are reported only where the other parts of
-a credential stand within ``SCOPE`` characters: a name needs a secret, a secret a name, and an address
+a credential stand within ``SCOPE`` characters, from the end of one to the start of the next: a name needs a secret, a secret a name, and an address
 both.
 
 Parts meet in an interval join. The text of a document is cut into cells of ``SCOPE`` characters, and
-each cell gives its first and last part of each role to itself and its two neighbours. A part that
-has a fitting one in reach finds it among these, so no pairs are made and a document with very many
-parts spreads over its cells. Everything runs as DataFrame expressions.
+each cell gives the smallest start and the largest end of the parts of each role that touch it to itself
+and its two neighbours. A part that has a fitting one in reach finds it by these, so no pairs are made
+and a document with very many parts spreads over its cells. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -87,13 +87,12 @@ def spans_text(spans: Column | str) -> Column:
 def confirmed(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     """The weak rows of ``parts(id, text_key, span)`` whose complementary parts are in reach."""
     same = ["text_key", "cell"]
-    placed = parts.select("id", "text_key", "span", F.floor(F.col("span.start") / scope).alias("cell"))
-    ends = placed.groupBy("id", *same, F.col("span.role").alias("role")).agg(F.min("span.start").alias("first"), F.max("span.start").alias("last"))
+    placed = parts.select("id", "text_key", "span", F.explode(F.sequence(F.floor(F.col("span.start") / scope), F.floor(F.col("span.end") / scope))).alias("cell"))
+    ends = placed.groupBy("id", *same, F.col("span.role").alias("role")).agg(F.min("span.start").alias("first"), F.max("span.end").alias("last"))
     reach = ends.withColumn("cell", F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)))
     p, r = placed.where(F.col("span.kind").isin([w.kind for w in WEAK])).alias("p"), reach.alias("r")
-    start = F.col("p.span.start")
     meets = F.col("p.id").eqNullSafe(F.col("r.id")) & (F.col("p.text_key") == F.col("r.text_key")) & (F.col("p.cell") == F.col("r.cell"))
-    meets &= (F.col("r.first") <= start + scope) & (F.col("r.last") >= start - scope)
+    meets &= (F.col("r.first") <= F.col("p.span.end") + scope) & (F.col("r.last") >= F.col("p.span.start") - scope)
     near = p.join(r, meets).groupBy("p.id", "p.text_key", "p.span")
     has = lambda role: F.max(F.col("r.role") == role)
     near = near.agg(has("name").alias("name"), has("secret").alias("secret"))
