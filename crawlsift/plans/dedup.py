@@ -137,45 +137,58 @@ def near_dup_clusters(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Banding used to find candidate earlier duplicates for the near-duplicate rate: 32 bands of 4 rows
-# collide with probability above 0.9999 at Jaccard 0.8.
+# Banding used to find candidate earlier duplicates for the near-duplicate rate: 32 bands of 8 values
+# collide with probability 0.997 at Jaccard 0.8, and once in 100,000 pairs at 0.15.
 RATE_BANDS = 32
-RATE_ROWS = 4
+RATE_ROWS = 8
 RATE_THRESHOLD = 0.8
+# Members of a bucket that meet as many others in one group of a join.
+RATE_BLOCK = 1024
+
+
+def _with_similar_partner(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """The ``ord`` of ``pairs(ord, partner)`` whose word sets reach the threshold."""
+    partners = words.select(F.col("ord").alias("partner"), F.col("words").alias("pwords"))
+    both = pairs.distinct().join(words.select("ord", "words"), "ord").join(partners, "partner")
+    inter = F.size(F.array_intersect("words", "pwords"))
+    union = F.size("words") + F.size("pwords") - inter
+    return both.where(inter >= F.lit(RATE_THRESHOLD) * union).select("ord").distinct()
 
 
 def approx_near_dup_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per archive, the share of pages with an earlier page of word-set Jaccard >= 0.8 (estimated).
 
-    Each page is compared exactly only with the earliest page of each of its 32 band buckets, so
-    the work per page is bounded; pages with an identical word set to an earlier page count exactly.
+    Pages with the word set of an earlier page count at once. The first page of each distinct set is
+    compared with the earliest page of its band buckets, which settles most copies, and if that isn't
+    similar, with all earlier pages of these buckets. Large buckets are compared in blocks.
     """
     pages = _pages(spark, folder).select(*PAGE_KEY, "text")
-    keyed = pages.select(
-        F.struct(*PAGE_KEY).alias("ord"),
-        "shard",
-        F.array_sort(word_hashes("text")).alias("words"),
-    ).withColumn("sig", minhash_from_hashes("words"))
-    keyed = keyed.withColumn("bands", band_keys("sig", RATE_BANDS, RATE_ROWS))
-    exploded = keyed.select("ord", F.posexplode("bands").alias("band", "bucket"))
-    first = exploded.groupBy("band", "bucket").agg(F.min("ord").alias("bmin"))
-    partners = (
-        exploded.join(first, ["band", "bucket"])
-        .where(F.col("ord") != F.col("bmin"))
-        .select("ord", "bmin")
-        .distinct()
-    )
-    words = keyed.select("ord", "words")
-    pairs = partners.join(words, "ord").join(
-        words.select(F.col("ord").alias("bmin"), F.col("words").alias("pwords")), "bmin"
-    )
-    inter = F.size(F.array_intersect("words", "pwords"))
-    union = F.size(F.array_union("words", "pwords"))
-    dups = pairs.where(inter >= F.lit(RATE_THRESHOLD) * union).select("ord").distinct().withColumn("dup", F.lit(1))
-    flagged = keyed.select("ord", "shard").join(dups, "ord", "left")
+    keyed = pages.select(F.struct(*PAGE_KEY).alias("ord"), "shard", F.array_sort(word_hashes("text")).alias("words"))
+    keyed = materialize(keyed.withColumn("set", F.xxhash64("words")))
+    firsts = keyed.groupBy("set").agg(F.min("ord").alias("ord")).select("ord")
+    words = materialize(keyed.join(firsts, "ord", "left_semi").select("ord", "words"))
+
+    bands = band_keys(minhash_from_hashes("words", RATE_BANDS * RATE_ROWS), RATE_BANDS, RATE_ROWS)
+    members = words.select("ord", F.size("words").alias("n"), F.posexplode(bands).alias("band", "values"))
+    members = materialize(members.select("ord", "n", F.xxhash64("band", "values").alias("bucket")))
+    buckets = members.groupBy("bucket").agg(F.min("ord").alias("partner"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = materialize(members.join(buckets, "bucket"))
+    settled = materialize(_with_similar_partner(members.where("ord != partner").select("ord", "partner"), words))
+
+    blocks = F.ceil(F.col("size") / RATE_BLOCK)
+    members = members.withColumn("block", F.pmod(F.xxhash64("ord"), blocks))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
+    later = members.join(settled, "ord", "left_anti").select("bucket", "ord", "n", F.col("block").alias("row"), every.alias("col"))
+    earlier = members.select("bucket", F.col("ord").alias("partner"), F.col("n").alias("pn"), F.col("block").alias("col"), every.alias("row"))
+    fits = F.least("n", "pn") >= F.lit(RATE_THRESHOLD) * F.greatest("n", "pn")
+    pairs = later.join(earlier, ["bucket", "row", "col"]).where((F.col("partner") < F.col("ord")) & fits).select("ord", "partner")
+    settled = settled.union(_with_similar_partner(pairs, words))
+
+    unique = words.select("ord").join(settled, "ord", "left_anti").withColumn("dup", F.lit(0))
+    flagged = keyed.select("ord", "shard").join(unique, "ord", "left")
     return flagged.groupBy("shard").agg(
         F.count(F.lit(1)).alias("n_pages"),
-        (F.sum(F.coalesce("dup", F.lit(0))) / F.count(F.lit(1))).cast("double").alias("dup_share"),
+        (F.sum(F.coalesce("dup", F.lit(1))) / F.count(F.lit(1))).cast("double").alias("dup_share"),
     )
 
 

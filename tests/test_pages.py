@@ -1,6 +1,7 @@
 """Record and page jobs against a straightforward Python reading of the archive table."""
 
 import hashlib
+import random
 from collections import Counter, defaultdict
 
 import brute
@@ -185,6 +186,16 @@ def test_near_dup_rate_within_tolerance(spark, folder):
         assert abs(got[s][1] - exact) <= max(0.02, 0.1 * exact)
 
 
+def test_near_dup_rate_behind_less_similar_pages(spark, monkeypatch):
+    page = [f"w{i}" for i in range(100)]
+    parts = [("a", random.Random(i).sample(page, 75)) for i in range(60)]  # each has a similarity of 0.75 with the page
+    texts = [*parts, ("b", page), ("c", page[::-1]), ("c", page[5:])]
+    rows = [(shard, i, " ".join(words)) for i, (shard, words) in enumerate(texts)]
+    monkeypatch.setattr(dedup, "_pages", lambda *a: spark.createDataFrame(rows, "shard string, doc_pos long, text string"))
+    got = {r.shard: (r.n_pages, r.dup_share) for r in dedup.approx_near_dup_rate(spark, "").collect()}
+    assert got == {"a": (60, 0), "b": (1, 0), "c": (2, 1)}
+
+
 def test_distinct_hosts_within_five_percent(spark, folder):
     hosts = defaultdict(set)
     recs = Counter()
