@@ -85,8 +85,9 @@ def exact_rest(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
 
 
 def fit_source(plan: pd.DataFrame) -> pd.DataFrame:
-    """Passes over all documents of one source, and how many more to take of each length."""
-    plan = plan.sort_values("size", ignore_index=True)
+    """Passes over all documents of one source, and how many more to take of each length. Lengths with
+    equal claims go by ``turn``, so that short and long documents are drawn alike."""
+    plan = plan.sort_values(["turn", "size"], ignore_index=True)
     size, docs = plan["size"].to_numpy("int64"), plan["docs"].to_numpy("int64")
     total, target = int((size * docs).sum()), round(float(plan["target"].iloc[0]))
     passes = target // total if total else 0
@@ -99,7 +100,7 @@ def fit_source(plan: pd.DataFrame) -> pd.DataFrame:
         if rest > SEARCH_WORDS and 0 < size[i] <= rest and take[i] < docs[i]:
             take[i] += 1
             rest -= int(size[i])
-    for i in np.flatnonzero(size)[::-1]:
+    for i in np.argsort(-size, kind="stable")[: np.count_nonzero(size)]:
         more = min(int(docs[i] - take[i]), -(-max(0, rest - SEARCH_WORDS) // int(size[i])), rest // int(size[i]))
         take[i] += more
         rest -= more * int(size[i])
@@ -130,7 +131,8 @@ def mix(
     sizes = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("docs")).alias("source_size"))
     targets = land(source_targets(sizes, weights, share, most), "targets").withColumnRenamed("source", "of")
     same = F.col("source").eqNullSafe(F.col("of"))
-    fitted = lengths.join(targets, same).groupBy("source").applyInPandas(
+    turn = F.xxhash64(F.lit(seed), "source", "size")
+    fitted = lengths.join(targets, same).withColumn("turn", turn).groupBy("source").applyInPandas(
         fit_source, "source string, size long, docs long, passes long, take long"
     )
     parts = F.ceil(F.col("docs") / RANKED)
