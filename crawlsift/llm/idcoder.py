@@ -97,7 +97,7 @@ def encode_ids(ids: np.ndarray) -> bytes:
     if len(ids) and int(ids.max()) > MOST_ID:
         raise ValueError(f"ids above {MOST_ID} can't be coded")
     blocks = -(-len(ids) // BLOCK)
-    grid = np.zeros((blocks, BLOCK), "int64")
+    grid = np.zeros((blocks, BLOCK), "int32")
     grid.reshape(-1)[: len(ids)] = ids
     lengths = np.full(blocks, BLOCK)
     if blocks:
@@ -116,7 +116,7 @@ def encode_ids(ids: np.ndarray) -> bytes:
         n = blocks if step < lengths[-1] else blocks - 1
         if not n:
             break
-        now = columns[step, :n]
+        now = columns[step, :n].astype("int64")
         counts = model.look(n)
         outcome = np.where(model.guesses[0] == now, 0, np.where(model.guesses[1] == now, 1, 2))
         upto = np.cumsum(counts, axis=1)
@@ -167,7 +167,7 @@ def decode_ids(payloads: list[bytes]) -> list[np.ndarray]:
     words = np.zeros((blocks, max((len(b) for b in bodies), default=0) + 8), "uint64")
     for row, i in enumerate(order):
         words[row, : len(bodies[i])] = bodies[i]
-    columns = np.zeros((BLOCK, blocks), "int64")
+    columns = np.zeros((BLOCK, blocks), "int32")
     model, coder = _Model(blocks), _Range(blocks)
     read = np.full(blocks, 2)
     code = (words[:, 0] << HALF) | words[:, 1] if blocks else np.zeros(0, "uint64")

@@ -1,6 +1,6 @@
 """Token ids of a corpus in compressed, checksummed files.
 
-A file is a Parquet table with one row for each frame of some million ids: the documents in it, their
+A file is a Parquet table with one row for each frame of about a million ids: the documents in it, their
 numbers of ids, and the ids coded by ``idcoder``. Spark's own writer commits the files, so a task
 that is lost or runs twice leaves nothing behind. Frames are in ascending order of document id over
 all files, and a document is never split between frames.
@@ -21,31 +21,36 @@ from tokenizers import Tokenizer
 from crawlsift.llm.bpe import independent_parts
 from crawlsift.llm.idcoder import decode_ids, encode_ids
 
-FRAME_IDS = 4_000_000
-TEXTS_AT_ONCE = 1000
+# What a worker holds at once: the ids of a frame, the texts being encoded, and words met before.
+FRAME_IDS = 1_000_000
+TEXTS_AT_ONCE = 200
+WORDS_AT_ONCE = 10_000
 KNOWN_PARTS = 250_000
 FRAMES = "part int, frame int, doc_ids array<long>, sizes array<long>, payload binary"
 
 
 class TextEncoder:
-    """The library's ids of whole texts; words that recur are encoded once."""
+    """The library's ids of whole texts as 32-bit integers; words that recur are encoded once."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
     def _parts(self, text: str) -> list[str]:
         # Special tokens change what may be cut, so a text with one is encoded as a whole.
         return [text] if any(s in text for s in self.specials) else independent_parts(text)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[bytes]:
         cut = [self._parts(t) for t in texts]
         if len(self.known) > KNOWN_PARTS:
             self.known.clear()
         new = list(set().union(*cut).difference(self.known))
-        self.known.update(zip(new, (tuple(e.ids) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        return [[i for part in parts for i in self.known[part]] for parts in cut]
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            words = new[at : at + WORDS_AT_ONCE]
+            found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+            self.known.update(zip(words, (np.array(e.ids, "<u4").tobytes() for e in found)))
+        return [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
 
 
 def _frame(place: int, docs: list, ids: list[np.ndarray]) -> pa.RecordBatch:
@@ -68,12 +73,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, place, held, docs, ids = TextEncoder(definition.value), 0, 0, [], []
+        end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 keys, texts = (c.to_pylist() for c in batch.slice(at, TEXTS_AT_ONCE).columns)
                 for key, found in zip(keys, encoder.encode([t or "" for t in texts])):
                     docs.append(key)
-                    ids.append(np.array([*found, end_id], "uint32"))
+                    ids.append(np.frombuffer(found + end, "<u4"))
                     held += len(ids[-1])
                     if held >= FRAME_IDS:
                         yield _frame(place, docs, ids)
@@ -108,7 +114,7 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     names = ["doc_id", "start", "n_tokens", "ids_crc32", "token_ids"]
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + (", token_ids array<int>" if with_ids else "")
     frames = spark.read.schema(FRAMES).parquet(folder)
-    # One short row for each frame of some million ids.
+    # One short row for each frame of about a million ids.
     sizes = frames.select("part", "frame", F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x).alias("ids"))
     earlier = Window.orderBy("part", "frame").rowsBetween(Window.unboundedPreceding, -1)
     before = sizes.select("part", "frame", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("before"))
