@@ -42,6 +42,14 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def require_byte_level(spec: dict) -> None:
+    """Raise ValueError unless the definition cuts texts as ``PRETOKENS`` does and changes nothing before."""
+    cuts = spec.get("pre_tokenizer") or {}
+    plain = cuts.get("type") == "ByteLevel" and not cuts.get("add_prefix_space") and cuts.get("use_regex", True)
+    if spec.get("normalizer") or not plain or spec["model"].get("type") != "BPE":
+        raise ValueError("only byte-level BPE definitions without a normalizer or a prefix space are supported")
+
+
 class PrefixCounter:
     """Token counts of every prefix of a text, by dynamic programming over the last token.
 
@@ -52,6 +60,7 @@ class PrefixCounter:
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
+        require_byte_level(spec)
         letters = _byte_letters()
         spelled = lambda s: bytes(letters[c] for c in s)
         self.specials = [t["content"] for t in spec["added_tokens"]]

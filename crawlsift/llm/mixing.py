@@ -3,8 +3,8 @@
 Sources get a share of the wanted total by weight, at most ``most`` times their own size; what a
 source can't use goes to the others by weight. A source's budget then becomes whole passes over all
 of its documents and a rest. The rest is met from the number of documents of each exact length: an
-even share of every length first, then single documents, and a bounded-knapsack search for the last
-words. Within a length, a seeded hash of the id picks the documents, so reruns agree.
+even share of every length first, then single documents, and a bounded-knapsack search that chooses
+the last ones anew. Within a length, a seeded hash of the id picks the documents, so reruns agree.
 
 A source's plan has one row for each distinct length. Distinct lengths add up to no more than the
 source's size, so their number grows at most with its square root. Documents of one length are told
@@ -24,8 +24,8 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_PASSES = 2
 SEED = 7
-# Words that the exact search settles; larger rests are first cut down to this.
-SEARCH_WORDS = 1 << 15
+# Documents taken, and as many not taken, among which the exact search chooses anew.
+SEARCHED = 20
 # Documents of one length and source that one task ranks.
 RANKED = 512
 
@@ -59,53 +59,74 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
     return rated.select("source", "source_size", target.alias("target"))
 
 
+def reachable_sums(sums: np.ndarray, chosen: np.ndarray, size: int, bit: int, budget: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sums up to ``budget`` with and without one more document, ascending, and for each sum the
+    documents that make it, as bits."""
+    more = sums[: np.searchsorted(sums, budget - size, side="right")]
+    sums, first = np.unique(np.concatenate([sums, more + size]), return_index=True)
+    return sums, np.concatenate([chosen, chosen[: len(more)] | (1 << bit)])[first]
+
+
 def exact_rest(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length to take so that their words come closest to ``budget``
-    from below: a bounded knapsack over every reachable sum."""
-    used_by = np.full(budget + 1, -1)
-    reached = np.zeros(budget + 1, bool)
-    reached[0] = True
-    items: list[tuple[int, int]] = []
-    for i in np.flatnonzero((lengths > 0) & (lengths <= budget) & (counts > 0)):
-        left, batch = min(int(counts[i]), budget // int(lengths[i])), 1
-        while left and not reached[budget]:
-            batch = min(batch, left)
-            step = batch * int(lengths[i])
-            if step <= budget:
-                new = np.flatnonzero(reached[: budget + 1 - step] & ~reached[step:]) + step
-                reached[new], used_by[new] = True, len(items)
-                items.append((int(i), batch))
-            left, batch = left - batch, 2 * batch
-    take, at = np.zeros(len(lengths), np.int64), int(np.flatnonzero(reached)[-1])
-    while at:
-        i, batch = items[used_by[at]]
-        take[i] += batch
-        at -= batch * int(lengths[i])
+    from below: a bounded knapsack over all reachable sums.
+
+    The documents go in turn to one of two tables of sums, and the best pair of sums is looked up after
+    each, so the work depends on the number of documents and not on their lengths.
+    """
+    documents = np.repeat(np.arange(len(lengths)), np.where(lengths > 0, counts, 0))
+    tables = [(np.zeros(1, np.int64), np.zeros(1, np.int64)) for _ in range(2)]
+    best = pair = (0, 0)
+    for turn, i in enumerate(documents):
+        tables[turn % 2] = reachable_sums(*tables[turn % 2], int(lengths[i]), turn // 2, budget)
+        (left, _), (right, _) = tables
+        partner = np.searchsorted(right, budget - left, side="right") - 1
+        at = int(np.argmax(left + right[partner]))
+        best, pair = int(left[at] + right[partner[at]]), (at, int(partner[at]))
+        if best == budget:
+            break
+    take = np.zeros(len(lengths), np.int64)
+    for half, (at, (_, chosen)) in enumerate(zip(pair, tables)):
+        for turn, i in enumerate(documents[half::2]):
+            take[i] += int(chosen[at]) >> turn & 1
     return take
 
 
+def varied(counts: np.ndarray, most: int) -> np.ndarray:
+    """Up to ``most`` documents of as many lengths as there are, the first lengths first."""
+    pick = np.zeros_like(counts)
+    while (left := most - int(pick.sum())) > 0 and len(more := np.flatnonzero(counts > pick)):
+        pick[more[:left]] += 1
+    return pick
+
+
 def fit_source(plan: pd.DataFrame) -> pd.DataFrame:
     """Passes over all documents of one source, and how many more to take of each length. Lengths with
-    equal claims go by ``turn``, so that short and long documents are drawn alike."""
+    equal claims go by ``turn``, so that short and long documents are drawn alike.
+
+    The last ``SEARCHED`` documents taken and the next ones in line are left to the search for the
+    exact rest, whatever their lengths. A source of so few documents is thus searched as a whole.
+    """
     plan = plan.sort_values(["turn", "size"], ignore_index=True)
     size, docs = plan["size"].to_numpy("int64"), plan["docs"].to_numpy("int64")
     total, target = int((size * docs).sum()), round(float(plan["target"].iloc[0]))
     passes = target // total if total else 0
     rest = target - passes * total
     share = rest / total if total else 0.0
+    docs = np.where(size > 0, docs, 0)
     take = np.floor(docs * share).astype("int64")
     rest -= int((take * size).sum())
-    # One more of the lengths that lost most to rounding, then more of the longest, until the search can end it.
-    for i in np.argsort(take - docs * share, kind="stable"):
-        if rest > SEARCH_WORDS and 0 < size[i] <= rest and take[i] < docs[i]:
+    # One more of each length that fits, those that lost most to rounding first.
+    line = np.argsort(take - docs * share, kind="stable")
+    for i in line:
+        if size[i] <= rest and take[i] < docs[i]:
             take[i] += 1
             rest -= int(size[i])
-    for i in np.argsort(-size, kind="stable")[: np.count_nonzero(size)]:
-        more = min(int(docs[i] - take[i]), -(-max(0, rest - SEARCH_WORDS) // int(size[i])), rest // int(size[i]))
-        take[i] += more
-        rest -= more * int(size[i])
-    if 0 < rest <= SEARCH_WORDS:
-        take += exact_rest(size, docs - take, rest)
+    back = np.zeros_like(take)
+    back[line[::-1]] = varied(take[line[::-1]], SEARCHED)
+    ready = np.zeros_like(take)
+    ready[line] = varied((docs - take)[line], SEARCHED)
+    take += exact_rest(size, back + ready, rest + int((back * size).sum())) - back
     return plan[["source", "size", "docs"]].assign(passes=passes, take=take)
 
 
@@ -123,10 +144,18 @@ def mix(
     the mix takes the document).
 
     A null source is a source of its own. Documents without words are never taken. Rows with equal
-    ids and lengths may be told apart either way. An empty table gives an empty result.
+    ids and lengths may be told apart either way; rows without an id are drawn by their text. An empty
+    table gives an empty result.
     """
-    luck = (F.xxhash64(F.lit(seed), F.col(id_col)).bitwiseAND(F.lit((1 << 52) - 1)) / F.lit(float(1 << 52))).alias("luck")
-    sized = land(docs.select(F.col(id_col).alias("id"), F.col(source).alias("source"), word_count(text).alias("size"), luck), "sizes")
+    return draw(docs, id_col, text, source, weights, share, most, seed).select(F.col("id").alias(id_col), "size", "source_size", "target", "copies")
+
+
+def draw(docs: DataFrame, id_col: str, text: str, source: str, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST_PASSES, seed: int = SEED) -> DataFrame:
+    """The columns of ``mix``, with the id as ``id``, and ``of_text``, a hash of the text."""
+    named = F.xxhash64(F.lit(seed), F.col(id_col), F.when(F.col(id_col).isNull(), F.col(text)))
+    luck = (named.bitwiseAND(F.lit((1 << 52) - 1)) / F.lit(float(1 << 52))).alias("luck")
+    own = [F.col(id_col).alias("id"), F.xxhash64(text).alias("of_text"), F.col(source).alias("source"), word_count(text).alias("size")]
+    sized = land(docs.select(*own, luck), "sizes")
     lengths = land(sized.groupBy("source", "size").agg(F.count("*").alias("docs")), "lengths")
     sizes = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("docs")).alias("source_size"))
     targets = land(source_targets(sizes, weights, share, most), "targets").withColumnRenamed("source", "of")
@@ -139,7 +168,7 @@ def mix(
     fitted = fitted.join(targets, same).select(F.struct("source", "size").alias("length"), "source_size", "target", "passes", "take", parts.alias("parts"))
     fitted = land(fitted, "plan")
 
-    placed = sized.select("id", F.struct("source", "size").alias("length"), "luck").join(fitted, "length")
+    placed = sized.select("id", "of_text", F.struct("source", "size").alias("length"), "luck").join(fitted, "length")
     placed = land(placed.withColumn("part", F.floor(F.col("luck") * F.col("parts"))), "placed")
     partial_lengths = placed.where("take > 0").groupBy("length", "part").agg(F.count("*").alias("n"), F.first("take").alias("take"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -148,13 +177,14 @@ def mix(
     place = F.row_number().over(Window.partitionBy("length", "part").orderBy("luck", "id"))
     ranked = ranked.withColumn("more", (place <= F.coalesce("quota", F.lit(0))).cast("long"))
     copies = F.when(F.col("length.size") > 0, F.col("passes") + F.col("more")).otherwise(0)
-    return ranked.select(F.col("id").alias(id_col), F.col("length.size").alias("size"), "source_size", "target", copies.cast("long").alias("copies"))
+    return ranked.select("id", "of_text", F.col("length.size").alias("size"), "source_size", "target", copies.cast("long").alias("copies"))
 
 
 def take_mix(docs: DataFrame, id_col: str = "doc_id", text: str = "text", source: str = "source", **settings) -> DataFrame:
     """``docs`` as the mix takes them: every row as often as its document is taken, all columns
-    unchanged. Rows that share an id are taken equally often."""
-    copies = mix(docs, id_col, text, source, **settings).groupBy(F.col(id_col).alias("taken")).agg(F.max("copies").alias("copies"))
-    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"))
-    taken = rows.join(land(copies.where("copies > 0"), "taken"), F.col("id").eqNullSafe(F.col("taken")))
+    unchanged. Rows that share both id and text are taken equally often."""
+    copies = draw(docs, id_col, text, source, **settings).where("copies > 0")
+    copies = copies.groupBy(F.col("id").alias("taken"), "of_text").agg(F.max("copies").alias("copies"))
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"))
+    taken = rows.join(land(copies, "taken"), F.col("id").eqNullSafe(F.col("taken")) & (F.col("text_key") == F.col("of_text")))
     return taken.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("doc.*")

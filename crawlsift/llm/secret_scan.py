@@ -2,20 +2,21 @@
 
 Clear findings are key assignments, access keys and long hexadecimal strings. A client name, a random
 looking string or an address alone means little, so these are reported only where the other parts of
-a credential stand within ``SCOPE`` characters, from the end of one to the start of the next: a name needs a secret, a secret a name, and an address
-both.
+a credential stand within ``SCOPE`` characters, from the end of one to the start of the next: a name
+needs a secret, a secret a name, and an address both.
 
 Parts meet in an interval join. The text of a document is cut into cells of ``SCOPE`` characters, and
 each cell gives the smallest start and the largest end of the parts of each role that touch it to itself
 and its two neighbours. A part that has a fitting one in reach finds it by these, so no pairs are made
-and a document with very many parts spreads over its cells. Everything runs as DataFrame expressions.
+and a document with very many parts spreads over its cells. Places of matches are running sums over one
+text's matches. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlsift.llm.tables import land
@@ -49,34 +50,38 @@ WEAK = (
 )
 
 
-def _sum(lengths: Column) -> Column:
-    return F.aggregate(lengths, F.lit(0), lambda a, n: a + n)
-
-
-def find_spans(text: Column, pattern: Pattern) -> Column:
-    """Matches as an array of (start, rank, kind, role, end) in code points, the end exclusive.
-
-    A match starts after all texts between matches so far and all earlier matches.
-    """
+def find_matches(text: Column, pattern: Pattern) -> Column:
+    """Matches as an array of (rank, place, gap, length, counts): the pattern's rank, which match it is,
+    the characters since the match before, its own characters, and whether it counts."""
     regex = F.lit(pattern.regex)
     rank = [p.kind for p in CLEAR + WEAK].index(pattern.kind)
-    matches = F.regexp_extract_all(text, regex, F.lit(0))
-    lengths, gaps = F.transform(matches, F.length), F.transform(F.split(text, pattern.regex), F.length)
-    counted = F.regexp_extract_all(text, regex, F.lit(pattern.group)) if pattern.group else matches
+    matches, between = F.regexp_extract_all(text, regex, F.lit(0)), F.split(text, pattern.regex)
+    counted = F.regexp_extract_all(text, regex, F.lit(pattern.group))
+    # Zipped, since a lambda would compute any other array again for each match. The gap after the last match has none.
+    rows = F.filter(F.arrays_zip(matches.alias("match"), between.alias("gap"), counted.alias("counted")), lambda r: r["match"].isNotNull())
 
-    def span(match: Column, i: Column) -> Column:
-        start = _sum(F.slice(gaps, 1, i + 1)) + _sum(F.slice(lengths, 1, i))
-        counts = F.length(F.get(counted, i)) >= pattern.least
+    def described(r: Column, i: Column) -> Column:
+        counts = F.length(r["counted"]) >= pattern.least
         return F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), F.lit(pattern.kind).alias("kind"), F.lit(pattern.role).alias("role"),
-            (start + F.length(match)).alias("end"), (counts & match.rlike(pattern.also) if pattern.also else counts).alias("counts"),
+            F.lit(rank).alias("rank"), i.alias("place"), F.length(r["gap"]).alias("gap"), F.length(r["match"]).alias("length"),
+            (counts & r["match"].rlike(pattern.also) if pattern.also else counts).alias("counts"),
         )
 
-    found = F.filter(F.transform(matches, span), lambda s: s["counts"])
-    return F.when(text.rlike(pattern.regex), found).otherwise(F.array().cast(SPANS))
+    return F.when(text.rlike(pattern.regex), F.transform(rows, described)).otherwise(F.array().cast(MATCHES))
+
+
+def place_spans(matches: DataFrame) -> DataFrame:
+    """``matches(id, text_key, match)`` that count, as ``span``: start, rank, kind, role and end in code
+    points, the end exclusive. A match ends after all gaps and matches of its pattern so far."""
+    so_far = Window.partitionBy("id", "text_key", "match.rank").orderBy("match.place").rowsBetween(Window.unboundedPreceding, 0)
+    ended = matches.withColumn("end", F.sum(F.col("match.gap") + F.col("match.length")).over(so_far).cast("int")).where("match.counts")
+    named = lambda of: F.element_at(F.array(*(F.lit(getattr(p, of)) for p in CLEAR + WEAK)), F.col("match.rank") + 1).alias(of)
+    start = (F.col("end") - F.col("match.length")).alias("start")
+    return ended.select("id", "text_key", F.struct(start, F.col("match.rank").alias("rank"), named("kind"), named("role"), "end").alias("span"))
 
 
-SPANS = "array<struct<start:int,rank:int,kind:string,role:string,end:int,counts:boolean>>"
+MATCHES = "array<struct<rank:int,place:int,gap:int,length:int,counts:boolean>>"
+SPANS = "array<struct<start:int,rank:int,kind:string,role:string,end:int>>"
 
 
 def spans_text(spans: Column | str) -> Column:
@@ -107,14 +112,13 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text: str = "text", sc
     empty result.
     """
     content = F.coalesce(F.col(text), F.lit(""))
-    found = docs.select(
-        F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"),
-        F.concat(*(find_spans(content, p) for p in CLEAR)).alias("clear"),
-        F.concat(*(find_spans(content, p) for p in WEAK)).alias("weak"),
-    )
-    found = land(found, "secrets")
-    parts = found.distinct().select("id", "text_key", F.explode(F.concat("clear", "weak")).alias("span"))
-    linked = confirmed(parts, scope).groupBy(F.col("id").alias("of"), F.col("text_key").alias("of_text")).agg(F.collect_list("span").alias("linked"))
-    linked = land(linked, "linked-secrets")
-    joined = found.join(linked, F.col("id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("of_text")), "left")
-    return joined.select(F.col("id").alias(id_col), "clear", F.coalesce("linked", F.array().cast(SPANS)).alias("linked"))
+    matches = F.concat(*(find_matches(content, p) for p in CLEAR + WEAK)).alias("matches")
+    found = land(docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), matches), "secrets")
+    own = found.where("size(matches) > 0").dropDuplicates(["id", "text_key"]).select("id", "text_key", F.explode("matches").alias("match"))
+    parts = land(place_spans(own), "secret-spans")
+    clear = F.col("span.rank") < len(CLEAR)
+    shown = parts.where(clear).union(confirmed(parts, scope)).groupBy(F.col("id").alias("of"), F.col("text_key").alias("of_text"))
+    shown = land(shown.agg(F.collect_list(F.when(clear, F.col("span"))).alias("clear"), F.collect_list(F.when(~clear, F.col("span"))).alias("linked")), "linked-secrets")
+    joined = found.join(shown, F.col("id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("of_text")), "left")
+    none = F.array().cast(SPANS)
+    return joined.select(F.col("id").alias(id_col), F.coalesce("clear", none).alias("clear"), F.coalesce("linked", none).alias("linked"))

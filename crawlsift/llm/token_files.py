@@ -8,6 +8,7 @@ all files, and a document is never split between frames.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crawlsift.llm.bpe import independent_parts
+from crawlsift.llm.bpe import independent_parts, require_byte_level
 from crawlsift.llm.idcoder import decode_ids, encode_ids
 
 # What a worker holds at once: the ids of a frame, the texts being encoded, and words met before.
@@ -33,6 +34,7 @@ class TextEncoder:
     """The library's ids of whole texts as 32-bit integers; words that recur are encoded once."""
 
     def __init__(self, definition: str):
+        require_byte_level(json.loads(definition))
         self.tokenizer = Tokenizer.from_str(definition)
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
