@@ -183,16 +183,19 @@ def near_vectors(
     an empty result.
     """
     values = F.col("vector")
+    # Single precision stays so until a worker compares the vectors, which halves what is shuffled.
+    kind = "array<float>" if table.schema[vector].dataType.simpleString() == "array<float>" else "array<double>"
     usable = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0)
-    rows = table.select(F.col(id_col).alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.col(label).alias("label"))
+    rows = table.select(F.col(id_col).alias("id"), F.col(vector).cast(kind).alias("vector"), F.col(label).alias("label"))
     rows = rows.withColumn("content", F.when(F.coalesce(usable, F.lit(False)) & F.col("id").isNotNull() & F.col("label").isNotNull(), F.sha2(F.to_json(F.struct("label", "vector")), 256)))
     rows = land(rows, "vectors")
-    alike = rows.where("content IS NOT NULL").groupBy("content").agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("vector").alias("vector"))
+    alike = rows.where("content IS NOT NULL").groupBy("content").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("vector").alias("vector"))
     largest = rows.where("content IS NOT NULL").groupBy("label").count().agg(F.max("count")).first()[0] or 0
     passes = pass_count(largest, threshold)
-    alike = land(alike, "distinct-vectors")
+    # Nodes are numbered by their smallest id, so the smallest node of a group also has its smallest id.
+    alike = land(dense_positions(alike, ["first_id", "content"], "node"), "distinct-vectors")
 
-    ready = land(alike.drop("content").join(place(alike, passes, threshold, seed), "node"), "placed-vectors")
+    ready = land(alike.drop("content", "first_id").join(place(alike, passes, threshold, seed), "node"), "placed-vectors")
     more = added_passes(ready, passes)
     if more:
         added = place(alike, more, threshold, seed + 1).select("node", F.col("windows").alias("more"), F.col("missed").alias("less"))
@@ -213,7 +216,9 @@ def near_vectors(
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_groups(found.select(F.col("node").alias("a"), F.col("joined").alias("b")), "near-vectors")
-    named = alike.select("node", "content", "copies").join(counts, "node", "left").join(groups, "node", "left")
-    named = named.select(F.col("content").alias("of"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("group", "node").alias("component_id"))
+    named = alike.select("node", "content", "copies", "first_id").join(counts, "node", "left").join(groups, "node", "left")
+    heads = alike.select(F.col("node").alias("group"), F.col("first_id").alias("group_id"))
+    named = named.join(heads, "group", "left")
+    named = named.select(F.col("content").alias("of"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("group_id", "first_id").alias("component_id"))
     out = rows.join(land(named, "named-vectors"), F.col("content") == F.col("of"), "left")
     return out.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))

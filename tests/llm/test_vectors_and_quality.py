@@ -131,3 +131,9 @@ def test_longest_rule_wins_against_all_rules(spark):
         fits = [x for x in rules if f".{r.host}".endswith(f".{x.host}") and r.path.startswith(x.path)]
         best = max(fits, key=lambda x: (len(str(x)), len(x.host)), default=None)
         assert (r.rule, r.verdict) == ((str(best), best.verdict) if best else (None, "none")), r.url
+
+
+def test_near_vectors_with_repeated_ids(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [1.0, 0.01], 0), (3, [0.01, 1.0], 0), (3, [-1.0, 0.0], 0), (3, [-1.0, 0.0], 0)]
+    got = embeddings.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), 0.98).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 1, 1), (3, 1, 3), (3, 1, 3)]
