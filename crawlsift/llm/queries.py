@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlsift.llm import embeddings, exact_dedup, mixing, quality, secret_scan, simhash, token_counts, token_files, unigram
+from crawlsift.llm import embeddings, exact_dedup, mixing, neighbours, quality, secret_scan, simhash, token_counts, token_files, unigram
 from crawlsift.llm.url_rules import ALLOW, BLOCK, Rule, judge_urls
 from crawlsift.session import new_work_dir
 
@@ -100,3 +100,8 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The rule and the verdict for every page's URL."""
     return judge_urls(_table(spark, folder, "pages").select("page_id", "url"), RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
