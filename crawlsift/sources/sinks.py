@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crawlsift.functions.text import strip_ws
 from crawlsift.operators.ordered import running_sum
-from crawlsift.session import materialize
+from crawlsift.session import materialize, new_work_dir
 from crawlsift.sources.stage_files import MARKER, URL_PREFIX
 
 
@@ -34,8 +34,10 @@ def read_text_files(spark: SparkSession, out_dir: str) -> DataFrame:
 
     Files are read in ordinary splits, so one archive-sized file is read by many tasks. Lines
     break at ``\n`` only (a carriage return stays part of its line). A line's number is its
-    position inside its split plus the number of lines in the earlier splits of the same file; these
-    per-split counts (one row per split) are computed first and joined back.
+    position inside its split plus the number of lines in the earlier splits of the same file.
+
+    The files are scanned once, into a new folder, and both lines and counts per split come from there: a
+    second scan could be split in other places, as splits depend on settings and on the cores there are.
     """
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/file_name=*")
     if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder):
@@ -47,6 +49,9 @@ def read_text_files(spark: SparkSession, out_dir: str) -> DataFrame:
         F.monotonically_increasing_id().alias("__row"),
         F.col("value").alias("line"),
     )
+    landed = f"{new_work_dir(spark, 'text-lines')}/lines"
+    raw.write.parquet(landed)
+    raw = spark.read.schema(raw.schema).parquet(landed)
     # Rows of one split are read by one task, in file order, so their ids are consecutive.
     splits = raw.groupBy("file_name", "path", "__split").agg(F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first"))
     part = F.regexp_extract("path", "/part-([0-9]+)[^/]*$", 1).cast("int")

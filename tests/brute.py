@@ -10,10 +10,8 @@ import pyarrow.parquet as pq
 
 P = 2147483647
 URL_RE = re.compile(r"(?:https?://|www\.)\S+", re.IGNORECASE)
-CODE_RE = re.compile(r"`[^`]+`|```[\s\S]+?```")
 TAG_RE = re.compile(r"<[^>]+>")
 NON_ASCII_RE = re.compile(r"[^\x20-\x7E]+")
-PUNCT = set(chr(c) for c in list(range(33, 48)) + list(range(58, 65)) + list(range(91, 97)) + list(range(123, 127)))
 
 
 def rows(folder, name):
@@ -84,12 +82,6 @@ def clean_unicode(text):
     return unicodedata.normalize("NFKC", text.translate(PLAIN))
 
 
-def scrub(text):
-    for unwanted in (URL_RE, CODE_RE, TAG_RE, NON_ASCII_RE):
-        text = "".join(unwanted.split(text))
-    return " ".join(text.split())
-
-
 def normalize_line(text):
     text = clean_unicode(text)
     text = URL_RE.sub("", text)
@@ -107,12 +99,6 @@ def keywords(folder, list_name):
     return sorted(out)
 
 
-def low_value(line, boilerplate):
-    n_words, n_marks, lowered = len(line.split()), sum(map(PUNCT.__contains__, line)), line.lower()
-    failed = {"few_words": n_words < 5, "punctuation": 2 * n_marks > n_words, "boilerplate": any(map(lowered.__contains__, boilerplate))}
-    return next((reason for reason, bad in failed.items() if bad), None)
-
-
 def documents(folder, sep=" "):
     """Documents of stage files: {(file, doc_line): (url, [body lines])} including empty ones."""
     by_file = {}

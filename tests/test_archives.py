@@ -5,10 +5,12 @@ import io
 import json
 import math
 import re
+import string
 import zlib
 from collections import Counter, defaultdict
 
 import brute
+import restated
 import pytest
 
 from crawlsift.operators.tokenizer import Vocabulary
@@ -61,6 +63,7 @@ def label_shares(folder, model):
 def test_ready_models_on_labelled_lines(spark, data_dir, which):
     folder = f"{data_dir}/{which}"
     labelled = brute.rows(folder, "labeled_lines")
+    cleaned = restated.scrubbed(row["line"] for row in labelled)
     expected = {}
     for model, task in {(r["model"], r["task"]) for r in brute.rows(folder, "model_weights")}:
         shares, true, called, right = label_shares(folder, model), Counter(), Counter(), Counter()
@@ -68,7 +71,7 @@ def test_ready_models_on_labelled_lines(spark, data_dir, which):
             truth = row["lang"] if task == "language" else {0: "clean", 1: "toxic"}.get(row["toxic"])
             if truth is None:
                 continue
-            found = shares(brute.scrub(row["line"]))
+            found = shares(cleaned[row["line"]])
             verdict = max(found, key=found.get) if task == "language" else "toxic" if found["toxic"] >= 0.5 else "clean"
             true[truth] += 1
             called[verdict] += 1
@@ -122,19 +125,21 @@ def test_corpus_from_archive_files(spark, data_dir, which):
     folder = f"{data_dir}/{which}"
     selected, language, toxicity = brute.selection(folder), label_shares(folder, "lang-large"), label_shares(folder, "tox-large")
     cutoff, boilerplate = brute.keywords(folder, "section_cutoff_phrases"), brute.keywords(folder, "boilerplate_phrases")
-    lines = {}
+    lines, found = {}, {}
     for uri, place, url, text in latest_pages(folder):
-        if not selected(url, text):
-            continue
-        for number, line in enumerate(re.split("\r\n|[\n\r\v\f\x1c-\x1e\x85]", brute.clean_unicode(text))):
+        if selected(url, text):
+            found[uri, place] = re.split("\r\n|[\n\r\v\f\x1c-\x1e\x85]", brute.clean_unicode(text))
+    cleaned = restated.scrubbed(line for page in found.values() for line in page)
+    for (uri, place), page in found.items():
+        for number, line in enumerate(page):
             if line.strip().lower() in cutoff:
                 break
-            line = brute.scrub(line)
+            line = cleaned[line]
             if len(line) < 5 or any(b in line.lower() for b in boilerplate):
                 continue
             shares = language(line)
             if shares["en"] >= 0.5 and max(shares, key=shares.get) == "en" and toxicity(line)["toxic"] < 0.5:
-                marks = sum(map(brute.PUNCT.__contains__, line))
+                marks = sum(c in string.punctuation for c in line)
                 if len(line.split()) >= 4 and marks <= 0.4 * len(line.split()):
                     lines[uri, place, number] = line
     pages = defaultdict(list)

@@ -1,6 +1,7 @@
 """First-wins near dedup, clusters and signatures against single-process models."""
 
 import brute
+import restated
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,8 +74,8 @@ def test_line_near_dedup_equals_greedy_model(spark, sf001):
 
 
 def test_line_dedup_stage_equals_model(spark, odd):
-    bp = brute.keywords(odd, "boilerplate_phrases")
-    candidates = [((f, n), s) for f, n, s in brute.body_lines(odd) if brute.low_value(s, bp) is None]
+    reasons = restated.low_value_reasons(odd)
+    candidates = [((f, n), s) for f, n, s in brute.body_lines(odd) if reasons[f, n] is None]
     expected = set(brute.greedy(candidates))
     got = {(r.file_name, r.line_no) for r in stages.line_dedup_stage(spark, odd).collect()}
     assert got == expected

@@ -4,6 +4,7 @@ import json
 import os
 
 import brute
+import restated
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,9 +50,8 @@ def test_doc_dedup_stage(spark, folder):
 
 
 def test_line_stage_counts(spark, folder):
-    boilerplate = brute.keywords(folder, "boilerplate_phrases")
     body = brute.body_lines(folder)
-    reasons = {(f, no): brute.low_value(s, boilerplate) for f, no, s in body}
+    reasons = restated.low_value_reasons(folder)
     kept = set(brute.greedy([((f, no), s) for f, no, s in body if reasons[(f, no)] is None]))
     counts = {}
     for f, no, _ in body:
@@ -139,15 +139,16 @@ def test_line_filter_reaches_the_language_step_with_the_right_lines(spark, folde
 
     cutoff = set(brute.keywords(folder, "section_cutoff_phrases"))
     boilerplate = brute.keywords(folder, "boilerplate_phrases")
-    want = []
-    for p in ingest_pages(spark, folder).collect():
-        for i, raw in enumerate(re.split(r"\r\n|\r|\n", p.text)):
-            s = brute.clean_unicode(raw).strip()
+    want, found = [], ingest_pages(spark, folder).collect()
+    split = lambda text: [brute.clean_unicode(raw).strip() for raw in re.split(r"\r\n|\r|\n", text)]
+    cleaned = restated.scrubbed(s for p in found for s in split(p.text))
+    for p in found:
+        for i, s in enumerate(split(p.text)):
             if not s:
                 continue
             if s.lower() in cutoff:
                 break
-            line = brute.scrub(s)
+            line = cleaned[s]
             if len(line) >= 5 and not any(b in line.lower() for b in boilerplate):
                 want.append((p.shard, p.doc_pos, i, line))
     pages_df, cut, bp = stages._line_filter_inputs(spark, folder)

@@ -33,6 +33,20 @@ def test_round_trip_across_many_splits(spark):
     assert n_parts > 3
 
 
+def test_lines_stay_whole_when_splits_change_after_the_call(spark):
+    rows = [(f"{i % 2}.txt", i // 2 + 1, f"line {i}") for i in range(40_000)]
+    out = os.path.join(tempfile.mkdtemp(prefix="splits-"), "out")
+    write_text_files(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"), out)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        back = read_text_files(spark, out)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+        assert sorted(map(tuple, back.collect())) == sorted(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
 def test_large_and_small_files_are_written_in_ordered_parts(spark):
     rows = [("big.txt", i, f"big {i}") for i in range(1, 2001)] + [("007", i, "") for i in range(1, 4)]
     df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string").repartition(7)
