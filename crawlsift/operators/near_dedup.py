@@ -19,11 +19,9 @@ dependent decisions, usually one to three.
 **Clusters.** Connected components of the collision graph by minimum-label propagation over the
 bucket index, again without pairs.
 
-**Compact index rows.** Every row appears once per band in each round, so the index rows are kept
-small: the (file, position) order key becomes one 64-bit number (the file's rank in a small table of
-distinct files, times 2^40, plus the position), and each band's 13 values become a 128-bit hash
-(two independently seeded 64-bit hashes). An index row is then three longs instead of a string
-struct and an array; two different bands share a hash with probability about 2^-128.
+**Compact index rows.** Every row appears once per band in each round, so each band's values become a
+128-bit hash (two independently seeded 64-bit hashes); two different bands share a hash with
+probability about 2^-128. Order keys stay a struct of the key columns.
 """
 
 from __future__ import annotations
@@ -49,6 +47,11 @@ def _explode(df: DataFrame) -> DataFrame:
     return exploded.select("ord", *_band_hashes(F.col("band"), F.col("bucket")))
 
 
+def band_index(items: DataFrame, bands_col: str = "bands") -> DataFrame:
+    """(h1, h2): the hashed bands of all rows, to be kept for later calls of ``first_wins_dedup``."""
+    return _explode(items.select(F.lit(0).alias("ord"), F.col(bands_col).alias("bands"))).select("h1", "h2").distinct()
+
+
 class StructKeys:
     """Order keys kept as a struct of the key columns (any number and type of columns)."""
 
@@ -65,10 +68,12 @@ class StructKeys:
 
 
 def first_wins_dedup(
-    items: DataFrame, key_cols: list[str], bands_col: str = "bands"
+    items: DataFrame, key_cols: list[str], bands_col: str = "bands", taken: DataFrame | None = None
 ) -> DataFrame:
     """Key columns of the rows kept by first-wins band dedup in key order.
 
+    ``taken`` is the ``band_index`` of rows kept before, all of which come earlier in key order.
+
     Every round decides at least the first remaining row, so the rounds end. Bucket minima are
     checkpointed before they are joined, so that adaptive execution can split a hot bucket.
     """
@@ -81,6 +86,8 @@ def first_wins_dedup(
     state = materialize(_explode(reps))
     kept_parts: list[DataFrame] = []
     bucket = ["h1", "h2"]
+    if taken is not None:
+        state = materialize(state.join(state.join(taken, bucket, "left_semi").select("ord").distinct(), "ord", "left_anti"))
     while not state.isEmpty():
         shared = materialize(
             state.groupBy(*bucket)

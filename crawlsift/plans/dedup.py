@@ -6,7 +6,7 @@ the body lines of stage files, in (file_name, line_no) order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsift.functions.minhash import (
@@ -23,14 +23,22 @@ from crawlsift.operators.near_dedup import band_components, first_blockers, firs
 from crawlsift.session import materialize
 from crawlsift.sources.stage_files import body_lines
 from crawlsift.sources.tables import read_table
-from crawlsift.sources.wet import valid_pages
+from crawlsift.sources.wet import page_copies
 
 PAGE_KEY = ["shard", "doc_pos"]
 LINE_KEY = ["file_name", "line_no"]
 
 
-def _pages(spark, folder) -> DataFrame:
-    return valid_pages(read_table(spark, folder, "wet_records"))
+def _pages(spark, folder, *columns: Column | str) -> DataFrame:
+    """What ``columns`` compute from each page's ``url`` and ``text``, one row per page.
+
+    Redelivered copies are dropped from these columns, so that texts aren't shuffled for it.
+    """
+    return page_copies(read_table(spark, folder, "wet_records")).select("record_id", *PAGE_KEY, *columns).dropDuplicates(["record_id"])
+
+
+def _page_bands(spark, folder) -> DataFrame:
+    return _pages(spark, folder, minhash("text").alias("sig")).withColumn("bands", band_keys("sig")).drop("sig")
 
 
 def with_bands(df: DataFrame, text: str = "text", banding: tuple[int, int] = (BANDS, ROWS_PER_BAND)) -> DataFrame:
@@ -42,7 +50,7 @@ def with_bands(df: DataFrame, text: str = "text", banding: tuple[int, int] = (BA
 
 def content_key(spark: SparkSession, folder: str) -> DataFrame:
     """MD5 key of each page text with its page count and first page."""
-    pages = _pages(spark, folder).withColumn("key", F.md5(F.encode("text", "UTF-8")))
+    pages = _pages(spark, folder, F.md5(F.encode("text", "UTF-8")).alias("key"))
     return pages.groupBy("key").agg(
         F.count(F.lit(1)).alias("n_pages"),
         F.min(F.struct(*PAGE_KEY)).alias("first"),
@@ -52,21 +60,22 @@ def content_key(spark: SparkSession, folder: str) -> DataFrame:
 def exact_doc_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The first page of each group of pages with identical text.
 
-    Grouping is on the text itself (exact); partial aggregation collapses copies before the shuffle.
+    Grouping is on the text itself (exact); partial aggregation collapses copies before the shuffle, those
+    of a page delivered twice included.
     """
-    pages = _pages(spark, folder)
+    pages = page_copies(read_table(spark, folder, "wet_records"))
     first = pages.groupBy("text").agg(F.min(F.struct("shard", "doc_pos", "url")).alias("f"))
     return first.select("f.shard", "f.doc_pos", "f.url", "text")
 
 
 def minhash_signature(spark: SparkSession, folder: str) -> DataFrame:
     """The 128-value MinHash signature of each page's word set."""
-    return _pages(spark, folder).select("record_id", minhash("text").alias("sig"))
+    return _pages(spark, folder, minhash("text").alias("sig")).select("record_id", "sig")
 
 
 def lsh_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Band buckets shared by at least two pages, with their size and earliest page."""
-    pages = with_bands(_pages(spark, folder).select(*PAGE_KEY, "text"))
+    pages = _page_bands(spark, folder)
     exploded = pages.select(*PAGE_KEY, F.posexplode("bands").alias("band", "values"))
     buckets = exploded.groupBy("band", "values").agg(
         F.count(F.lit(1)).alias("n_pages"), F.min(F.struct(*PAGE_KEY)).alias("first")
@@ -88,8 +97,14 @@ def near_dedup_pages(pages: DataFrame) -> DataFrame:
 
 
 def doc_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Pages that share no band with an earlier kept page; the winner keeps its URL and text."""
-    return near_dedup_pages(_pages(spark, folder)).select("shard", "doc_pos", "url", "text")
+    """Pages that share no band with an earlier kept page; the winner keeps its URL and text.
+
+    Pages are judged by their bands alone; only the records of those that stay are read and decoded again.
+    """
+    keyed = materialize(_page_bands(spark, folder))
+    kept = keyed.join(first_wins_dedup(keyed, PAGE_KEY), PAGE_KEY, "left_semi").select("record_id")
+    records = read_table(spark, folder, "wet_records").join(kept, "record_id", "left_semi").dropDuplicates(["record_id"])
+    return page_copies(records).select("shard", "doc_pos", "url", "text")
 
 
 def near_dup_removals(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,10 +113,9 @@ def near_dup_removals(spark: SparkSession, folder: str) -> DataFrame:
     ``shared_bands`` and ``jaccard`` (common words over all words of the two pages) tell how alike they
     really are, so that wrong removals stand out.
     """
-    pages = _pages(spark, folder)
-    keyed = materialize(with_bands(pages.select(*PAGE_KEY, "text")).drop("text"))
+    keyed = materialize(_page_bands(spark, folder))
     removed = materialize(first_blockers(keyed, first_wins_dedup(keyed, PAGE_KEY), PAGE_KEY))
-    words = pages.select(*PAGE_KEY, "url", distinct_words("text").alias("words"))
+    words = _pages(spark, folder, "url", distinct_words("text").alias("words"))
     blockers = words.select(F.struct(*PAGE_KEY).alias("blocker"), F.col("url").alias("kept_url"), F.col("words").alias("kept_words"))
     both = removed.join(words, PAGE_KEY).join(blockers, "blocker")
     common = F.size(F.array_intersect("words", "kept_words"))
@@ -126,7 +140,7 @@ def line_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_dup_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Every page with the first page and size of its cluster of band-linked pages."""
-    pages = with_bands(_pages(spark, folder).select(*PAGE_KEY, "text"))
+    pages = _page_bands(spark, folder)
     comps = band_components(pages, PAGE_KEY)
     return comps.select(
         "shard",
@@ -162,8 +176,8 @@ def approx_near_dup_rate(spark: SparkSession, folder: str) -> DataFrame:
     compared with the earliest page of its band buckets, which settles most copies, and if that isn't
     similar, with all earlier pages of these buckets. Large buckets are compared in blocks.
     """
-    pages = _pages(spark, folder).select(*PAGE_KEY, "text")
-    keyed = pages.select(F.struct(*PAGE_KEY).alias("ord"), "shard", F.array_sort(word_hashes("text")).alias("words"))
+    pages = _pages(spark, folder, F.array_sort(word_hashes("text")).alias("words"))
+    keyed = pages.select(F.struct(*PAGE_KEY).alias("ord"), "shard", "words")
     keyed = materialize(keyed.withColumn("set", F.xxhash64("words")))
     firsts = keyed.groupBy("set").agg(F.min("ord").alias("ord")).select("ord")
     words = materialize(keyed.join(firsts, "ord", "left_semi").select("ord", "words"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crawlsift.functions.text import normalize_lower, split_lines
 from crawlsift.functions.text import url_match_form as match_form
-from crawlsift.functions.urls import host_in_domains, url_host
+from crawlsift.functions.urls import parent_domains, url_host
 from crawlsift.operators.ordered import running_max, with_share
 from crawlsift.operators.pages import (
     has_all_keywords,
@@ -23,7 +23,7 @@ from crawlsift.operators.pages import (
     url_included,
 )
 from crawlsift.session import new_work_dir
-from crawlsift.sources.tables import PAGE_LISTS, PageSelection, keyword_list, read_table
+from crawlsift.sources.tables import PAGE_LISTS, PageSelection, keyword_entries, keyword_list, read_table
 from crawlsift.sources.wet import decode_utf8, decoded_records, distinct_records, hosted_conversions, page_copies, quarantine_reasons, valid_pages
 
 
@@ -101,12 +101,14 @@ def exclude_keywords(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def domain_allowlist(spark: SparkSession, folder: str) -> DataFrame:
-    """Pages whose host is an allowed domain or a subdomain of one."""
-    domains = keyword_list(_lists(spark, folder), "domain_allowlist")
-    pages = page_copies(_wet(spark, folder)).withColumn("host", url_host("url"))
-    return pages.where(F.col("host").isNotNull() & host_in_domains("host", domains)).select(
-        "record_id", "shard", "doc_pos", "url", "host"
-    ).dropDuplicates(["record_id"])
+    """Pages whose host is an allowed domain or a subdomain of one.
+
+    Each host meets the list with itself and all domains above it in one join, however long the list is.
+    """
+    domains = keyword_entries(_lists(spark, folder), "domain_allowlist").select(F.col("keyword").alias("domain"))
+    pages = page_copies(_wet(spark, folder)).select("record_id", "shard", "doc_pos", "url", url_host("url").alias("host"))
+    reached = pages.withColumn("domain", F.explode(parent_domains("host")))
+    return reached.join(domains, "domain", "left_semi").drop("domain").dropDuplicates(["record_id"])
 
 
 def host_page_counts(spark: SparkSession, folder: str) -> DataFrame:

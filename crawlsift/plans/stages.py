@@ -118,9 +118,10 @@ def page_lines(pages: DataFrame, cutoff_phrases: list[str], boilerplate: list[st
 
 
 def filter_lines(pages: DataFrame, cutoff_phrases: list[str], boilerplate: list[str], language: LanguageModel) -> DataFrame:
-    """Cleaned lines with drop reasons, language verdicts on the survivors of the cheap gates."""
+    """Cleaned lines with drop reasons; the language model reads only those that pass the cheap gates."""
     lines = page_lines(pages, cutoff_phrases, boilerplate)
-    scored = language.transform(lines, "line", scrubbed=True)
+    lines = lines.withColumn("judged", F.when(F.col("drop_reason").isNull(), F.col("line")).otherwise(""))
+    scored = language.transform(lines, "judged", scrubbed=True).drop("judged")
     reason = F.coalesce(F.col("drop_reason"), F.when(~is_english(), F.lit("not_english")))
     return scored.withColumn("drop_reason", reason)
 
@@ -343,9 +344,7 @@ def numbered_documents(stage_lines: DataFrame) -> DataFrame:
 
 def tokenized_documents(stage_lines: DataFrame, vocab: Vocabulary) -> DataFrame:
     """``id``, ``file_name``, ``doc_line`` and subword ``tokens`` of every non-empty document."""
-    docs = numbered_documents(stage_lines)
-    n = int(stage_lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return docs.repartition(n, "id").select("id", *DOC_KEY, tokens(vocab, "text").alias("tokens"))
+    return numbered_documents(stage_lines).select("id", *DOC_KEY, tokens(vocab, "text").alias("tokens"))
 
 
 def _vocab(spark, folder):

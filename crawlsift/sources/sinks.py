@@ -15,6 +15,13 @@ from crawlsift.session import materialize, new_work_dir
 from crawlsift.sources.stage_files import MARKER, URL_PREFIX
 
 
+def list_folder(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that fit the pattern, on any file system that the session can reach."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [str(f.getPath()) for f in found or []]
+
+
 def write_text_files(lines: DataFrame, out_dir: str, file_col: str = "file_name", order_col: str = "line_no", text_col: str = "line") -> None:
     """Write ``text_col`` in ``order_col`` order to one text file for each value of ``file_col`` under
     the new folder ``out_dir``. Reading a file's parts in name order gives its lines in order."""
@@ -39,8 +46,7 @@ def read_text_files(spark: SparkSession, out_dir: str) -> DataFrame:
     The files are scanned once, into a new folder, and both lines and counts per split come from there: a
     second scan could be split in other places, as splits depend on settings and on the cores there are.
     """
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/file_name=*")
-    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder):
+    if not list_folder(spark, f"{out_dir}/file_name=*"):
         return spark.createDataFrame([], "file_name string, line_no bigint, line string")
     raw = spark.read.schema("value string, file_name string").option("lineSep", "\n").text(out_dir).select(
         "file_name",

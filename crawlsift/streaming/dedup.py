@@ -210,11 +210,13 @@ def incremental_doc_dedup(spark: SparkSession, folder: str, n_batches: int = 3)
     """Merge the manifest's archives batch by batch into a deduplicated page table; the last batch
     is merged twice to show that a repeated batch changes nothing."""
     work = new_work_dir(spark, "incremental")
-    pages = valid_pages(read_table(spark, folder, "wet_records"))
+    records = read_table(spark, folder, "wet_records")
+    # Archives are chosen before copies are dropped, so a batch reads and decodes only its own.
+    pages = lambda shards: valid_pages(records.where(F.col("shard").isin(shards)))
     batches = archive_batches(read_table(spark, folder, "crawl_manifest"), n_batches)
     for i, shards in enumerate(batches):
-        merge_page_batch(spark, work, f"{i:06d}", pages.where(F.col("shard").isin(shards)))
+        merge_page_batch(spark, work, f"{i:06d}", pages(shards))
     if batches:
         last = len(batches) - 1
-        merge_page_batch(spark, work, f"{last:06d}", pages.where(F.col("shard").isin(batches[-1])))
+        merge_page_batch(spark, work, f"{last:06d}", pages(batches[-1]))
     return kept_page_table(spark, work).select("shard", "doc_pos", "url", "text")

@@ -119,3 +119,10 @@ def test_long_chain_forms_one_cluster(spark):
     rows = [(i, [[i // 2 * 2], [(i + 1) // 2 * 2 + 1]]) for i in range(1, 61)]
     comps = band_components(_bands_df(spark, rows), ["ord"]).collect()
     assert {(r.cluster.ord, r.cluster_size) for r in comps} == {(1, 60)}
+
+
+def test_page_texts_are_not_shuffled_to_drop_copies(spark, sf001):
+    for job in (dedup.content_key, dedup.minhash_signature, dedup.lsh_candidates):
+        plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        copies = next(line for line in plan.splitlines() if "Aggregate [record_id" in line)
+        assert "text#" not in copies and "payload#" not in copies, copies

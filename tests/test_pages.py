@@ -186,13 +186,16 @@ def test_near_dup_rate_within_tolerance(spark, folder):
         assert abs(got[s][1] - exact) <= max(0.02, 0.1 * exact)
 
 
-def test_near_dup_rate_behind_less_similar_pages(spark, monkeypatch):
+RECORDS = "record_id long, shard string, doc_pos long, record_type string, target_uri string, payload binary"
+
+
+def test_near_dup_rate_behind_less_similar_pages(spark, tmp_path):
     page = [f"w{i}" for i in range(100)]
     parts = [("a", random.Random(i).sample(page, 75)) for i in range(60)]  # each has a similarity of 0.75 with the page
     texts = [*parts, ("b", page), ("c", page[::-1]), ("c", page[5:])]
-    rows = [(shard, i, " ".join(words)) for i, (shard, words) in enumerate(texts)]
-    monkeypatch.setattr(dedup, "_pages", lambda *a: spark.createDataFrame(rows, "shard string, doc_pos long, text string"))
-    got = {r.shard: (r.n_pages, r.dup_share) for r in dedup.approx_near_dup_rate(spark, "").collect()}
+    rows = [(i, shard, i, "conversion", "http://a.test", bytearray(" ".join(words).encode())) for i, (shard, words) in enumerate(texts)]
+    spark.createDataFrame(rows, RECORDS).write.parquet(f"{tmp_path}/wet_records.parquet")
+    got = {r.shard: (r.n_pages, r.dup_share) for r in dedup.approx_near_dup_rate(spark, str(tmp_path)).collect()}
     assert got == {"a": (60, 0), "b": (1, 0), "c": (2, 1)}
 
 
@@ -226,3 +229,12 @@ def test_keywords_and_counts_shuffle_no_text(spark, sf001):
         plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
         deduplicated = [line for line in plan.splitlines() if "Aggregate [record_id" in line]
         assert deduplicated and not any("payload" in line or "text" in line for line in deduplicated)
+
+
+def test_very_long_domain_list(spark, tmp_path):
+    hosts = ["a.b.test", "b.test", "ab.test", "x.d77.test:80", "TEST", "", "d99999.test"]
+    rows = [(i, "s", i, "conversion", f"http://{h}/p", bytearray(b"text")) for i, h in enumerate(hosts)]
+    spark.createDataFrame(rows * 2, RECORDS).write.parquet(f"{tmp_path}/wet_records.parquet")
+    lists = [("domain_allowlist", d, None) for d in [" B.test", None, "", *(f"d{i}.test" for i in range(100_000))]]
+    spark.createDataFrame(lists, "list_name string, keyword string, weight double").write.parquet(f"{tmp_path}/keyword_lists.parquet")
+    assert sorted(r.record_id for r in pages.domain_allowlist(spark, str(tmp_path)).collect()) == [0, 1, 3, 6]
