@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from crawlsift.llm.idcoder import decode_ids, encode_ids
 FRAME_IDS = 1_000_000
 TEXTS_AT_ONCE = 200
 WORDS_AT_ONCE = 10_000
-KNOWN_PARTS = 250_000
+KNOWN_PARTS = 100_000
 FRAMES = "part int, frame int, doc_ids array<long>, sizes array<long>, payload binary"
 
 
@@ -34,7 +35,6 @@ class TextEncoder:
     """The library's ids of whole texts as 32-bit integers; words that recur are encoded once."""
 
     def __init__(self, definition: str):
-        require_byte_level(json.loads(definition))
         self.tokenizer = Tokenizer.from_str(definition)
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
@@ -55,6 +55,12 @@ class TextEncoder:
         return [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
 
 
+@cache
+def text_encoder(definition: str) -> TextEncoder:
+    """One encoder for all tasks of a worker, which would otherwise leave its memory in pieces."""
+    return TextEncoder(definition)
+
+
 def _frame(place: int, docs: list, ids: list[np.ndarray]) -> pa.RecordBatch:
     part = TaskContext.get().partitionId()
     columns = [[part], [place], [docs], [[len(i) for i in ids]], [encode_ids(np.concatenate(ids))]]
@@ -71,10 +77,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     rows with equal ids stand next to each other, by text.
     """
     with open(tokenizer, encoding="utf-8") as file:
-        definition: Broadcast = docs.sparkSession.sparkContext.broadcast(file.read())
+        text_of_file = file.read()
+    require_byte_level(json.loads(text_of_file))
+    definition: Broadcast = docs.sparkSession.sparkContext.broadcast(text_of_file)
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, place, held, docs, ids = TextEncoder(definition.value), 0, 0, [], []
+        encoder, place, held, docs, ids = text_encoder(definition.value), 0, 0, [], []
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
