@@ -31,10 +31,12 @@ from crawlsift.llm.tables import land
 
 NEAREST = 20
 TREES = 4
-# Rows of a leaf, while the sample still tells leaves apart with at least SAMPLED_LEAF rows in each.
-LEAF = 2048
+# Splits from the root to a leaf. More of them let a search skip more of a table whose vectors form groups, but
+# send each query to more leaves.
+DEPTH = 5
+# Nodes that would leave fewer rows than this in a leaf aren't split.
+LEAF = 256
 SAMPLE = 20_000
-SAMPLED_LEAF = 32
 # Vectors whose true neighbours tell how many leaves to visit, and the share of these to find.
 TRIED = 500
 FOUND = 0.97
@@ -101,9 +103,9 @@ class Forest:
         return out
 
 
-def fit_forest(sample: np.ndarray, rows: int, length: float, trees: int = TREES, nearest: int = NEAREST, seed: int = SEED) -> Forest:
+def fit_forest(sample: np.ndarray, rows: int, length: float, trees: int = TREES, depth: int = DEPTH, nearest: int = NEAREST, seed: int = SEED) -> Forest:
     """Trees for a table of ``rows`` vectors, none longer than ``length``, from a sample of them."""
-    depth = max(0, int(min(math.log2(max(rows, 1) / LEAF), math.log2(max(len(sample), 1) / SAMPLED_LEAF))))
+    depth = max(0, min(depth, int(math.log2(max(rows, 1) / LEAF))))
     rng = np.random.default_rng(seed)
     directions = rng.standard_normal((trees, 2**depth - 1, sample.shape[1] + 1))
     directions /= np.linalg.norm(directions, axis=2, keepdims=True)
@@ -159,7 +161,7 @@ def usable_vector(vector: Column) -> Column:
 
 
 def nearest_neighbours(
-    table: DataFrame, queries: Column, id_col: str = "vec_id", vector: str = "embedding", nearest: int = NEAREST, trees: int = TREES, seed: int = SEED
+    table: DataFrame, queries: Column, id_col: str = "vec_id", vector: str = "embedding", nearest: int = NEAREST, trees: int = TREES, depth: int = DEPTH, seed: int = SEED
 ) -> DataFrame:
     """The ``nearest`` rows for every row that ``queries`` selects: ``query_id``, ``rank`` from 1, the row's
     id and ``score``, their inner product in double precision. Ties go to the smaller id.
@@ -183,7 +185,7 @@ def nearest_neighbours(
         return spark.createDataFrame([], result)
     # At most SAMPLE rows come to the driver, chosen by a seeded hash.
     sample = distinct.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(SAMPLE).select("vector").toPandas()["vector"]
-    forest = spark.sparkContext.broadcast(fit_forest(matrix(list(sample), width), count, length, trees, nearest, seed))
+    forest = spark.sparkContext.broadcast(fit_forest(matrix(list(sample), width), count, length, trees, depth, nearest, seed))
 
     def indexed(vectors: pd.Series) -> pd.Series:
         return pd.Series(forest.value.leaves(matrix(list(vectors), width)).tolist())
@@ -192,7 +194,7 @@ def nearest_neighbours(
         return pd.Series(forest.value.search(matrix(list(vectors), width), forest.value.visits).tolist())
 
     # A tree of one leaf has all rows, so one tree is enough then.
-    used = trees if count and forest.value.depth else 1
+    used = trees if forest.value.depth else 1
     held = distinct.select("id", "vector", F.explode(F.slice(F.pandas_udf(indexed, "array<int>")("vector"), 1, used)).alias("leaf"))
     sizes = land(held.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "leaf-sizes")
     sizes = F.broadcast(sizes)  # one row for each leaf of the forest
