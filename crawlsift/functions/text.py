@@ -11,8 +11,9 @@ Whitespace follows Python's ``str.isspace`` / ``str.split`` definition (29 chara
 from __future__ import annotations
 
 import unicodedata
-from functools import reduce
+from functools import lru_cache, reduce
 
+import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -111,11 +112,45 @@ def scrub_line(c) -> Column:
     return collapse_whitespace(strip_non_ascii(strip_tags(strip_code(strip_urls(c)))))
 
 
+# Phrase lists up to this length are tested phrase by phrase on the JVM; longer ones by an automaton.
+FEW_PHRASES = 64
+
+
+@lru_cache(maxsize=16)
+def _automaton(phrases: tuple[str, ...]) -> ahocorasick.Automaton:
+    """The search automaton of a phrase list, built once in each Python worker."""
+    built = ahocorasick.Automaton()
+    for phrase in phrases:
+        built.add_word(phrase, phrase)
+    built.make_automaton()
+    return built
+
+
+def phrases_found(lowered, phrases: list[str]) -> Column:
+    """The distinct phrases that the (already lower-cased) column contains, in order; null for a null text.
+
+    One pass over a text finds the phrases of a list of any length. Phrases must not be empty.
+    """
+    wanted = tuple(sorted(set(phrases)))
+    if not wanted:
+        return F.when(_col(lowered).isNotNull(), F.array().cast("array<string>"))
+
+    @F.arrow_udf(T.ArrayType(T.StringType()))
+    def find(texts: pa.Array) -> pa.Array:
+        search = _automaton(wanted)
+        found = [None if t is None else sorted({phrase for _, phrase in search.iter(t)}) for t in texts.to_pylist()]
+        return pa.array(found, pa.list_(pa.string()))
+
+    return find(_col(lowered))
+
+
 def contains_any(lowered, phrases: list[str]) -> Column:
     """True if the (already lower-cased) column contains any phrase; false for an empty list."""
     col = _col(lowered)
     if not phrases:
         return F.lit(False)
+    if len(phrases) > FEW_PHRASES:
+        return F.array_size(phrases_found(col, phrases)) > 0
     return reduce(lambda a, b: a | b, [col.contains(F.lit(p)) for p in phrases])
 
 
@@ -124,6 +159,8 @@ def contains_all(lowered, phrases: list[str]) -> Column:
     col = _col(lowered)
     if not phrases:
         return F.lit(True)
+    if len(phrases) > FEW_PHRASES:
+        return F.array_size(phrases_found(col, phrases)) == len(set(phrases))
     return reduce(lambda a, b: a & b, [col.contains(F.lit(p)) for p in phrases])
 
 

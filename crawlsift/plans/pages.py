@@ -11,7 +11,7 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlsift.functions.text import normalize_lower, split_lines
+from crawlsift.functions.text import normalize_lower, phrases_found, split_lines
 from crawlsift.functions.text import url_match_form as match_form
 from crawlsift.functions.urls import parent_domains, url_host
 from crawlsift.operators.ordered import running_max, with_share
@@ -131,15 +131,10 @@ def keyword_impact(spark: SparkSession, folder: str) -> DataFrame:
     lists = {name: keyword_list(_lists(spark, folder), name) for name in PAGE_LISTS}
     texts = {name: "match_url" if name.startswith("url_") else "lowered" for name in PAGE_LISTS}
 
-    def listed(name, test):
-        words = F.array(*map(F.lit, lists[name])).cast("array<string>")
-        return F.filter(words, lambda word: test(F.contains(F.col(texts[name]), word)))
-
     pages = page_copies(_wet(spark, folder)).select("record_id", match_form("url").alias("match_url"), F.lower("text").alias("lowered"))
-    found = pages.select(
-        "record_id", *[listed(name, lambda hit: hit).alias(name) for name in PAGE_LISTS],
-        listed("required_page_keywords", lambda hit: ~hit).alias("missing"),
-    ).dropDuplicates(["record_id"])
+    found = pages.select("record_id", *[phrases_found(texts[name], lists[name]).alias(name) for name in PAGE_LISTS])
+    required = F.lit(lists["required_page_keywords"]).cast("array<string>")
+    found = found.withColumn("missing", F.array_except(required, "required_page_keywords")).dropDuplicates(["record_id"])
     passes = {
         "url_includes": F.size("url_includes") > 0,
         "url_excludes": F.size("url_excludes") == 0,

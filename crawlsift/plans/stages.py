@@ -29,7 +29,7 @@ from crawlsift.operators.tokenizer import Vocabulary, tokens
 from crawlsift.operators.toxicity import ToxicityModel, keep_line
 from crawlsift.plans.dedup import LINE_KEY, with_bands
 from crawlsift.plans.ingest import _inputs, selected_pages
-from crawlsift.plans.models import train_language_model, train_toxicity_model
+from crawlsift.plans.models import train_language_model, train_rejecting_model, train_toxicity_model
 from crawlsift.session import new_work_dir
 from crawlsift.sources.sinks import (
     framed_lines,
@@ -133,18 +133,22 @@ def _line_filter_inputs(spark, folder):
     return pages, keyword_list(lists, "section_cutoff_phrases"), keyword_list(lists, "boilerplate_phrases")
 
 
-def line_filter_stage(spark: SparkSession, folder: str) -> DataFrame:
+def line_filter_stage(spark: SparkSession, folder: str, reject_unknown: bool = False) -> DataFrame:
     """English cleaned lines of the selected pages.
 
+    With ``reject_unknown``, lines in none of the languages that the model knows are dropped too, instead
+    of passing for the most similar one.
+
     Writes, under a new work folder: the tagged lines, per-archive counts of lines kept and dropped
     by reason (``counts``), and one framed file per archive holding its pages' kept lines
     (``files``, named ``<archive>_filtered.txt``).
     """
     out = new_work_dir(spark, "line-filter")
+    language = train_rejecting_model(spark, folder) if reject_unknown else train_language_model(spark, folder)
     pages, cutoff, boilerplate = _line_filter_inputs(spark, folder)
     pages = _land(pages, f"{out}/pages")
     tagged = _land(
-        filter_lines(pages, cutoff, boilerplate, train_language_model(spark, folder)).select(
+        filter_lines(pages, cutoff, boilerplate, language).select(
             "shard", "doc_pos", "url", "line_no", "line", "drop_reason"
         ),
         f"{out}/lines",

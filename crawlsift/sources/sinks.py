@@ -86,15 +86,20 @@ def write_framed_files(docs: DataFrame, out_dir: str) -> None:
 
 def framed_lines(pages: DataFrame, file_col: str = "file_name", order_col: str = "doc_pos", url_col: str = "url",
                  body_col: str = "body", trailing_blank: bool = True) -> DataFrame:
+    """Documents as framed lines (see ``laid_out_lines``), without those that framed text can't hold."""
+    return laid_out_lines(pages.where(~breaks_framing(body_col)), file_col, order_col, url_col, body_col, trailing_blank)
+
+
+def laid_out_lines(pages: DataFrame, file_col: str = "file_name", order_col: str = "doc_pos", url_col: str = "url",
+                   body_col: str = "body", trailing_blank: bool = True) -> DataFrame:
     """Lay out documents as framed lines: marker, ``URL: <url>``, body lines, then a blank line.
 
     ``body_col`` is an array of body lines. Line numbers (from 1) are a running sum of document
     lengths per file, computed in blocks so that one huge file still spreads over many tasks.
-    Documents that framed text can't hold are left out.
     """
     tail = [F.lit("")] if trailing_blank else []
     doc_lines = F.concat(F.array(F.lit(MARKER), F.concat(F.lit(URL_PREFIX + " "), F.coalesce(F.col(url_col), F.lit("")))), F.col(body_col), F.array(*tail) if tail else F.array().cast("array<string>"))
-    docs = pages.where(~breaks_framing(body_col)).select(file_col, order_col, doc_lines.alias("__lines")).withColumn("__n", F.size("__lines"))
+    docs = pages.select(file_col, order_col, doc_lines.alias("__lines")).withColumn("__n", F.size("__lines"))
     docs = running_sum(docs, [file_col], order_col, "__n", "__start")
     out = docs.select(file_col, "__start", F.posexplode("__lines").alias("__pos", "line"))
     return out.select(F.col(file_col).alias("file_name"), (F.col("__start") + F.col("__pos") + 1).cast("bigint").alias("line_no"), "line")
