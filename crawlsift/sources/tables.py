@@ -35,6 +35,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread_narrow(df) if name in GROWING_TABLES else df
 
 
+def table_files(table: DataFrame) -> list[tuple[str, int, int]]:
+    """Name, size and modification time of every file that a table is read from."""
+    sc = table.sparkSession.sparkContext
+    conf = sc._jsc.hadoopConfiguration()
+    files = []
+    for name in sorted(table.inputFiles()):
+        path = sc._jvm.org.apache.hadoop.fs.Path(name)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        files.append((name, status.getLen(), status.getModificationTime()))
+    return files
+
+
 def keyword_entries(keyword_lists: DataFrame, list_name: str) -> DataFrame:
     """Entries of one configuration list, trimmed and lower-cased; null and empty entries dropped."""
     kw = F.lower(strip_ws("keyword"))

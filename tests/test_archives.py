@@ -171,3 +171,42 @@ def test_build_outputs_and_strict_setting(spark, sf001, tmp_path, monkeypatch):
     monkeypatch.setattr(archives, "new_work_dir", lambda spark, name: str(tmp_path / "strict"))
     with pytest.raises(ValueError, match="missing or damaged"):
         archives.archive_corpus_build(spark, sf001, strict=True)
+
+
+def written(folder):
+    """Modification times of the files of a build's stages."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
+def test_stopped_build_goes_on_and_a_setting_redoes_only_later_stages(spark, sf001, tmp_path, monkeypatch):
+    whole = archives.archive_corpus_build(spark, sf001, archives.STRICTER_SETTINGS, out_dir=str(tmp_path / "whole"))
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(archives, "first_documents", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            archives.archive_corpus_build(spark, sf001, out_dir=str(tmp_path / "stopped"))
+    before = written(tmp_path / "stopped")
+    with monkeypatch.context() as patched:
+        # Neither build may read archives or judge languages again.
+        patched.setattr(archives, "classified_records", stop)
+        patched.setattr(archives, "filter_lines", stop)
+        first = archives.archive_corpus_build(spark, sf001, out_dir=str(tmp_path / "first"), earlier=[str(tmp_path / "stopped")])
+        assert not (tmp_path / "first" / "line_dedup").exists() and (tmp_path / "first" / "doc_dedup").exists()
+        again = archives.archive_corpus_build(
+            spark, sf001, archives.STRICTER_SETTINGS, out_dir=str(tmp_path / "again"), earlier=[str(tmp_path / "none"), str(tmp_path / "first")]
+        )
+    assert not (tmp_path / "again" / "toxicity").exists() and (tmp_path / "again" / "line_dedup").exists()
+    assert written(tmp_path / "stopped") == before
+    assert sorted(again.collect()) == sorted(whole.collect()) != sorted(first.collect())
+    counts = [sorted(spark.read.parquet(str(tmp_path / run / "counts")).collect()) for run in ("again", "whole")]
+    assert counts[0] == counts[1]
+
+
+def test_rebuilt_documents_know_their_old_ids(spark, sf001):
+    old = {(r.uri, r.doc_pos): r.id for r in archives.archive_corpus_build(spark, sf001).collect()}
+    found = archives.corpus_rebuild_run(spark, sf001).collect()
+    assert sorted(r.id for r in found) == list(range(len(found))) and found
+    assert all(r.old_id == old.get((r.uri, r.doc_pos)) for r in found)
