@@ -20,6 +20,8 @@ from crawlsift.functions.minhash import (
 )
 from crawlsift.functions.text import distinct_words
 from crawlsift.operators.near_dedup import band_components, first_blockers, first_wins_dedup
+from crawlsift.operators.ordered import dense_positions
+from crawlsift.operators.similar_sets import nearest_earlier_sets
 from crawlsift.session import materialize
 from crawlsift.sources.stage_files import body_lines
 from crawlsift.sources.tables import read_table
@@ -125,6 +127,29 @@ def near_dup_removals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_earlier_duplicate(spark: SparkSession, folder: str) -> DataFrame:
+    """For each page, the earlier page with the most similar set of words, if their Jaccard index is 0.8 or more.
+
+    Of equally similar pages, the earliest is the match. This finds what band dedup misses, so its recall can
+    be measured. Pages with the words of an earlier page match its first holder; only the first pages of the
+    different word sets are searched. Words are compared by 64-bit hashes.
+    """
+    words = F.array_sort(F.transform(distinct_words("text"), lambda w: F.xxhash64(w)))
+    pages = _pages(spark, folder, words.alias("members"))
+    # Two hashes tell word sets apart.
+    pages = materialize(pages.select(*PAGE_KEY, "members", F.struct(F.xxhash64("members"), F.xxhash64(F.lit(1), "members")).alias("words")))
+    firsts = materialize(pages.groupBy("words").agg(F.min(F.struct(*PAGE_KEY)).alias("first")))
+    match = [F.col("first.shard").alias("match_shard"), F.col("first.doc_pos").alias("match_doc_pos")]
+    repeated = pages.drop("members").join(firsts, "words").where(F.struct(*PAGE_KEY) != F.col("first"))
+    repeated = repeated.select(*PAGE_KEY, *match, F.lit(1.0).alias("jaccard"))
+
+    sets = dense_positions(pages.join(firsts.select("first.*"), PAGE_KEY, "left_semi").drop("words"), PAGE_KEY, "id")
+    sets = materialize(sets)
+    nearest = nearest_earlier_sets(sets.select("id", "members"))
+    matches = sets.select(F.col("id").alias("match"), F.struct(*PAGE_KEY).alias("first"))
+    return repeated.unionAll(nearest.join(sets, "id").join(matches, "match").select(*PAGE_KEY, *match, "jaccard"))
+
+
 def near_dedup_lines(lines: DataFrame, key_cols: list[str] = LINE_KEY, text: str = "line") -> DataFrame:
     """Lines kept by first-wins band dedup in key order (corpus-wide, own document included)."""
     keyed = with_bands(lines.select(*key_cols, F.col(text).alias("text")))
@@ -217,5 +242,6 @@ __all__ = [
     "line_near_dedup",
     "near_dup_clusters",
     "near_dup_removals",
+    "nearest_earlier_duplicate",
     "approx_near_dup_rate",
 ]
