@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crawlsift.functions.text import scrub_line
+from crawlsift.operators.labelled_models import LabelledModel, LanguageVerdicts, ToxicityScores
 
 WORD = re.compile("[a-z]+")
 # Lower-casing must touch ASCII letters only: other letters are no part of a word.
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 
-class TermModel:
+class TermModel(LabelledModel):
     """One model of a weight table (``model, label, term, weight``); its labels are in ascending order."""
 
     def __init__(self, weights: dict[tuple[str, str], float]):
@@ -55,24 +55,10 @@ class TermModel:
 
         return score(text)
 
-    def top_label(self, probabilities) -> Column:
-        """The most probable label, on ties the first in the alphabet."""
-        p = F.col(probabilities)
-        return F.element_at(F.array(*map(F.lit, self.labels)), F.array_position(p, F.array_max(p)).cast("int"))
 
+class TermLanguageModel(LanguageVerdicts, TermModel):
+    """A language identifier given by term weights."""
 
-class TermLanguageModel(TermModel):
-    """A language identifier whose labels are language codes."""
 
-    def transform(self, df: DataFrame, text_col: str = "line", lang_out: str = "lang", prob_out: str = "prob", scrubbed: bool = False) -> DataFrame:
-        """Add the top language and its probability; ``scrubbed`` says the text is already cleaned."""
-        text = F.col(text_col) if scrubbed else scrub_line(text_col)
-        out = df.withColumn("__p", self.probabilities(text))
-        return out.withColumn(lang_out, self.top_label("__p")).withColumn(prob_out, F.array_max("__p")).drop("__p")
-
-
-class TermToxicityModel(TermModel):
-    """A toxicity scorer with a label ``toxic``, whose probability is the score."""
-
-    def transform(self, df: DataFrame, text_col: str = "line", out_col: str = "score") -> DataFrame:
-        return df.withColumn(out_col, self.probabilities(F.col(text_col))[self.labels.index("toxic")])
+class TermToxicityModel(ToxicityScores, TermModel):
+    """A toxicity scorer given by term weights."""

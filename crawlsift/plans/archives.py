@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsift.functions.text import normalize_line
+from crawlsift.operators.labelled_models import LanguageVerdicts, ToxicityScores
 from crawlsift.operators.language import LanguageModel
 from crawlsift.operators.ordered import dense_positions
 from crawlsift.operators.term_models import TermLanguageModel, TermModel, TermToxicityModel
@@ -111,8 +112,8 @@ def build_from_archives(
     files: DataFrame,
     keyword_lists: DataFrame,
     vocabulary: Vocabulary,
-    language: LanguageModel | TermLanguageModel,
-    toxicity: ToxicityModel | TermToxicityModel,
+    language: LanguageModel | LanguageVerdicts,
+    toxicity: ToxicityModel | ToxicityScores,
     out_dir: str,
     settings: CurationSettings = USUAL,
     strict: bool = False,

@@ -21,6 +21,7 @@ from crawlsift.functions.text import (
     scrub_line,
     strip_ws,
 )
+from crawlsift.operators.labelled_models import LanguageVerdicts, ToxicityScores
 from crawlsift.operators.language import LanguageModel, is_english
 from crawlsift.operators.lines import MAX_PUNCT_PER_WORD, MIN_CHARS, MIN_WORDS, cut_sections_in_array, low_value_reason
 from crawlsift.operators.near_dedup import first_wins_dedup
@@ -117,7 +118,7 @@ def page_lines(pages: DataFrame, cutoff_phrases: list[str], boilerplate: list[st
     return lines.select("shard", "doc_pos", "url", F.col("line_no").cast("int"), cleaned.alias("line"), reason.alias("drop_reason"))
 
 
-def filter_lines(pages: DataFrame, cutoff_phrases: list[str], boilerplate: list[str], language: LanguageModel) -> DataFrame:
+def filter_lines(pages: DataFrame, cutoff_phrases: list[str], boilerplate: list[str], language: LanguageModel | LanguageVerdicts) -> DataFrame:
     """Cleaned lines with drop reasons; the language model reads only those that pass the cheap gates."""
     lines = page_lines(pages, cutoff_phrases, boilerplate)
     lines = lines.withColumn("judged", F.when(F.col("drop_reason").isNull(), F.col("line")).otherwise(""))
@@ -133,18 +134,20 @@ def _line_filter_inputs(spark, folder):
     return pages, keyword_list(lists, "section_cutoff_phrases"), keyword_list(lists, "boilerplate_phrases")
 
 
-def line_filter_stage(spark: SparkSession, folder: str, reject_unknown: bool = False) -> DataFrame:
+def line_filter_stage(
+    spark: SparkSession, folder: str, reject_unknown: bool = False, language: LanguageModel | LanguageVerdicts | None = None
+) -> DataFrame:
     """English cleaned lines of the selected pages.
 
-    With ``reject_unknown``, lines in none of the languages that the model knows are dropped too, instead
-    of passing for the most similar one.
+    ``language`` is a ready-made model to use instead of training one. With ``reject_unknown``, lines in none
+    of the languages that the trained model knows are dropped too, instead of passing for the most similar one.
 
     Writes, under a new work folder: the tagged lines, per-archive counts of lines kept and dropped
     by reason (``counts``), and one framed file per archive holding its pages' kept lines
     (``files``, named ``<archive>_filtered.txt``).
     """
     out = new_work_dir(spark, "line-filter")
-    language = train_rejecting_model(spark, folder) if reject_unknown else train_language_model(spark, folder)
+    language = language or (train_rejecting_model(spark, folder) if reject_unknown else train_language_model(spark, folder))
     pages, cutoff, boilerplate = _line_filter_inputs(spark, folder)
     pages = _land(pages, f"{out}/pages")
     tagged = _land(
@@ -159,16 +162,18 @@ def line_filter_stage(spark: SparkSession, folder: str, reject_unknown: bool = F
     return kept
 
 
-def detoxify(lines: DataFrame, model: ToxicityModel) -> DataFrame:
+def detoxify(lines: DataFrame, model: ToxicityModel | ToxicityScores) -> DataFrame:
     """Lines with a toxicity score and ``drop_reason`` 'toxic' (score >= 0.5) or 'unscored'."""
     scored = model.transform(lines, "line")
     reason = F.when(F.col("score").isNull(), F.lit("unscored")).when(~keep_line(), F.lit("toxic"))
     return scored.withColumn("drop_reason", reason)
 
 
-def toxicity_stage(spark: SparkSession, folder: str) -> DataFrame:
+def toxicity_stage(
+    spark: SparkSession, folder: str, language: LanguageModel | LanguageVerdicts | None = None, toxicity: ToxicityModel | ToxicityScores | None = None
+) -> DataFrame:
     """Lines of the line filter stage that score below 0.5 for toxicity; other lines of the same
-    page are never affected.
+    page are never affected. Models that aren't given are trained.
 
     Writes, under a new work folder: the scored lines, per-archive counts of lines kept and dropped
     (``counts``), and one framed file per archive (``files``, named ``<archive>_detoxified.txt``).
@@ -176,8 +181,8 @@ def toxicity_stage(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_dir(spark, "toxicity")
     pages, cutoff, boilerplate = _line_filter_inputs(spark, folder)
     pages = _land(pages, f"{out}/pages")
-    english = filter_lines(pages, cutoff, boilerplate, train_language_model(spark, folder)).where(F.col("drop_reason").isNull())
-    scored = detoxify(english.select("shard", "doc_pos", "url", "line_no", "line"), train_toxicity_model(spark, folder))
+    english = filter_lines(pages, cutoff, boilerplate, language or train_language_model(spark, folder)).where(F.col("drop_reason").isNull())
+    scored = detoxify(english.select("shard", "doc_pos", "url", "line_no", "line"), toxicity or train_toxicity_model(spark, folder))
     tagged = _land(scored.select("shard", "doc_pos", "url", "line_no", "line", "score", "drop_reason"), f"{out}/lines")
     reason_counts(tagged, "shard", TOXICITY_REASONS).write.parquet(f"{out}/counts")
     kept = tagged.where(F.col("drop_reason").isNull()).select("shard", "doc_pos", "url", "line_no", "line")
