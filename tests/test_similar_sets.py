@@ -5,8 +5,10 @@ import random
 import brute
 import pytest
 
+from crawlsift.operators import similar_sets
 from crawlsift.operators.similar_sets import nearest_earlier_sets
 from crawlsift.plans import dedup
+from crawlsift.session import store
 
 
 def best_earlier(sets):
@@ -63,3 +65,13 @@ def test_pages_equal_a_comparison_of_all_pairs(spark, tables, request):
     assert found.columns == ["shard", "doc_pos", "match_shard", "match_doc_pos", "jaccard"]
     rows = found.collect()
     assert {tuple(r[:2]): tuple(r[2:]) for r in rows} == want and len(rows) == len(want) > 0
+
+
+def test_sets_stay_out_of_the_driver(spark, monkeypatch):
+    # Every join of word sets is planned with sorted partitions, however small Spark takes the sets to be.
+    plans = []
+    monkeypatch.setattr(similar_sets, "store", lambda df: plans.append(df._jdf.queryExecution().sparkPlan().toString()) or store(df))
+    rows = [(i, list(range(i, i + 50))) for i in range(20)]
+    assert similar_sets.nearest_earlier_sets(spark.createDataFrame(rows, "id long, members array<bigint>")).count() == 19
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not [line for plan in plans for line in plan.splitlines() if "BroadcastHashJoin" in line and "LeftAnti" not in line]
