@@ -7,10 +7,14 @@ a share of the labelled texts as has label 0 becomes score ``THRESHOLD``; a text
 
 Features describe how a text is written: shares of kinds of characters, repeated words and lines, and
 lengths. They use nothing but the text.
+
+All labelled texts take part in the fit. Each is compared with texts of the other kind, and the tasks add up
+what the comparisons say, so that only sums reach the driver, however many labels there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,13 +22,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlsift.operators.ordered import dense_positions
+from crawlsift.session import store
+
 THRESHOLD = 0.7
-# About so many labelled rows are used at most, chosen by a hash of their id.
-MOST_LABELLED = 20_000
+# Few labelled texts are compared with several others each, until there are so many comparisons.
 PAIRS = 40_000
 RIDGE = 1e-3
 ROUNDS = 25
 SEED = 3
+N_FEATURES = 15
 
 
 def describe(text: bytes) -> list[float]:
@@ -83,34 +90,76 @@ class QualityModel:
     def values(self, rows: np.ndarray) -> np.ndarray:
         return (_curves(rows) - self.mean) / self.spread @ self.weights
 
-    def score(self, text: Column) -> Column:
-        """Scores of texts between 0 and 1."""
+    def score(self, described: Column) -> Column:
+        """Scores between 0 and 1 of texts described by ``features``."""
 
-        def batch(texts: pa.Array) -> pa.Array:
-            above = self.values(_described(texts)) - self.cut if len(texts) else np.zeros(0)
+        def batch(rows: pa.Array) -> pa.Array:
+            above = self.values(_matrix(rows)) - self.cut
             return pa.array(1 / (1 + (1 / THRESHOLD - 1) * np.exp(-np.clip(above, -500, 500))))
 
-        return F.arrow_udf(batch, "double")(text)
+        return F.arrow_udf(batch, "double")(described)
+
+
+def _matrix(vectors: pa.Array, width: int = N_FEATURES) -> np.ndarray:
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+def _total(vectors: DataFrame, width: int, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``part`` over all batches of a column of vectors. Each task sends one row of sums."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = sum(part(_matrix(batch.column(0), width)) for batch in batches if batch.num_rows)
+        if np.ndim(sums):
+            yield pa.RecordBatch.from_arrays([pa.array([sums])], ["sums"])
 
+    return np.sum([row.sums for row in vectors.mapInArrow(add, "sums array<double>").collect()], axis=0)
 
-def fit_preferences(rows: np.ndarray, good: np.ndarray) -> QualityModel:
-    """Fit the model to described texts. Without texts of both kinds nothing is preferred, and every
-    text counts as good."""
-    curves = _curves(rows)
-    width = curves.shape[1]
-    if good.all() or not good.any():
+
+def _comparisons(numbered: DataFrame, n_bad: int, n_good: int) -> DataFrame:
+    """The features of a good text followed by those of a bad one, for pairs in which every text occurs."""
+    bad = numbered.where(~F.col("good")).select("at", "features")
+    good = numbered.where("good").select((F.col("at") - n_bad).alias("at"), "features")
+    many, few, n_few = (good, bad, n_bad) if n_good >= n_bad else (bad, good, n_good)
+    others = F.explode(F.sequence(F.lit(0), F.lit((PAIRS - 1) // max(n_bad, n_good))))
+    many = many.select(F.col("features").alias("these"), "at", others.alias("next"))
+    pairs = many.select("these", ((F.col("at") + F.col("next")) % n_few).alias("at")).join(few, "at")
+    return pairs.select(F.concat(*(("these", "features") if n_good >= n_bad else ("features", "these"))).alias("both"))
+
+
+def fit_preferences(known: DataFrame) -> QualityModel:
+    """Fit the model to all texts of ``known(of, good, features)``. Without texts of both kinds nothing is
+    preferred, and every text counts as good."""
+    width = 3 * N_FEATURES
+    n_good, n_bad = known.agg(F.count_if("good"), F.count_if(~F.col("good"))).first()
+    if not n_good or not n_bad:
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
-    mean, spread = curves.mean(0), curves.std(0) + 1e-9
-    scaled = (curves - mean) / spread
-    random = np.random.default_rng(SEED)
-    better, worse = (random.choice(np.flatnonzero(kind), PAIRS) for kind in (good, ~good))
-    gap, weights = scaled[better] - scaled[worse], np.zeros(width)
+    # Bad texts come first, each kind in an order that has nothing to do with the texts.
+    mixed = known.select("good", F.xxhash64(F.lit(SEED), "of").alias("place"), "of", "features")
+    numbered = store(dense_positions(mixed, ["good", "place", "of", "features"], "at"))
+    vectors, n = numbered.select("features"), n_good + n_bad
+    mean = _total(vectors, N_FEATURES, lambda rows: _curves(rows).sum(0)) / n
+    spread = np.sqrt(_total(vectors, N_FEATURES, lambda rows: ((_curves(rows) - mean) ** 2).sum(0)) / n) + 1e-9
+
+    pairs, weights = store(_comparisons(numbered, n_bad, n_good)), np.zeros(width)
     for _ in range(ROUNDS):  # Newton's method on the mean logistic loss
-        wrong = 1 / (1 + np.exp(np.clip(gap @ weights, -500, 500)))
-        slope = gap.T @ wrong / PAIRS - RIDGE * weights
-        bend = (gap * (wrong * (1 - wrong))[:, None]).T @ gap / PAIRS + RIDGE * np.eye(width)
-        weights += np.linalg.solve(bend, slope)
-    cut = float(np.quantile(scaled @ weights, (~good).mean(), method="midpoint"))
+
+        def part(both: np.ndarray, weights: np.ndarray = weights) -> np.ndarray:
+            gap = (_curves(both[:, :N_FEATURES]) - _curves(both[:, N_FEATURES:])) / spread
+            wrong = 1 / (1 + np.exp(np.clip(gap @ weights, -500, 500)))
+            bend = (gap * (wrong * (1 - wrong))[:, None]).T @ gap
+            return np.concatenate([[len(gap)], gap.T @ wrong, bend.ravel()])
+
+        count, *sums = _total(pairs, 2 * N_FEATURES, part)
+        slope, bend = np.array(sums[:width]) / count, np.reshape(sums[width:], (width, width)) / count
+        step = np.linalg.solve(bend + RIDGE * np.eye(width), slope - RIDGE * weights)
+        weights = weights + step
+        if np.abs(step).max() < 1e-9:
+            break
+    model = QualityModel(mean, spread, weights, 0.0)
+    value = F.arrow_udf(lambda rows: pa.array(model.values(_matrix(rows))), "double")
+    ranked = dense_positions(vectors.select(value("features").alias("value")), ["value"], "at")
+    # As many texts as have label 0 lie below the cut.
+    cut = ranked.where(F.col("at").isin(n_bad - 1, n_bad)).agg(F.avg("value")).first()[0]
     return QualityModel(mean, spread, weights, cut)
 
 
@@ -119,29 +168,29 @@ def held_out(id_col: Column) -> Column:
     return F.coalesce(F.crc32(id_col.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str = "text", label: str = "quality") -> QualityModel:
-    """Fit to the documents that have a label and aren't held out, or to about ``MOST_LABELLED`` of them.
+def learn_quality(described: DataFrame, labels: DataFrame, id_col: str = "doc_id", label: str = "quality") -> QualityModel:
+    """Fit to all texts of ``described(of, features)`` that have a label and aren't held out.
 
     Rows with a null id or label are left out.
     """
     known = labels.where(F.col(label).isNotNull() & ~held_out(F.col(id_col))).select(F.col(id_col).alias("of"), (F.col(label) == 1).alias("good"))
-    chance = F.xxhash64(F.lit(SEED), "of").bitwiseAND(F.lit((1 << 30) - 1)) / F.lit(float(1 << 30))
-    known = known.where(chance < MOST_LABELLED / max(1, known.count()))
-    # The sample is small whatever the number of labels, so it can go to the documents.
-    sample = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).join(F.broadcast(known), F.col("id") == F.col("of"))
-    rows = sample.select("of", "good", features(F.col("text")).alias("features")).orderBy("of", "good", "features").toPandas()
-    if rows.empty:
-        return fit_preferences(np.zeros((0, len(describe(b"")))), np.zeros(0, bool))
-    return fit_preferences(np.stack(rows["features"].to_list()), rows["good"].to_numpy(bool))
+    return fit_preferences(store(described.join(known, "of")))
+
+
+def _describe_all(docs: DataFrame, id_col: str, text: str) -> DataFrame:
+    # Labels are joined to these short rows, so texts aren't shuffled for it.
+    return store(docs.select(F.col(id_col).alias("of"), features(F.col(text)).alias("features")))
 
 
 def rate_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: id, ``held_out``, ``score`` and ``predicted`` (1 for a good text)."""
-    score = learn_quality(docs, labels, id_col, text).score(F.col(text))
-    scored = docs.select(F.col(id_col), held_out(F.col(id_col)).alias("held_out"), score.alias("score"))
+    described = _describe_all(docs, id_col, text)
+    score = learn_quality(described, labels, id_col).score(F.col("features"))
+    scored = described.select(F.col("of").alias(id_col), held_out(F.col("of")).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the texts that score below ``THRESHOLD``, all columns unchanged."""
-    return docs.where(learn_quality(docs, labels, id_col, text).score(F.col(text)) >= THRESHOLD)
+    model = learn_quality(_describe_all(docs, id_col, text), labels, id_col)
+    return docs.where(model.score(features(F.col(text))) >= THRESHOLD)

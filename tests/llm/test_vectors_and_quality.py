@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crawlsift.llm import embeddings, quality
 from crawlsift.llm.queries import RULES
@@ -94,6 +95,15 @@ def test_quality_on_held_out_labels(spark, data_dir):
     assert len(right) > 500 and sum(right) / len(right) > 0.98
 
 
+def test_quality_is_learnt_from_every_label(spark):
+    # Made-up texts: one bad text among 45,000 labelled ones is enough to tell it from the others.
+    good, bad = "some words in a row.", "SOME WORDS | 123"
+    texts = spark.range(60_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 101, bad).otherwise(good).alias("text"))
+    labels = texts.select("doc_id", (F.col("doc_id") != 101).cast("int").alias("quality"))
+    rated = quality.rate_quality(texts, labels).groupBy("predicted").agg(F.count("*"), F.min("doc_id")).collect()
+    assert sorted(map(tuple, rated)) == [(0, 1, 101), (1, 59_999, 0)]
+
+
 def test_quality_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "f"), (1, "", "f"), (None, "a b c", "f"), (2, "x" * 300_000, "f")], "doc_id long, text string, features string")
     labels = spark.createDataFrame([(1, None), (None, 1), (2, 1)], "doc_id long, quality int")
