@@ -1,10 +1,14 @@
 """First-wins near dedup, clusters and signatures against single-process models."""
 
+import tracemalloc
+
 import brute
+import numpy as np
 import restated
 import pytest
 from pyspark.sql import functions as F
 
+from crawlsift.functions import minhash
 from crawlsift.operators.near_dedup import band_components, first_wins_dedup
 from crawlsift.plans import dedup, stages
 
@@ -126,3 +130,18 @@ def test_page_texts_are_not_shuffled_to_drop_copies(spark, sf001):
         plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
         copies = next(line for line in plan.splitlines() if "Aggregate [record_id" in line)
         assert "text#" not in copies and "payload#" not in copies, copies
+
+
+def test_signatures_of_long_texts_take_little_memory():
+    rng = np.random.default_rng(4)
+    lengths = np.array([0, 3, 300_000, 0, 1, 2045, 5000, 0])
+    hashes = rng.integers(0, 1 << 32, lengths.sum())
+    tracemalloc.start()
+    found = minhash.signatures_from_hashes(lengths, hashes)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    a, b = minhash.permutation_params()
+    for signature, own in zip(found, np.split(hashes, np.cumsum(lengths)[:-1])):
+        want = [min((int(x) * own + int(y)) % minhash.PRIME, default=minhash.PRIME) for x, y in zip(a, b)]
+        assert signature.tolist() == want
+    assert peak < 20_000_000
