@@ -14,8 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlsift.sources.tables import table_files
 from crawlsift.sources.wet_archive import RAW_SCHEMA, ArchiveError, parse_archive
 
+# Compressed archives that one task reads.
+TASK_BYTES = 16 << 20
+
 
 def expected_archives(segments: DataFrame) -> DataFrame:
     """The distinct ``uri`` of every archive that the segments announce."""
@@ -30,6 +34,15 @@ def write_manifest(archives: DataFrame, folder: str) -> None:
     archives.agg(F.to_json(F.struct(urls)).alias("value")).coalesce(1).write.text(folder)
 
 
+def _spread(files: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the deliveries, in parts of some ``TASK_BYTES``.
+
+    A task gets its part at once. Whole archives are large, so the parts must not be those of the table's files.
+    """
+    size = sum(length for _, length, _ in table_files(files))
+    return files.select(*columns).repartition(max(files.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES))
+
+
 def _count_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
@@ -48,7 +61,7 @@ def checked_deliveries(files: DataFrame) -> DataFrame:
     """Every delivery with the number of its records; null if it can't be read to its end."""
     types = dict(files.dtypes)
     schema = f"delivery_id {types['delivery_id']}, uri string, received_at {types['received_at']}, n_records bigint"
-    return files.select("delivery_id", "uri", "received_at", "content").mapInArrow(_count_records, schema)
+    return _spread(files, "delivery_id", "uri", "received_at", "content").mapInArrow(_count_records, schema)
 
 
 def delivery_status(expected: DataFrame, checked: DataFrame) -> DataFrame:
@@ -71,12 +84,13 @@ def delivery_status(expected: DataFrame, checked: DataFrame) -> DataFrame:
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for uri, content in zip(*(c.to_pylist() for c in batch.columns)):
-            yield from parse_archive(uri, io.BytesIO(content))
+        for uri, content in zip(*batch.columns):
+            yield from parse_archive(uri.as_py(), io.BytesIO(content.as_py()))
 
 
 def delivered_records(files: DataFrame, status: DataFrame) -> DataFrame:
     """Records of the archives that are ``ok``, in the columns of ``read_archives``; ``shard`` is the URI."""
     chosen = status.where(F.col("status") == "ok").select("delivery_id")
-    records = files.join(chosen, "delivery_id", "left_semi").select("uri", "content").mapInArrow(_records, RAW_SCHEMA)
+    wanted = _spread(files, "delivery_id", "uri", "content").join(F.broadcast(chosen), "delivery_id", "left_semi")
+    records = wanted.select("uri", "content").mapInArrow(_records, RAW_SCHEMA)
     return records.withColumn("record_id", F.coalesce("warc_record_id", F.concat_ws("#", "shard", "doc_pos")))

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import brute
 import restated
 import pytest
+from pyspark.sql import functions as F
 
 from crawlsift.operators.tokenizer import Vocabulary
 from crawlsift.plans import archives, models
@@ -210,3 +211,11 @@ def test_rebuilt_documents_know_their_old_ids(spark, sf001):
     found = archives.corpus_rebuild_run(spark, sf001).collect()
     assert sorted(r.id for r in found) == list(range(len(found))) and found
     assert all(r.old_id == old.get((r.uri, r.doc_pos)) for r in found)
+
+
+def test_archives_in_one_part_of_a_table_are_read_by_many_tasks(spark):
+    rows = [(i, f"a{i}", bytearray(b"made up for this test, not an archive")) for i in range(40)]
+    files = spark.createDataFrame(rows, "delivery_id long, uri string, content binary").withColumn("received_at", F.lit("2024-01-01").cast("timestamp")).coalesce(1)
+    checked = checked_deliveries(files)
+    assert checked.select(F.spark_partition_id().alias("p")).distinct().count() > 1
+    assert checked.where("n_records IS NULL").count() == 40

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crawlsift.functions import minhash
+from crawlsift.operators import near_dedup
 from crawlsift.operators.near_dedup import band_components, first_wins_dedup
 from crawlsift.plans import dedup, stages
 
@@ -145,3 +146,34 @@ def test_signatures_of_long_texts_take_little_memory():
         want = [min((int(x) * own + int(y)) % minhash.PRIME, default=minhash.PRIME) for x, y in zip(a, b)]
         assert signature.tolist() == want
     assert peak < 20_000_000
+
+
+def test_long_chains_and_rounds_keep_the_same_rows(spark, monkeypatch):
+    # Each row meets the one before, so every other row stays; rows without bands never do.
+    rows = [(i, [[i], [i + 1]] if i % 2 else [[i + 1], [i]]) for i in range(60)]
+    rows = [(i, [[min(b[0][0], b[1][0])], [0, i]]) if i % 3 == 0 else (i, b) for i, b in rows] + [(99, None)]
+    taken, expected = set(), []
+    for i, bands in rows[:-1]:
+        own = {(band, *values) for band, values in enumerate(bands)}
+        if not own & taken:
+            expected.append(i)
+            taken |= own
+    for few in (near_dedup.FEW_ROWS, 0):
+        monkeypatch.setattr(near_dedup, "FEW_ROWS", few)
+        assert sorted(r.ord for r in first_wins_dedup(_bands_df(spark, rows), ["ord"]).collect()) == expected
+
+
+def test_a_long_chain_takes_no_more_jobs_than_a_short_one(spark):
+    def jobs(length):
+        group = f"chain of {length}"
+        spark.sparkContext.setJobGroup(group, group)
+        # One band holds pairs (0, 1), (2, 3), ... and the other (1, 2), (3, 4), ...
+        rows = [(i, [[i // 2], [(i + 1) // 2]]) for i in range(length)]
+        kept = sorted(r.ord for r in first_wins_dedup(_bands_df(spark, rows), ["ord"]).collect())
+        assert kept == list(range(0, length, 2))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    try:
+        assert jobs(40) <= jobs(4) + 2
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

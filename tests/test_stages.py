@@ -404,3 +404,11 @@ def test_lines_after_a_cutoff_heading_are_tagged(spark):
     pages = spark.createDataFrame([("s", 0, "u", text)], "shard string, doc_pos bigint, url string, text string")
     got = sorted((r.line_no, r.drop_reason) for r in stages.page_lines(pages, ["references"], ["cookie"]).collect())
     assert got == [(0, None), (1, "section_cutoff"), (2, "section_cutoff"), (4, "section_cutoff")]
+
+
+def test_pages_are_normalized_once(spark):
+    pages = spark.createDataFrame([("a", 0, "u", "one two\n\ntwo ﬁne words"), ("a", 1, "u", "")], "shard string, doc_pos int, url string, text string")
+    lines = stages.page_lines(pages, ["end"], ["advert"])
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython [") == 1
+    assert sorted((r.line_no, r.line) for r in lines.collect()) == [(0, "one two"), (2, "two fine words")]
