@@ -177,3 +177,20 @@ def test_a_long_chain_takes_no_more_jobs_than_a_short_one(spark):
         assert jobs(40) <= jobs(4) + 2
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_few_rows_are_judged_in_one_job_against_earlier_ones(spark):
+    # Every third value of the second band comes again later, so rows meet kept, dropped and no earlier rows.
+    rows = [(i, [[i // 2], [i * 7 % 30]]) for i in range(60)]
+    expected = brute_greedy_bands(rows)
+    before = near_dedup.band_index(_bands_df(spark, [r for r in rows[:30] if r[0] in expected]))
+    later = _bands_df(spark, rows[30:]).withColumn("bands", near_dedup.band_hashes(F.col("bands")))
+    group = "few rows"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        kept = first_wins_dedup(later, ["ord"], taken=before, few=True)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(r.ord for r in kept.collect()) == [i for i in expected if i >= 30]
+    assert sorted(r.ord for r in first_wins_dedup(later, ["ord"], taken=before).collect()) == [i for i in expected if i >= 30]
