@@ -1,5 +1,9 @@
 """Line cleaning, gates and whitespace handling on hand-made lines (all text is made up)."""
 
+import tracemalloc
+import unicodedata
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,3 +80,18 @@ def test_decoding_keeps_real_replacement_characters(spark):
     payloads = [b"plain", "é�".encode(), b"a\xef\xbf\xbdb\xff", b"\xe2\x82", b"", None]
     df = spark.createDataFrame([(p,) for p in payloads], "p binary").select(decode_utf8("p").alias("t"))
     assert [r.t for r in df.collect()] == [p if p is None else p.decode("utf-8", "ignore") for p in payloads]
+
+
+def test_normalizing_many_pages_holds_few_of_them_as_strings():
+    pages = pa.array([None, "plain", "caf\u00e9 \ufb01ne"] + [f"{i} \ufb01ne words " * 1000 for i in range(1000)])
+    tracemalloc.start()
+    found = T.nfkc.func(pages)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.to_pylist() == [p and unicodedata.normalize("NFKC", p) for p in pages.to_pylist()]
+    assert peak < 4_000_000
+
+
+def test_a_very_long_word_is_one_word(spark):
+    word = "\u00e9!" * 200_000
+    assert _one(spark, f" {word}\u00a0end", T.word_count) == 2
