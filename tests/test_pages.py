@@ -6,7 +6,9 @@ from collections import Counter, defaultdict
 
 import brute
 import pytest
+from pyspark.sql import functions as F
 
+from crawlsift.functions.minhash import minhash, signature_bits
 from crawlsift.plans import dedup, ingest, pages
 
 FOLDERS = ["sf0.01", "odd"]
@@ -199,6 +201,17 @@ def test_near_dup_rate_behind_less_similar_pages(spark, tmp_path):
     assert got == {"a": (60, 0), "b": (1, 0), "c": (2, 1)}
 
 
+def test_near_dup_rate_compares_few_members_of_a_family(spark):
+    page = [f"w{i}" for i in range(100)]
+    texts = [(i, " ".join(random.Random(i).sample(page, 90))) for i in range(200)]
+    signed = spark.createDataFrame(texts, "ord int, text string").select("ord", F.lit(90).alias("n"), minhash("text", 256).alias("sig"))
+    signed = signed.select("ord", "n", signature_bits("sig", 4).alias("bits"), F.array(F.lit(7)).cast("array<bigint>").alias("buckets"))
+    for blocks in (1, 3):
+        crowded = spark.createDataFrame([(7, blocks)], "bucket bigint, blocks bigint")
+        named = Counter(r.ord for r in dedup._closest_earlier(signed, signed, crowded).collect())
+        assert len(named) > 190 and max(named.values()) <= dedup.RATE_GROUPS
+
+
 def test_distinct_hosts_within_five_percent(spark, folder):
     hosts = defaultdict(set)
     recs = Counter()
