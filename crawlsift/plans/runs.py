@@ -17,12 +17,11 @@ from crawlsift.operators.tokenizer import Vocabulary
 from crawlsift.plans.ingest import archive_counts, run_ingest
 from crawlsift.plans.models import train_language_model, train_toxicity_model
 from crawlsift.plans.stages import (
+    DOC_KEY,
     NORMALIZED_FILE,
-    corpus_documents,
     corpus_file_lines,
     deduped_name,
     detoxify,
-    doc_dedup,
     file_counts,
     filter_lines,
     first_documents,
@@ -31,7 +30,7 @@ from crawlsift.plans.stages import (
     surviving_lines,
     tokenized_documents,
 )
-from crawlsift.session import materialize, new_work_dir
+from crawlsift.session import materialize, new_work_dir, store
 from crawlsift.sources.sinks import read_text_files, write_framed_files, write_metrics, write_text_files, write_token_jsonl
 from crawlsift.sources.stage_files import MARKER, body_lines, classify_lines, documents
 from crawlsift.sources.tables import PageSelection, keyword_list, read_table
@@ -57,11 +56,13 @@ def _totals(rows: DataFrame, kept: Column, *keys: str) -> DataFrame:
 def corpus_stage_metrics(stage_lines: DataFrame, boilerplate: list[str], run_id: str) -> DataFrame:
     """Metrics of the deterministic corpus stages over framed stage files."""
     line_rows = file_counts(line_dedup(stage_lines, boilerplate), stage_lines)
-    docs = corpus_documents(stage_lines).select("file_name", "doc_line")
-    unique = doc_dedup(stage_lines).select("file_name", "doc_line", F.lit(True).alias("unique"))
-    doc_rows = _totals(docs.join(unique, ["file_name", "doc_line"], "left"), F.col("unique"))
+    # Three counts need the documents, so they are put together once.
+    docs = store(documents(stage_lines, sep=" ").select(*DOC_KEY, "text", "n_lines"))
+    filled = docs.where(F.col("n_lines") > 0).select(*DOC_KEY, "text")
+    unique = first_documents(filled).select(*DOC_KEY, F.lit(True).alias("unique"))
+    doc_rows = _totals(filled.select(*DOC_KEY).join(unique, DOC_KEY, "left"), F.col("unique"))
     norm_rows = _totals(body_lines(stage_lines).select(normalize_line("line").alias("n")), F.col("n") != "")
-    tok_rows = _totals(documents(stage_lines), F.col("n_lines") > 0)
+    tok_rows = _totals(docs, F.col("n_lines") > 0)
     return (
         _metric_rows(line_rows, run_id, "line_dedup", "line", "file_name")
         .unionByName(_metric_rows(doc_rows, run_id, "doc_dedup", "document"))
